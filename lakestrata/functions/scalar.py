@@ -57,8 +57,46 @@ def round_measure(col: ColumnLike, digits: int = 1) -> Column:
 
 
 def percent_of(part: ColumnLike, whole: ColumnLike, digits: int = 1) -> Column:
-    """``100 * part / whole`` as a double, rounded half away from zero."""
-    return F.round(F.lit(100.0) * safe_ratio(part, whole), digits)
+    """``100 * part / whole`` rounded half away from zero, as a double; NULL when ``whole`` is 0.
+
+    Computed in decimal arithmetic, so a share that lands exactly on a
+    rounding tie (1,799 of 2,000 is 89.95) rounds up as written.
+    """
+    dec = T.DecimalType(20, 0)
+    num = _c(part).cast(dec) * F.lit(100).cast(dec)
+    den = F.nullif(_c(whole).cast(dec), F.lit(0).cast(dec))
+    return F.round(num / den, digits).cast("double")
+
+
+def _exact_aggregate(col: ColumnLike, kind: str, digits: int, scale: int) -> Column:
+    c = _c(col)
+    # Values that a decimal cannot hold exactly (NaN, infinities, huge
+    # magnitudes) switch the group to plain double arithmetic, where NaN
+    # wins and makes the result NaN.
+    exact_ok = ~F.isnan(c) & (F.abs(c) < F.lit(10.0 ** (17 - scale)))
+    inexact_rows = F.count_if(c.isNotNull() & ~exact_ok)
+    dec = F.when(exact_ok, c).cast(T.DecimalType(18, scale))
+    if kind == "sum":
+        exact, approx = F.sum(dec), F.sum(c)
+    else:
+        exact, approx = F.avg(dec), F.avg(c)
+    return F.when(inexact_rows > 0, F.round(approx, digits)).otherwise(F.round(exact, digits).cast("double"))
+
+
+def exact_sum(col: ColumnLike, digits: int = 1, scale: int = 6) -> Column:
+    """Aggregate: sum rounded half away from zero to ``digits``, computed in decimal.
+
+    Decimal addition is exact and associative, so the result does not
+    depend on how rows are partitioned, and a sum that is exactly on a
+    rounding tie rounds away from zero. Inputs are taken to ``scale``
+    decimals. NaN in the group makes the result NaN; NULL when no value.
+    """
+    return _exact_aggregate(col, "sum", digits, scale)
+
+
+def exact_mean(col: ColumnLike, digits: int = 1, scale: int = 6) -> Column:
+    """Aggregate: mean rounded half away from zero to ``digits``, computed in decimal."""
+    return _exact_aggregate(col, "avg", digits, scale)
 
 
 def relative_difference(a: ColumnLike, base: ColumnLike) -> Column:

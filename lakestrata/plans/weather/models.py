@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.scalar import round_measure
+from ...functions.scalar import exact_mean, exact_sum, round_measure
 from ...operators.aggregations import conditional_count
 from ...operators.joins import lookup_join
 from ...operators.projections import standardize
@@ -118,7 +118,8 @@ def daily_rollup(hourly: DataFrame, codes: DataFrame) -> DataFrame:
     """Summary per city and day of the deduplicated hourly rows.
 
     Counts every row, all-NULL ones included; measures are rounded to one
-    decimal after aggregating; the most severe code is simply the highest.
+    decimal, half away from zero, after aggregating (sums and means in exact
+    decimal arithmetic); the most severe code is simply the highest.
     Aggregation happens before the code lookup, which then touches one row
     per city-day.
     """
@@ -126,10 +127,10 @@ def daily_rollup(hourly: DataFrame, codes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours_observed"),
         round_measure(F.min("temperature_c")).alias("temperature_min_c"),
         round_measure(F.max("temperature_c")).alias("temperature_max_c"),
-        round_measure(F.avg("temperature_c")).alias("temperature_avg_c"),
-        round_measure(F.sum("precipitation_mm")).alias("precipitation_total_mm"),
+        exact_mean("temperature_c").alias("temperature_avg_c"),
+        exact_sum("precipitation_mm").alias("precipitation_total_mm"),
         conditional_count(F.col("precipitation_mm") > F.lit(0.0)).alias("hours_with_precipitation"),
-        round_measure(F.avg("relative_humidity_pct")).alias("humidity_avg_pct"),
+        exact_mean("relative_humidity_pct").alias("humidity_avg_pct"),
         round_measure(F.max("wind_speed_kmh")).alias("wind_speed_max_kmh"),
         F.max("weather_code").alias("most_severe_weather_code"),
     )
