@@ -113,8 +113,9 @@ def entity_period_grid(entities: DataFrame, periods: DataFrame, period_col: str,
         return entities.select("*", F.lit(None).cast(periods.schema[period_col].dataType).alias(period_col)).where(F.lit(False))
     span = int(hi) - int(lo) + 1
     distinct = periods.select(period_col).where(F.col(period_col).isNotNull()).distinct()
-    grid = entities.select("*", F.explode(F.sequence(F.lit(int(lo)), F.lit(int(hi)))).cast(
-        periods.schema[period_col].dataType).alias(period_col))
+    ptype = periods.schema[period_col].dataType
+    grid = entities.select("*", F.explode(F.sequence(F.lit(int(lo)).cast(ptype), F.lit(int(hi)).cast(ptype)))
+                           .alias(period_col))
     right = F.broadcast(distinct) if span <= max_span else distinct
     return grid.join(right, period_col, "left_semi")
 
