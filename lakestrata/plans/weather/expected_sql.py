@@ -254,16 +254,3 @@ ranked AS (
                  hours_incremental DESC NULLS LAST, hours_full DESC NULLS LAST) AS rn
     FROM pairs WHERE status IS NOT NULL)
 SELECT city, observed_date, status, hours_incremental, hours_full FROM ranked WHERE rn = 1"""
-
-SOURCE_FRESHNESS_SQL = """
-WITH m AS (
-    SELECT 'weather_hourly' AS source_table, max(ingested_at) AS last_loaded_at FROM weather_hourly
-    UNION ALL SELECT 'weather_locations', max(ingested_at) FROM weather_locations
-    UNION ALL SELECT 'rest_countries', max(ingested_at) FROM rest_countries
-    UNION ALL SELECT 'world_bank_countries', max(ingested_at) FROM world_bank_countries
-    UNION ALL SELECT 'world_bank_indicators', max(ingested_at) FROM world_bank_indicators),
-a AS (SELECT *, (epoch_us(TIMESTAMP '2026-05-30 12:00:00') - epoch_us(last_loaded_at)) / 3600000000.0 AS age_hours FROM m)
-SELECT source_table, last_loaded_at, age_hours,
-       CASE WHEN last_loaded_at IS NULL THEN 'error' WHEN age_hours <= 24 THEN 'pass'
-            WHEN age_hours <= 48 THEN 'warn' ELSE 'error' END AS status
-FROM a"""

@@ -10,12 +10,9 @@ schedule would.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...operators.incremental import source_freshness
 from ...operators.quality import REPORT_SCHEMA
 from ...session import RunConfig, new_run_folder
 from ...sources.readers import LakeFolder
@@ -263,23 +260,3 @@ def incremental_drift(spark: SparkSession, lake_dir: str, cut: str = DEFAULT_CUT
     """City-days where the incrementally maintained summary disagrees with a full rebuild."""
     incremental = weather_daily_lookback_run(spark, lake_dir, cut=cut)
     return wc.incremental_drift(incremental, daily_rows(spark, lake_dir))
-
-
-# -- freshness --------------------------------------------------------------
-
-#: Clock of the freshness job when none is given.
-DEFAULT_NOW = dt.datetime(2026, 5, 30, 12, 0, 0)
-
-
-def source_freshness_all(spark: SparkSession, lake_dir: str, now: dt.datetime = DEFAULT_NOW,
-                         warn_after_hours: float = 24.0, error_after_hours: float = 48.0) -> DataFrame:
-    """Freshness of all five raw sources against ``now``: pass, warn after a day, error after two."""
-    lake = LakeFolder(lake_dir)
-    parts = [source_freshness(lake.bronze(spark, name), name, "ingested_at", now, warn_after_hours, error_after_hours)
-             for name in ("weather_hourly", "weather_locations", "rest_countries", "world_bank_countries",
-                          "world_bank_indicators")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-

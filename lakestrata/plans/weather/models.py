@@ -55,11 +55,14 @@ LOCATION_VERSION_ORDER = ["dt", "ingested_at", "state", "region", "latitude", "l
 ACCEPTED_REGIONS = ["Norte", "Nordeste", "Centro-Oeste", "Sudeste", "Sul"]
 
 
-def stage_weather_hourly(bronze: DataFrame) -> DataFrame:
+def stage_weather_hourly(bronze: DataFrame, new_measures: dict[str, str] | None = None) -> DataFrame:
     """Raw readings with units in the measure names and the code as a 32-bit integer.
 
-    Nothing is filtered: one output row per raw row.
+    Nothing is filtered: one output row per raw row. ``new_measures`` maps
+    raw columns the feed has gained to their staged names; they are carried
+    after the standard columns.
     """
+    extra = [(raw, name) for raw, name in (new_measures or {}).items()]
     return standardize(bronze, [
         "city", "latitude", "longitude", "observed_at",
         ("temperature_2m", "temperature_c"),
@@ -68,6 +71,7 @@ def stage_weather_hourly(bronze: DataFrame) -> DataFrame:
         ("wind_speed_10m", "wind_speed_kmh"),
         ("weather_code", "weather_code", "int"),
         "ingested_at", "dt",
+        *extra,
     ])
 
 
@@ -109,7 +113,8 @@ def hourly_from_staged(staged: DataFrame, codes: DataFrame, extra_columns: Seque
 
     ``extra_columns`` are carried from the winning reading (new measures).
     """
-    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER, *extra_columns)
+    carried = [c for c in extra_columns if c not in HOURLY_KEYS and c not in HOURLY_VERSION_ORDER]
+    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER, *carried)
     winners = latest_by(rows, HOURLY_KEYS, HOURLY_VERSION_ORDER)
     return decode_hourly(winners, codes, extra_columns)
 
