@@ -51,9 +51,7 @@ def not_null_counts(df: DataFrame, checks: Mapping[str, Column | None], label_co
 def check_unique(df: DataFrame, col: str | Sequence[str], count_col: str = "rows_found") -> DataFrame:
     """Non-NULL key values found on more than one row, with their counts."""
     cols = [col] if isinstance(col, str) else list(col)
-    scoped = df.where(F.coalesce(*[F.col(c).isNotNull() for c in cols]) if len(cols) == 1 else
-                      _all(cols))
-    return scoped.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    return df.where(_all(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
 def _all(cols: Sequence[str]) -> Column:
@@ -111,6 +109,26 @@ class Check:
     severity: str = ERROR
 
 
+@dataclass(frozen=True)
+class RowChecks:
+    """Several row-level checks on one relation, counted in a single scan.
+
+    ``conditions`` maps each check name to a condition that is true on a
+    failing row; all of them are counted by one aggregate over ``rows``.
+    """
+
+    relation: str
+    rows: Callable[[], DataFrame]
+    conditions: Callable[[], dict]
+    severity: str = ERROR
+
+    def expand(self) -> list[Check]:
+        return [Check(name, self.relation, self._violations(name), self.severity) for name in self.conditions()]
+
+    def _violations(self, name: str) -> Callable[[], DataFrame]:
+        return lambda: self.rows().where(F.coalesce(self.conditions()[name], F.lit(False)))
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("relation", T.StringType()),
@@ -128,28 +146,54 @@ def outcome(failures: int | None, severity: str) -> str:
     return "warn" if severity == WARN else "error"
 
 
-def count_failures(checks: Sequence[Check]) -> list[tuple[Check, int]]:
+def count_failures(checks: Sequence[Check | RowChecks]) -> list[tuple[Check, int]]:
     """Failure count of each check, computed in one Spark job.
 
-    The per-check counts are unioned into one small relation, so every check
-    runs in the same job and identical sub-plans can share their exchanges.
+    Row-level checks on one relation are counted by a single aggregate (one
+    scan); the other checks count their violation rows. All counts are
+    unioned into one small relation, so everything runs in one job.
     """
-    if not checks:
+    flat: list[Check] = []
+    parts = []
+    for item in checks:
+        if isinstance(item, RowChecks):
+            conds = item.conditions()
+            first = len(flat)
+            flat.extend(item.expand())
+            pairs = [F.struct(F.lit(first + k).alias("i"), F.count_if(F.coalesce(c, F.lit(False))).alias("n"))
+                     for k, c in enumerate(conds.values())]
+            if pairs:
+                parts.append(item.rows().agg(F.array(*pairs).alias("__c")).select(F.inline("__c")))
+        else:
+            parts.append(item.violations().agg(F.count(F.lit(1)).alias("n")).select(F.lit(len(flat)).alias("i"), "n"))
+            flat.append(item)
+    if not parts:
         return []
-    parts = [c.violations().agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, c in enumerate(checks)]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     counts = {r["i"]: r["n"] for r in union.collect()}
-    return [(c, int(counts.get(i, 0))) for i, c in enumerate(checks)]
+    return [(c, int(counts.get(i, 0))) for i, c in enumerate(flat)]
+
+
+def range_violation(col: str, low: float | None, high: float | None, nan_fails: bool = True) -> Column:
+    """True where ``col`` is outside ``[low, high]`` (or NaN); NULL passes."""
+    c = F.col(col)
+    cond = F.lit(False)
+    if low is not None:
+        cond = cond | (c < F.lit(low))
+    if high is not None:
+        cond = cond | (c > F.lit(high))
+    if nan_fails:
+        cond = cond | F.isnan(c)
+    return F.coalesce(cond, F.lit(False))
 
 
 def report_rows(results: Sequence[tuple[Check, int | None]]) -> list[tuple]:
     return [(c.name, c.relation, c.severity, n, outcome(n, c.severity)) for c, n in results]
 
 
-def quality_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+def quality_report(spark: SparkSession, checks: Sequence[Check | RowChecks]) -> DataFrame:
     """One row per check: failures and outcome (pass, warn or error)."""
     return spark.createDataFrame(report_rows(count_failures(checks)), REPORT_SCHEMA)
 

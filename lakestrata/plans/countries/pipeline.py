@@ -2,8 +2,8 @@
 
 Every country table is small relative to the weather feed and is rebuilt
 whole on each run from the newest snapshots. Each stored table is written
-from a checkpointed plan and read back, so later steps and checks read the
-stored rows instead of recomputing the lineage.
+once and read back, so later steps and checks read the stored rows instead
+of recomputing the lineage; staged views are built once per pipeline.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...operators.quality import ERROR, WARN, Check, count_failures, report_rows
+from ...operators.quality import ERROR, WARN, Check, RowChecks, count_failures, report_rows
 from ...session import RunConfig
 from ...sources.readers import LakeFolder
 from ...sources.sinks import replace_table
@@ -66,37 +66,44 @@ class CountryPipeline:
         return self._cache["catalog"]
 
     # -- staged views -----------------------------------------------------
+    def _memo(self, key: str, build) -> DataFrame:
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
     def stg_rest_countries(self) -> DataFrame:
-        return stage_rest_countries(self.bronze("rest_countries"))
+        """Staged views are built once per pipeline: each picks its newest snapshot with one small query."""
+        return self._memo("stg_rc", lambda: stage_rest_countries(self.bronze("rest_countries")))
 
     def stg_world_bank_countries(self) -> DataFrame:
-        return stage_world_bank_countries(self.bronze("world_bank_countries"))
+        return self._memo("stg_wb", lambda: stage_world_bank_countries(self.bronze("world_bank_countries")))
 
     def stg_world_bank_indicators(self) -> DataFrame:
-        return stage_world_bank_indicators(self.bronze("world_bank_indicators"), self.stg_world_bank_countries())
+        return self._memo("stg_ind", lambda: stage_world_bank_indicators(
+            self.bronze("world_bank_indicators"), self.stg_world_bank_countries()))
 
     # -- models (computed, or stored when tables are configured) ----------
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        if self.tables is None:
-            return df
+    def _store(self, name: str, build) -> DataFrame:
+        """The model, built once per pipeline; stored and read back when tables are configured."""
         if name not in self._cache:
-            self._cache[name] = replace_table(df, self.tables.path(name))
+            df = build()
+            self._cache[name] = df if self.tables is None else replace_table(df, self.tables.path(name))
         return self._cache[name]
 
     def reconciliation(self) -> DataFrame:
-        return self._store("int_countries", reconcile_countries(
+        return self._store("int_countries", lambda: reconcile_countries(
             self.stg_world_bank_countries(), self.stg_rest_countries(), self.crosswalk()))
 
     def dimension(self) -> DataFrame:
-        return self._store("dim_country", country_dimension(self.reconciliation()))
+        return self._store("dim_country", lambda: country_dimension(self.reconciliation()))
 
     def yearly(self) -> DataFrame:
-        return self._store("fct_country_indicators_yearly", country_indicators_yearly(
+        return self._store("fct_country_indicators_yearly", lambda: country_indicators_yearly(
             self.reconciliation(), self.stg_world_bank_indicators(), self.catalog_columns()))
 
     def coverage(self) -> DataFrame:
         c = self.config
-        return self._store("dq_indicator_coverage", indicator_coverage(
+        return self._store("dq_indicator_coverage", lambda: indicator_coverage(
             self.yearly(), self.catalog(), self.catalog_columns(), c.reference_date(),
             c.publication_lag_years, c.coverage_window_years))
 
@@ -190,8 +197,9 @@ class CountryPipeline:
                 log.warning("check %s on %s: %s failing rows (%s)", r[0], r[1], r[3], r[4])
         return rows
 
-    def skip_checks(self, checks: list[Check]) -> None:
-        self.reports.extend((c.name, c.relation, c.severity, None, "skipped") for c in checks)
+    def skip_checks(self, checks: list) -> None:
+        flat = [x for c in checks for x in (c.expand() if isinstance(c, RowChecks) else [c])]
+        self.reports.extend((c.name, c.relation, c.severity, None, "skipped") for c in flat)
 
     def build(self, stop_on_error: bool = True) -> list[tuple]:
         """Run the country domain in order with its checks.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators.incremental import lookback_bound
-from ...operators.quality import ERROR, Check, count_failures, report_rows
+from ...operators.quality import ERROR, Check, RowChecks, count_failures, range_violation, report_rows
 from ...session import RunConfig
 from ...sources.readers import LakeFolder
 from ...sources.sinks import merge_upsert, read_table, replace_table, write_day_partitioned
@@ -74,10 +74,14 @@ class WeatherPipeline:
     tables: WeatherTables
     config: RunConfig = field(default_factory=RunConfig)
     reports: list = field(default_factory=list)
+    _codes: DataFrame | None = None
 
     # -- inputs -----------------------------------------------------------
     def codes(self) -> DataFrame:
-        return self.lake.seed(self.spark, "weather_codes")
+        """The weather code list, read once per pipeline (it is small and never grows)."""
+        if self._codes is None:
+            self._codes = self.lake.seed(self.spark, "weather_codes").cache()
+        return self._codes
 
     def bronze_hourly(self, dt_range=None) -> DataFrame:
         return self.lake.bronze(self.spark, "weather_hourly", dt_range)
@@ -169,31 +173,47 @@ class WeatherPipeline:
         return replace_table(city_dimension(self.staged_locations()), self.tables.cities)
 
     # -- checks -----------------------------------------------------------
-    def source_checks(self) -> list[Check]:
-        bh, bl = self.bronze_hourly, self.bronze_locations
+    def source_checks(self) -> list[Check | RowChecks]:
+        """Raw rows missing a city, an hour or a load date: one scan per source."""
+        def null(c):
+            return F.col(c).isNull()
+
         return [
-            Check("source_not_null_weather_hourly_city", "weather_hourly", lambda: bh().where(F.col("city").isNull())),
-            Check("source_not_null_weather_hourly_observed_at", "weather_hourly",
-                  lambda: bh().where(F.col("observed_at").isNull())),
-            Check("source_not_null_weather_hourly_dt", "weather_hourly", lambda: bh().where(F.col("dt").isNull())),
-            Check("source_not_null_locations_city", "weather_locations", lambda: bl().where(F.col("city").isNull())),
-            Check("source_not_null_locations_dt", "weather_locations", lambda: bl().where(F.col("dt").isNull())),
+            RowChecks("weather_hourly", self.bronze_hourly, lambda: {
+                "source_not_null_weather_hourly_city": null("city"),
+                "source_not_null_weather_hourly_observed_at": null("observed_at"),
+                "source_not_null_weather_hourly_dt": null("dt")}),
+            RowChecks("weather_locations", self.bronze_locations, lambda: {
+                "source_not_null_locations_city": null("city"),
+                "source_not_null_locations_dt": null("dt")}),
         ]
 
-    def hourly_checks(self) -> list[Check]:
+    def hourly_checks(self) -> list[Check | RowChecks]:
+        """Checks after an hourly write: row-level ones in one scan, then keys and known cities."""
         def h():
             return read_table(self.spark, self.tables.hourly)
 
+        def decoded():
+            known = self.codes().select("weather_code", F.lit(True).alias("__known_code"))
+            return h().join(F.broadcast(known), "weather_code", "left")
+
+        def conditions():
+            ranges = F.lit(False)
+            for col, (low, high) in wc.WEATHER_BOUNDS.items():
+                ranges = ranges | range_violation(col, low, high)
+            return {
+                "hourly_not_null_city": F.col("city").isNull(),
+                "hourly_not_null_observed_at": F.col("observed_at").isNull(),
+                "hourly_not_null_observed_date": F.col("observed_date").isNull(),
+                "weather_ranges": ranges,
+                "weather_code_known": F.col("weather_code").isNotNull() & F.col("__known_code").isNull(),
+            }
+
         return [
-            Check("hourly_not_null_city", "int_weather_hourly", lambda: h().where(F.col("city").isNull())),
-            Check("hourly_not_null_observed_at", "int_weather_hourly", lambda: h().where(F.col("observed_at").isNull())),
-            Check("hourly_not_null_observed_date", "int_weather_hourly",
-                  lambda: h().where(F.col("observed_date").isNull())),
+            RowChecks("int_weather_hourly", decoded, conditions),
             Check("one_row_per_city_hour", "int_weather_hourly", lambda: wc.one_row_per_city_hour(h())),
-            Check("weather_ranges", "int_weather_hourly", lambda: wc.weather_ranges(h())),
             Check("hourly_city_known", "int_weather_hourly",
                   lambda: wc._unknown_cities(h(), self.staged_locations(), "hourly_city")),
-            Check("weather_code_known", "int_weather_hourly", lambda: wc.weather_code_known(h(), self.codes())),
         ]
 
     def city_checks(self) -> list[Check]:
@@ -239,8 +259,9 @@ class WeatherPipeline:
                 log.warning("check %s on %s: %s failing rows (%s)", r[0], r[1], r[3], r[4])
         return rows
 
-    def skip_checks(self, checks: list[Check]) -> None:
-        self.reports.extend((c.name, c.relation, c.severity, None, "skipped") for c in checks)
+    def skip_checks(self, checks: list) -> None:
+        flat = [x for c in checks for x in (c.expand() if isinstance(c, RowChecks) else [c])]
+        self.reports.extend((c.name, c.relation, c.severity, None, "skipped") for c in flat)
 
     # -- whole domain -----------------------------------------------------
     def build(self, stop_on_error: bool = True) -> list[tuple]:

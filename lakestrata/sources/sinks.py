@@ -46,14 +46,21 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rebuild a whole table from ``df`` (static overwrite of every partition)."""
-    staged = _stage(df)
-    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  reads_target: bool = False) -> DataFrame:
+    """Rebuild a whole table from ``df`` (static overwrite of every partition).
+
+    ``df`` is written straight from its plan; a lost task recomputes from
+    the sources. When the plan reads the table it replaces
+    (``reads_target``), the rows are first checkpointed so the overwrite
+    never deletes files it still has to read.
+    """
+    src = _stage(df) if reads_target else df
+    writer = src.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_table(df.sparkSession, path, columns=df.columns, schema=staged.schema)
+    return read_table(df.sparkSession, path, columns=df.columns, schema=src.schema)
 
 
 def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_date") -> DataFrame:
