@@ -271,11 +271,13 @@ class WeatherPipeline:
         depend on the checked relation; warnings never stop anything. The
         per-check outcomes are returned (and kept in ``reports``).
         """
-        def failed(rows):
-            return stop_on_error and any(r[4] == "error" and r[2] == ERROR for r in rows)
+        def failed(rows, relation=None):
+            return stop_on_error and any(r[4] == "error" and r[2] == ERROR and (relation is None or r[1] == relation)
+                                         for r in rows)
 
         src = self.run_checks(self.source_checks())
-        hourly_ok = cities_ok = not failed(src)
+        hourly_ok = not failed(src, "weather_hourly")
+        cities_ok = not failed(src, "weather_locations")
         if hourly_ok:
             self.hourly_incremental()
             hourly_ok = not failed(self.run_checks(self.hourly_checks()))
