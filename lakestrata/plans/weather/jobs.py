@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ...operators.quality import REPORT_SCHEMA
 from ...session import RunConfig, new_run_folder
 from ...sources.readers import LakeFolder
-from ...sources.sinks import read_table
 from . import checks as wc
 from .models import (DAILY_COLUMNS, city_dimension as city_dimension_rows, daily_rollup,
                      hourly_from_staged, stage_weather_hourly as stage_hourly_rows,
@@ -125,7 +124,7 @@ def weather_daily_from_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     p = pipeline(spark, lake_dir, "daily-from-bronze")
     p.build(stop_on_error=False)
-    return read_table(spark, p.tables.daily, columns=DAILY_COLUMNS).select(*DAILY_COLUMNS)
+    return p.daily_table()
 
 
 def weather_daily_lookback_run(spark: SparkSession, lake_dir: str, cut: str = DEFAULT_CUT,
@@ -170,7 +169,7 @@ def weather_daily_replay(spark: SparkSession, lake_dir: str, lookback_days: int
         staged = stage_hourly_rows(p.bronze_hourly((None, day)))
         p.hourly_incremental(staged=staged)
         p.daily_incremental()
-    return read_table(spark, p.tables.daily, columns=DAILY_COLUMNS).select(*DAILY_COLUMNS)
+    return p.daily_table()
 
 
 def weather_build(spark: SparkSession, lake_dir: str) -> DataFrame:

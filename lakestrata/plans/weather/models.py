@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ...functions.scalar import exact_mean, exact_sum, round_measure
 from ...operators.aggregations import conditional_count
@@ -36,6 +37,22 @@ DAILY_COLUMNS = [
 
 CITY_COLUMNS = ["city", "state", "region", "latitude", "longitude"]
 
+
+def _schema(cols: list[str], types: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(c, types.get(c, T.DoubleType()), True) for c in cols])
+
+
+_TYPES = {
+    "city": T.StringType(), "observed_at": T.TimestampNTZType(), "observed_date": T.DateType(),
+    "weather_code": T.IntegerType(), "weather_description": T.StringType(), "ingested_at": T.TimestampNTZType(),
+    "hours_observed": T.LongType(), "hours_with_precipitation": T.LongType(),
+    "most_severe_weather_code": T.IntegerType(), "most_severe_weather_description": T.StringType(),
+}
+
+#: Stored schemas of the hourly and daily tables (day partition column last).
+HOURLY_SCHEMA = _schema([c for c in HOURLY_COLUMNS if c != "observed_date"] + ["observed_date"], _TYPES)
+DAILY_SCHEMA = _schema([c for c in DAILY_COLUMNS if c != "observed_date"] + ["observed_date"], _TYPES)
+
 HOURLY_KEYS = ["city", "observed_at"]
 DAILY_KEYS = ["city", "observed_date"]
 

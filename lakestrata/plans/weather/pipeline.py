@@ -25,8 +25,8 @@ from ...sources.readers import LakeFolder
 from ...sources.sinks import merge_upsert, read_table, replace_table, write_day_partitioned
 from ...utils import path_exists
 from . import checks as wc
-from .models import (DAILY_COLUMNS, DAILY_KEYS, HOURLY_COLUMNS, HOURLY_KEYS, city_dimension, daily_rollup,
-                     hourly_from_staged, stage_weather_hourly, stage_weather_locations)
+from .models import (DAILY_COLUMNS, DAILY_KEYS, DAILY_SCHEMA, HOURLY_COLUMNS, HOURLY_KEYS, HOURLY_SCHEMA,
+                     city_dimension, daily_rollup, hourly_from_staged, stage_weather_hourly, stage_weather_locations)
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +58,12 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def table_max_date(spark: SparkSession, path: str, col: str = "observed_date") -> dt.date | None:
+def table_max_date(spark: SparkSession, path: str, col: str = "observed_date",
+                   schema=None) -> dt.date | None:
     """Newest date of a stored day-partitioned table; None when absent or empty."""
     if not path_exists(spark, path):
         return None
-    return read_table(spark, path).agg(F.max(col)).first()[0]
+    return read_table(spark, path, schema=schema).agg(F.max(col)).first()[0]
 
 
 @dataclass
@@ -105,13 +106,13 @@ class WeatherPipeline:
     def hourly_first_build(self, up_to_dt: str | None = None) -> DataFrame:
         """Rebuild the hourly table from all raw partitions (up to ``up_to_dt`` when given)."""
         rows = self.hourly_rows((None, up_to_dt) if up_to_dt else None)
-        return write_day_partitioned(rows, self.tables.hourly).select(*HOURLY_COLUMNS)
+        return write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS).select(*HOURLY_COLUMNS)
 
     def hourly_batch_range(self) -> tuple[str | None, str | None] | None:
         """Raw load partitions an incremental hourly run reads; None means all (first build)."""
         if self.config.full_refresh:
             return None
-        newest = table_max_date(self.spark, self.tables.hourly)
+        newest = table_max_date(self.spark, self.tables.hourly, schema=HOURLY_SCHEMA)
         if newest is None:
             return None
         if self.config.window:
@@ -137,26 +138,27 @@ class WeatherPipeline:
         rows = self.hourly_rows(staged=src, extra_columns=extra_columns)
         columns = HOURLY_COLUMNS + list(extra_columns)
         if dt_range is None:
-            return write_day_partitioned(rows, self.tables.hourly).select(*columns)
+            return write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS).select(*columns)
         return merge_upsert(self.spark, self.tables.hourly, rows, HOURLY_KEYS, "observed_date",
-                            columns=columns)
+                            columns=columns, schema=None if extra_columns else HOURLY_SCHEMA)
 
     # -- daily table ------------------------------------------------------
     def daily_first_build(self) -> DataFrame:
         """Rebuild the daily summary from the whole stored hourly table."""
-        hourly = read_table(self.spark, self.tables.hourly)
+        hourly = self.hourly_table()
         rows = daily_rollup(hourly, self.codes())
-        return write_day_partitioned(rows, self.tables.daily).select(*DAILY_COLUMNS)
+        return write_day_partitioned(rows, self.tables.daily, cluster_by=["city"]).select(*DAILY_COLUMNS)
 
     def daily_incremental(self) -> DataFrame:
         """Incremental daily run: recompute whole days of the window or lookback and upsert them.
 
         Only hourly partitions from the bound onward are read.
         """
-        newest = None if self.config.full_refresh else table_max_date(self.spark, self.tables.daily)
+        newest = None if self.config.full_refresh else table_max_date(self.spark, self.tables.daily,
+                                                                        schema=DAILY_SCHEMA)
         if newest is None:
             return self.daily_first_build()
-        hourly = read_table(self.spark, self.tables.hourly)
+        hourly = self.hourly_table()
         if self.config.window:
             s, e = self.config.window
             hourly = hourly.where(F.col("observed_date").between(F.lit(_as_date(s)), F.lit(_as_date(e))))
@@ -165,7 +167,14 @@ class WeatherPipeline:
             hourly = hourly.where(F.col("observed_date") >= F.lit(bound))
         rows = daily_rollup(hourly, self.codes())
         return merge_upsert(self.spark, self.tables.daily, rows, DAILY_KEYS, "observed_date",
-                            columns=DAILY_COLUMNS)
+                            columns=DAILY_COLUMNS, schema=DAILY_SCHEMA)
+
+    def hourly_table(self) -> DataFrame:
+        """The stored hourly table (standard columns, read with its declared schema)."""
+        return read_table(self.spark, self.tables.hourly, schema=HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
+
+    def daily_table(self) -> DataFrame:
+        return read_table(self.spark, self.tables.daily, schema=DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
     # -- city dimension ---------------------------------------------------
     def city_dimension_build(self) -> DataFrame:
@@ -191,7 +200,7 @@ class WeatherPipeline:
     def hourly_checks(self) -> list[Check | RowChecks]:
         """Checks after an hourly write: row-level ones in one scan, then keys and known cities."""
         def h():
-            return read_table(self.spark, self.tables.hourly)
+            return self.hourly_table()
 
         def decoded():
             known = self.codes().select("weather_code", F.lit(True).alias("__known_code"))
@@ -233,7 +242,7 @@ class WeatherPipeline:
         window = self.config.window
 
         def d():
-            return read_table(self.spark, self.tables.daily)
+            return self.daily_table()
 
         def c():
             return read_table(self.spark, self.tables.cities)

@@ -46,16 +46,33 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cluster_for_write(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Range-partition rows by the table partition column, then ``cluster_by``.
+
+    Without this, every task of a hash-partitioned plan holds rows of every
+    day and writes one small file per day: tasks x days files. Range
+    partitioning gives each task a contiguous slice of (day, keys), so a day
+    is written as a few large files sorted by key, whose statistics then let
+    readers skip files. The keys are unique after deduplication, so no range
+    can hold a hot group.
+    """
+    return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in cluster_by])
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  reads_target: bool = False) -> DataFrame:
+                  reads_target: bool = False, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Rebuild a whole table from ``df`` (static overwrite of every partition).
 
     ``df`` is written straight from its plan; a lost task recomputes from
     the sources. When the plan reads the table it replaces
     (``reads_target``), the rows are first checkpointed so the overwrite
-    never deletes files it still has to read.
+    never deletes files it still has to read. With ``partition_by`` and
+    ``cluster_by`` the rows are range-partitioned before the write (see
+    :func:`cluster_for_write`).
     """
     src = _stage(df) if reads_target else df
+    if partition_by and cluster_by:
+        src = cluster_for_write(src, partition_by[0], cluster_by)
     writer = src.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -63,9 +80,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return read_table(df.sparkSession, path, columns=df.columns, schema=src.schema)
 
 
-def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_date") -> DataFrame:
+def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_date",
+                          cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table laid out by day, one folder per ``day_col`` value."""
-    return replace_table(df, path, partition_by=[day_col])
+    return replace_table(df, path, partition_by=[day_col], cluster_by=cluster_by)
 
 
 def full_refresh(df: DataFrame, path: str, day_col: str | None = None) -> DataFrame:
@@ -100,6 +118,9 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
                  schema: T.StructType | None = None) -> DataFrame:
     """Upsert ``batch`` into the day-partitioned table at ``path`` by ``keys``.
 
+    ``schema`` is the stored table's schema when the caller knows it; reads
+    then skip inferring it from every file footer.
+
     Target rows whose key equals a batch key are replaced by the batch row,
     even when the batch row is older; other batch rows are added; nothing is
     deleted. A NULL in a key never equals anything, so such rows are added
@@ -111,14 +132,14 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     """
     out_cols = list(columns) if columns is not None else None
     if not path_exists(spark, path):
-        written = replace_table(batch, path, partition_by=[partition_col])
+        written = replace_table(batch, path, partition_by=[partition_col], cluster_by=keys)
         return written.select(*out_cols) if out_cols else written
 
     # Touched partitions: one value per day in the batch, a small list.
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return read_table(spark, path, columns=out_cols, schema=schema)
-    target = read_table(spark, path, schema=None)
+    target = read_table(spark, path, schema=schema)
     target_touched = target.where(F.col(partition_col).isin(touched))
     # NULL keys match nothing: leave them out of the join instead of
     # sending them all to one task.
@@ -128,10 +149,11 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if out_cols is None:
         out_cols = [c for c in target.columns if c != partition_col] + [partition_col]
         out_cols += [c for c in merged.columns if c not in out_cols]
-    staged = _stage(merged)
+    staged = cluster_for_write(_stage(merged), partition_col, keys)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    return read_table(spark, path, columns=out_cols, schema=None)
+    grown = schema is not None and any(c not in schema.fieldNames() for c in merged.columns)
+    return read_table(spark, path, columns=out_cols, schema=None if grown else schema)
 
 
 def write_to_layer(spark: SparkSession, df: DataFrame, layer: str | None, name: str,
