@@ -156,6 +156,37 @@ def crosswalk_rule_usage(crosswalk: DataFrame, world_bank: DataFrame, rest_count
                     F.coalesce("target_in_profiles", F.lit(False)).alias("target_in_profiles")))
 
 
-__all__ = ["country_source_not_null", "iso_status_values", "indicator_catalogued", "keys_unique", "model_not_null",
+def indicator_revisions(indicators: DataFrame) -> DataFrame:
+    """Indicator values that differ between the two newest snapshots.
+
+    Per (indicator, country code, year) each snapshot's value is the greatest
+    non-NULL value among its rows. Keys only in the newer snapshot are
+    'added', only in the older 'removed'; keys in both whose values differ
+    (NULL-safe) are 'revised'. One grouped aggregate over both snapshots:
+    no join, partial aggregation before the shuffle.
+    """
+    newest = [r[0] for r in indicators.select("dt").where(F.col("dt").isNotNull()).distinct()
+              .orderBy(F.col("dt").desc()).limit(2).collect()]
+    if len(newest) < 2:
+        return indicators.select("indicator_id", "country_iso3", F.col("year").cast("int"),
+                                 F.lit(None).cast("double").alias("previous_value"),
+                                 F.col("value").alias("current_value"),
+                                 F.lit(None).cast("string").alias("status")).where(F.lit(False))
+    new, old = newest
+    rows = indicators.where(F.col("dt").isin(new, old) & F.col("country_iso3").isNotNull()
+                            & F.col("indicator_id").isNotNull() & F.col("year").isNotNull())
+    is_new, is_old = F.col("dt") == F.lit(new), F.col("dt") == F.lit(old)
+    both = rows.groupBy("indicator_id", "country_iso3", "year").agg(
+        F.max(F.when(is_old, F.col("value"))).alias("previous_value"),
+        F.max(F.when(is_new, F.col("value"))).alias("current_value"),
+        (F.count_if(is_old) > 0).alias("in_old"), (F.count_if(is_new) > 0).alias("in_new"))
+    status = (F.when(~F.col("in_old"), F.lit("added")).when(~F.col("in_new"), F.lit("removed"))
+              .when(~F.col("previous_value").eqNullSafe(F.col("current_value")), F.lit("revised")))
+    return (both.select("indicator_id", "country_iso3", F.col("year").cast("int").alias("year"), "previous_value",
+                        "current_value", status.alias("status"))
+            .where(F.col("status").isNotNull()))
+
+
+__all__ = ["indicator_revisions", "country_source_not_null", "iso_status_values", "indicator_catalogued", "keys_unique", "model_not_null",
            "status_values", "one_row_per_country_year", "indicator_ranges", "coverage_minimum", "sources_matched",
            "population_consistent", "crosswalk_rule_usage", "MATCH_STATUSES", "COVERAGE_STATUSES"]

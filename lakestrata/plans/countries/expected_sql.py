@@ -210,3 +210,22 @@ SELECT cw.world_bank_iso3, nullif(trim(cw.rest_countries_alpha_3), '') AS target
        coalesce(nullif(trim(cw.rest_countries_alpha_3), '') IN (SELECT alpha_3 FROM ({_STG_RC})), FALSE)
            AS target_in_profiles
 FROM country_code_crosswalk AS cw"""
+
+INDICATOR_REVISIONS_SQL = """
+WITH snaps AS (SELECT DISTINCT dt FROM world_bank_indicators WHERE dt IS NOT NULL ORDER BY dt DESC LIMIT 2),
+new AS (SELECT max(dt) AS d FROM snaps), old AS (SELECT min(dt) AS d FROM snaps),
+g AS (
+    SELECT indicator_id, country_iso3, CAST(year AS INTEGER) AS year,
+           max(value) FILTER (WHERE dt = (SELECT d FROM old)) AS previous_value,
+           max(value) FILTER (WHERE dt = (SELECT d FROM new)) AS current_value,
+           count(*) FILTER (WHERE dt = (SELECT d FROM old)) > 0 AS in_old,
+           count(*) FILTER (WHERE dt = (SELECT d FROM new)) > 0 AS in_new
+    FROM world_bank_indicators
+    WHERE dt IN (SELECT dt FROM snaps) AND country_iso3 IS NOT NULL AND indicator_id IS NOT NULL AND year IS NOT NULL
+      AND (SELECT count(*) FROM snaps) = 2
+    GROUP BY indicator_id, country_iso3, year),
+s AS (
+    SELECT *, CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
+                   WHEN previous_value IS DISTINCT FROM current_value THEN 'revised' END AS status
+    FROM g)
+SELECT indicator_id, country_iso3, year, previous_value, current_value, status FROM s WHERE status IS NOT NULL"""

@@ -166,6 +166,11 @@ def crosswalk_rule_usage(spark: SparkSession, lake_dir: str) -> DataFrame:
     return cc.crosswalk_rule_usage(p.crosswalk(), p.stg_world_bank_countries(), p.stg_rest_countries())
 
 
+def indicator_revisions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Indicator values added, removed or revised between the two newest snapshots."""
+    return cc.indicator_revisions(pipeline(spark, lake_dir).bronze("world_bank_indicators"))
+
+
 # -- whole domain -----------------------------------------------------------
 
 def countries_build(spark: SparkSession, lake_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

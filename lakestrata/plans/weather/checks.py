@@ -227,3 +227,23 @@ def incremental_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
     return best.select("city", "observed_date", "w.status",
                        F.col("w.hours_incremental").cast("bigint").alias("hours_incremental"),
                        F.col("w.hours_full").cast("bigint").alias("hours_full"))
+
+
+def city_location_changes(bronze_locations: DataFrame) -> DataFrame:
+    """Cities whose location attributes changed across daily snapshots.
+
+    Per city (NULL city is one group): snapshots seen, distinct versions of
+    (state, region, latitude, longitude) (a NULL attribute is a value), first
+    and last snapshot. Only cities with more than one version are listed.
+    Distinct versions are counted by first reducing to one row per city and
+    version, so a city with many snapshots is never held whole by one task.
+    """
+    versions = bronze_locations.groupBy("city", "state", "region", "latitude", "longitude").agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    per_city = versions.groupBy("city").agg(F.count(F.lit(1)).alias("versions"),
+                                            F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
+    snapshots = bronze_locations.groupBy("city").agg(F.count_distinct("dt").alias("snapshots"))
+    return (per_city.where(F.col("versions") > 1)
+            .join(snapshots, per_city["city"].eqNullSafe(snapshots["city"]), "inner")
+            .select(per_city["city"], F.col("snapshots").cast("bigint"), F.col("versions").cast("bigint"),
+                    "first_dt", "last_dt"))

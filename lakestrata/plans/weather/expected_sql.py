@@ -254,3 +254,9 @@ ranked AS (
                  hours_incremental DESC NULLS LAST, hours_full DESC NULLS LAST) AS rn
     FROM pairs WHERE status IS NOT NULL)
 SELECT city, observed_date, status, hours_incremental, hours_full FROM ranked WHERE rn = 1"""
+
+CITY_LOCATION_CHANGES_SQL = """
+WITH v AS (SELECT city, count(DISTINCT (state, region, latitude, longitude)) AS versions,
+                  count(DISTINCT dt) AS snapshots, min(dt) AS first_dt, max(dt) AS last_dt
+           FROM weather_locations GROUP BY city)
+SELECT city, snapshots, versions, first_dt, last_dt FROM v WHERE versions > 1"""

@@ -255,6 +255,11 @@ def daily_reporting_cities_approx(spark: SparkSession, lake_dir: str) -> DataFra
     return wc.daily_reporting_cities_approx(LakeFolder(lake_dir).bronze(spark, "weather_hourly"))
 
 
+def city_location_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cities whose state, region or coordinates changed across location snapshots."""
+    return wc.city_location_changes(LakeFolder(lake_dir).bronze(spark, "weather_locations"))
+
+
 def incremental_drift(spark: SparkSession, lake_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """City-days where the incrementally maintained summary disagrees with a full rebuild."""
     incremental = weather_daily_lookback_run(spark, lake_dir, cut=cut)

@@ -64,6 +64,8 @@ CASES = [
     (f"{C}.jobs", "check_sources_matched", f"{C}.expected_sql", "CHECK_SOURCES_MATCHED_SQL"),
     (f"{C}.jobs", "check_population_consistent", f"{C}.expected_sql", "CHECK_POPULATION_CONSISTENT_SQL"),
     (f"{C}.jobs", "crosswalk_rule_usage", f"{C}.expected_sql", "CROSSWALK_RULE_USAGE_SQL"),
+    (f"{C}.jobs", "indicator_revisions", f"{C}.expected_sql", "INDICATOR_REVISIONS_SQL"),
+    (f"{W}.jobs", "city_location_changes", f"{W}.expected_sql", "CITY_LOCATION_CHANGES_SQL"),
 ]
 
 
