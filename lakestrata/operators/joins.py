@@ -88,14 +88,17 @@ def reconcile_sources(left: DataFrame, right: DataFrame, left_key: str, right_ke
                       status_col: str = "match_status") -> DataFrame:
     """Full outer join of two sources with a both / left-only / right-only status.
 
-    Column names of the two sides must not clash; rename them first.
+    Column names of the two sides must not clash; rename them first. The
+    status comes from which side a row came from, so a row whose key is NULL
+    is still attributed to its own side.
     """
-    joined = full_outer_on_key(left, right, left_key, right_key)
-    lk, rk = F.col(left_key), F.col(right_key)
-    status = (F.when(lk.isNotNull() & rk.isNotNull(), F.lit(statuses[0]))
-              .when(lk.isNotNull(), F.lit(statuses[1]))
+    joined = full_outer_on_key(left.withColumn("__in_left", F.lit(True)),
+                               right.withColumn("__in_right", F.lit(True)), left_key, right_key)
+    in_left, in_right = F.col("__in_left").isNotNull(), F.col("__in_right").isNotNull()
+    status = (F.when(in_left & in_right, F.lit(statuses[0]))
+              .when(in_left, F.lit(statuses[1]))
               .otherwise(F.lit(statuses[2])))
-    return joined.withColumn(status_col, status)
+    return joined.withColumn(status_col, status).drop("__in_left", "__in_right")
 
 
 def entity_period_grid(entities: DataFrame, periods: DataFrame, period_col: str,
@@ -117,7 +120,7 @@ def entity_period_grid(entities: DataFrame, periods: DataFrame, period_col: str,
     grid = entities.select("*", F.explode(F.sequence(F.lit(int(lo)).cast(ptype), F.lit(int(hi)).cast(ptype)))
                            .alias(period_col))
     right = F.broadcast(distinct) if span <= max_span else distinct
-    return grid.join(right, period_col, "left_semi")
+    return grid.join(right, period_col, "left_semi").select(*entities.columns, period_col)
 
 
 def densify(grid: DataFrame, facts: DataFrame, keys: Sequence[str] | Column) -> DataFrame:
