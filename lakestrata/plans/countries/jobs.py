@@ -83,10 +83,12 @@ def coverage_report(spark: SparkSession, lake_dir: str, as_of: dt.date = DEFAULT
 
 
 def latest_population_per_country(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each country's newest year with a population in the yearly fact, and that population."""
     return pipeline(spark, lake_dir).latest_population()
 
 
 def latest_indicator_values(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per registry country and catalogued indicator, the newest year with a published value in the newest snapshot, and the value."""
     p = pipeline(spark, lake_dir)
     return latest_indicator_rows(p.stg_world_bank_indicators(), p.catalog())
 
@@ -94,21 +96,25 @@ def latest_indicator_values(spark: SparkSession, lake_dir: str) -> DataFrame:
 # -- checks -----------------------------------------------------------------
 
 def country_source_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Required raw country columns that are NULL over all snapshots (the territory code only for coded territories)."""
     p = pipeline(spark, lake_dir)
     return cc.country_source_not_null(p.bronze("rest_countries"), p.bronze("world_bank_countries"),
                                       p.bronze("world_bank_indicators"))
 
 
 def check_iso_status_values(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Territory statuses outside the accepted list in the raw profile source."""
     return cc.iso_status_values(pipeline(spark, lake_dir).bronze("rest_countries"))
 
 
 def check_indicator_catalogued(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Raw indicators with no catalog row, which would get no column in the yearly fact."""
     p = pipeline(spark, lake_dir)
     return cc.indicator_catalogued(p.bronze("world_bank_indicators"), p.catalog())
 
 
 def check_country_keys_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Repeated keys in the staged sources, the reconciliation and the dimension."""
     p = pipeline(spark, lake_dir)
     recon = p.reconciliation()
     return cc.keys_unique({
@@ -120,6 +126,7 @@ def check_country_keys_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def check_country_model_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Required columns that are NULL in the staged sources and the reconciled, dimension and yearly tables."""
     p = pipeline(spark, lake_dir)
     return cc.model_not_null({
         "stg_rest_countries": (p.stg_rest_countries(), ["alpha_3", "name_common"]),
@@ -132,6 +139,7 @@ def check_country_model_not_null(spark: SparkSession, lake_dir: str) -> DataFram
 
 
 def check_status_values(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Status values outside their accepted lists in the reconciliation, dimension and coverage tables."""
     p = pipeline(spark, lake_dir)
     return cc.status_values([
         ("country_reconciliation", p.reconciliation(), "match_status", MATCH_STATUSES),
@@ -141,27 +149,33 @@ def check_status_values(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def check_one_row_per_country_year(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Country-years that appear more than once in the yearly fact."""
     return cc.one_row_per_country_year(pipeline(spark, lake_dir).yearly())
 
 
 def check_indicator_ranges(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Country-years with impossible indicator values (non-positive GDP or population, absurd life expectancy, poverty or deflation)."""
     return cc.indicator_ranges(pipeline(spark, lake_dir).yearly())
 
 
 def check_coverage_minimum(spark: SparkSession, lake_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Indicator-years inside the reference window whose coverage is below the indicator's minimum."""
     return cc.coverage_minimum(pipeline(spark, lake_dir, as_of=as_of).coverage())
 
 
 def check_sources_matched(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Registry countries that matched no territory profile and have no crosswalk rule explaining it."""
     return cc.sources_matched(pipeline(spark, lake_dir).reconciliation())
 
 
 def check_population_consistent(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Countries whose current profile population and latest registry population differ by more than 25% (a warning)."""
     p = pipeline(spark, lake_dir)
     return cc.population_consistent(p.dimension(), p.latest_population())
 
 
 def crosswalk_rule_usage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per crosswalk rule: whether its registry code and its target exist in the newest snapshots."""
     p = pipeline(spark, lake_dir)
     return cc.crosswalk_rule_usage(p.crosswalk(), p.stg_world_bank_countries(), p.stg_rest_countries())
 

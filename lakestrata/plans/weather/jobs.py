@@ -198,11 +198,13 @@ def weather_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 # -- checks and audits ------------------------------------------------------
 
 def weather_source_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Raw weather rows missing a city, an observed hour or a load date, counted per column over all history."""
     lake = LakeFolder(lake_dir)
     return wc.weather_source_not_null(lake.bronze(spark, "weather_hourly"), lake.bronze(spark, "weather_locations"))
 
 
 def bronze_repeated_city_hours(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Raw city-hours delivered more than once, with row and distinct-ingestion counts: how much re-ingestion deduplication absorbs."""
     return wc.bronze_repeated_city_hours(LakeFolder(lake_dir).bronze(spark, "weather_hourly"))
 
 
@@ -212,46 +214,56 @@ def check_one_row_per_city_hour(spark: SparkSession, lake_dir: str) -> DataFrame
 
 
 def check_weather_ranges(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Deduplicated hourly readings with impossible humidity, temperature, rain or wind (NaN fails, NULL passes)."""
     return wc.weather_ranges(hourly_rows(spark, lake_dir))
 
 
 def check_weather_code_known(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Weather codes in the deduplicated hourly rows that the code list lacks, with row counts."""
     return wc.weather_code_known(hourly_rows(spark, lake_dir), LakeFolder(lake_dir).seed(spark, "weather_codes"))
 
 
 def check_city_relationships(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cities of the hourly and daily rows unknown to the location list or the city dimension (exact text)."""
     cities = stg_weather_locations(spark, lake_dir)
     return wc.city_relationships(hourly_rows(spark, lake_dir), cities, daily_rows(spark, lake_dir),
                                  city_dimension_rows(cities))
 
 
 def check_city_region_values(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Regions of the city dimension outside the five accepted names (exact, case-sensitive)."""
     return wc.city_region_values(city_dimension_rows(stg_weather_locations(spark, lake_dir)))
 
 
 def check_city_dimension_keys(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Missing or repeated cities and missing state or region in the staged city list."""
     return wc.city_dimension_keys(stg_weather_locations(spark, lake_dir))
 
 
 def check_days_complete(spark: SparkSession, lake_dir: str, start: str = DEFAULT_CHECK_WINDOW[0],
                         end: str | None = DEFAULT_CHECK_WINDOW[1]) -> DataFrame:
+    """Days of a window missing from the daily summary, and city-days without exactly 24 readings."""
     return wc.days_complete(spark, daily_rows(spark, lake_dir), start, end)
 
 
 def check_days_complete_latest(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cities lacking 24 readings on the newest summarised day (one violation if the summary is empty)."""
     return wc.days_complete_latest(spark, daily_rows(spark, lake_dir))
 
 
 def city_day_completeness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per monitored city, every day between its first and last summarised day that lacks 24 readings, absent days counting 0."""
     return wc.city_day_completeness(daily_rows(spark, lake_dir),
                                     city_dimension_rows(stg_weather_locations(spark, lake_dir)))
 
 
 def late_reading_audit(spark: SparkSession, lake_dir: str, lookback_days: int = 3) -> DataFrame:
+    """Per load day: rows loaded, rows older than the lookback (which an incremental run would not revisit), the largest lateness and the late cities."""
     return wc.late_reading_audit(LakeFolder(lake_dir).bronze(spark, "weather_hourly"), lookback_days)
 
 
 def daily_reporting_cities_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Approximate distinct reporting cities per observed day (HyperLogLog, within a few percent) with exact reading counts, for dashboards over very large feeds."""
     return wc.daily_reporting_cities_approx(LakeFolder(lake_dir).bronze(spark, "weather_hourly"))
 
 

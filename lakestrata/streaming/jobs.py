@@ -12,6 +12,7 @@ from .weather_stream import (WeatherStreamTables, daily_stream_table, hourly_str
 
 def _run(spark: SparkSession, lake_dir: str, label: str, with_daily: bool,
          max_files_per_trigger: int | None = None) -> WeatherStreamTables:
+    """Start the stream over the raw hourly readings, process everything available, and return the tables it maintains."""
     lake = LakeFolder(lake_dir)
     tables = WeatherStreamTables(new_run_folder(spark, label))
     raw = read_raw_stream(spark, lake.path("weather_hourly"), max_files_per_trigger)
