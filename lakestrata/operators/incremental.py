@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +58,11 @@ def source_freshness(df: DataFrame, name: str, loaded_at: str, now: dt.datetime,
     ``age_hours`` is fractional; a table without rows is an error with NULL
     age. One aggregate over the whole source, partial per task.
     """
-    last = df.agg(F.max(loaded_at).alias("last_loaded_at"))
-    now_lit = F.lit(now).cast(T.TimestampNTZType())
-    age = ((F.unix_micros(now_lit.cast(T.TimestampType())) -
-            F.unix_micros(F.col("last_loaded_at").cast(T.TimestampType()))) / F.lit(3_600_000_000.0))
+    last = df.agg(F.max(loaded_at).cast(T.TimestampNTZType()).alias("last_loaded_at"))
+    # Zone-less arithmetic throughout: the clock is given as wall time text,
+    # so neither it nor the difference depends on the session time zone.
+    now_lit = F.lit(now.isoformat(sep=" ")).cast(T.TimestampNTZType())
+    age = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), now_lit) / F.lit(3_600_000_000.0)
     status = (F.when(F.col("last_loaded_at").isNull(), F.lit("error"))
               .when(F.col("age_hours") <= F.lit(float(warn_after_hours)), F.lit("pass"))
               .when(F.col("age_hours") <= F.lit(float(error_after_hours)), F.lit("warn"))

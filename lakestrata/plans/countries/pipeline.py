@@ -35,7 +35,7 @@ class CountryTables:
     root: str
 
     def path(self, name: str) -> str:
-        layer = "silver" if name in ("int_countries",) else "gold"
+        layer = "silver" if name in ("int_countries", "country_code_crosswalk", "indicator_catalog") else "gold"
         return f"{self.root}/{layer}/{name}"
 
 
@@ -110,6 +110,12 @@ class CountryPipeline:
     def latest_population(self) -> DataFrame:
         return latest_population_per_country(self.yearly())
 
+    def reference_lists_build(self) -> None:
+        """Store the crosswalk and the indicator catalog as tables (declared types)."""
+        if self.tables is not None:
+            replace_table(self.crosswalk(), self.tables.path("country_code_crosswalk"))
+            replace_table(self.catalog(), self.tables.path("indicator_catalog"))
+
     # -- checks -----------------------------------------------------------
     def reference_checks(self) -> list[Check]:
         cw, cat = self.crosswalk, self.catalog
@@ -212,7 +218,7 @@ class CountryPipeline:
             return stop_on_error and any(r[4] == "error" and r[2] == ERROR for r in rows)
 
         steps = [
-            (None, self.reference_checks),
+            (self.reference_lists_build, self.reference_checks),
             (None, self.source_checks),
             (None, self.staging_checks),
             (self.reconciliation, self.reconciliation_checks),

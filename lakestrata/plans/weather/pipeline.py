@@ -181,6 +181,25 @@ class WeatherPipeline:
         """Replace the whole city dimension from the latest location rows."""
         return replace_table(city_dimension(self.staged_locations()), self.tables.cities)
 
+    # -- reference list ---------------------------------------------------
+    def codes_table_build(self) -> DataFrame:
+        """Store the code list as a table (declared types) for readers of the gold layer."""
+        return replace_table(self.codes(), self.tables.codes)
+
+    def reference_checks(self) -> list[Check | RowChecks]:
+        """The code list: codes present and unique, descriptions present."""
+        def codes():
+            return read_table(self.spark, self.tables.codes)
+
+        return [
+            RowChecks("weather_codes", codes, lambda: {
+                "codes_not_null_weather_code": F.col("weather_code").isNull(),
+                "codes_not_null_description": F.col("description").isNull()}),
+            Check("codes_unique_weather_code", "weather_codes",
+                  lambda: codes().where(F.col("weather_code").isNotNull()).groupBy("weather_code").count()
+                  .where(F.col("count") > 1)),
+        ]
+
     # -- checks -----------------------------------------------------------
     def source_checks(self) -> list[Check | RowChecks]:
         """Raw rows missing a city, an hour or a load date: one scan per source."""
@@ -274,7 +293,7 @@ class WeatherPipeline:
 
     # -- whole domain -----------------------------------------------------
     def build(self, stop_on_error: bool = True) -> list[tuple]:
-        """Run the weather domain in order: sources, hourly, cities, daily, with their checks.
+        """Run the weather domain in order: code list, sources, hourly, cities, daily, with their checks.
 
         With ``stop_on_error`` an error in a check skips the tables that
         depend on the checked relation; warnings never stop anything. The
@@ -284,8 +303,10 @@ class WeatherPipeline:
             return stop_on_error and any(r[4] == "error" and r[2] == ERROR and (relation is None or r[1] == relation)
                                          for r in rows)
 
+        self.codes_table_build()
+        codes_ok = not failed(self.run_checks(self.reference_checks()))
         src = self.run_checks(self.source_checks())
-        hourly_ok = not failed(src, "weather_hourly")
+        hourly_ok = codes_ok and not failed(src, "weather_hourly")
         cities_ok = not failed(src, "weather_locations")
         if hourly_ok:
             self.hourly_incremental()

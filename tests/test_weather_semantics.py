@@ -159,6 +159,13 @@ def test_source_freshness_pass_warn_error(spark):
         df = spark.createDataFrame([(now - dt.timedelta(hours=hours),)], "ingested_at timestamp_ntz")
         row = source_freshness(df, "t", "ingested_at", now).collect()[0]
         assert row["status"] == status and row["age_hours"] == float(hours)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(D(2026, 3, 8, 1),)], "ingested_at timestamp_ntz")
+        row = source_freshness(df, "t", "ingested_at", D(2026, 3, 8, 12)).collect()[0]
+        assert row["age_hours"] == 11.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     empty = spark.createDataFrame([], "ingested_at timestamp_ntz")
     row = source_freshness(empty, "t", "ingested_at", now).collect()[0]
     assert row["status"] == "error" and row["last_loaded_at"] is None
