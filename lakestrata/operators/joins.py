@@ -103,24 +103,28 @@ def reconcile_sources(left: DataFrame, right: DataFrame, left_key: str, right_ke
 
 def entity_period_grid(entities: DataFrame, periods: DataFrame, period_col: str,
                        max_span: int = 100_000) -> DataFrame:
-    """Every entity row paired with every period value, without a cross join.
+    """Every entity row paired with every distinct period value, without a cross join.
 
     The periods are integers (years): each entity row generates the range
     from the smallest to the largest period, and a semi join against the
     distinct periods drops the gaps. The distinct periods are at most
     ``max - min + 1`` values, a proven bound under which they are broadcast.
+    A NULL period is a distinct value too: when present, every entity also
+    gets one row with a NULL period.
     """
-    bounds = periods.agg(F.min(period_col), F.max(period_col)).first()
-    lo, hi = bounds[0], bounds[1]
+    ptype = periods.schema[period_col].dataType
+    bounds = periods.agg(F.min(period_col), F.max(period_col), F.count_if(F.col(period_col).isNull())).first()
+    lo, hi, nulls = bounds[0], bounds[1], bounds[2]
+    null_rows = entities.select("*", F.lit(None).cast(ptype).alias(period_col))
     if lo is None:
-        return entities.select("*", F.lit(None).cast(periods.schema[period_col].dataType).alias(period_col)).where(F.lit(False))
+        return null_rows if nulls else null_rows.where(F.lit(False))
     span = int(hi) - int(lo) + 1
     distinct = periods.select(period_col).where(F.col(period_col).isNotNull()).distinct()
-    ptype = periods.schema[period_col].dataType
     grid = entities.select("*", F.explode(F.sequence(F.lit(int(lo)).cast(ptype), F.lit(int(hi)).cast(ptype)))
                            .alias(period_col))
     right = F.broadcast(distinct) if span <= max_span else distinct
-    return grid.join(right, period_col, "left_semi").select(*entities.columns, period_col)
+    dense = grid.join(right, period_col, "left_semi").select(*entities.columns, period_col)
+    return dense.unionByName(null_rows) if nulls else dense
 
 
 def densify(grid: DataFrame, facts: DataFrame, keys: Sequence[str] | Column) -> DataFrame:

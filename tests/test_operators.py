@@ -97,6 +97,9 @@ def test_period_grid_has_no_gaps_filled(spark):
     assert sorted(map(tuple, grid.collect())) == [("a", 2020), ("a", 2022), ("b", 2020), ("b", 2022)]
     assert "CartesianProduct" not in grid._jdf.queryExecution().executedPlan().toString()
     assert jn.entity_period_grid(entities, periods.where("false"), "year").count() == 0
+    with_null = periods.unionByName(spark.createDataFrame([(None,)], "year int"))
+    assert sorted(map(tuple, jn.entity_period_grid(entities, with_null, "year").collect()), key=str) == sorted(
+        [("a", 2020), ("a", 2022), ("a", None), ("b", 2020), ("b", 2022), ("b", None)], key=str)
 
 
 def test_pivot_and_coverage(spark):

@@ -78,17 +78,14 @@ def test_job_matches_reference_sql(spark, sf0001, job_module, job, sql_module, s
     assert got == want, support.diff(got, want)
 
 
-@pytest.mark.parametrize("job,sql_name", [
-    ("weather_daily_first_build", "WEATHER_DAILY_FIRST_BUILD_SQL"),
-    ("weather_daily_lookback_run", "WEATHER_DAILY_LOOKBACK_RUN_SQL"),
-])
-def test_odd_tables_match_reference_sql(spark, job, sql_name):
+@pytest.mark.parametrize("job_module,job,sql_module,sql_name", CASES, ids=[c[1] for c in CASES])
+def test_odd_tables_match_reference_sql(spark, job_module, job, sql_module, sql_name):
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     folder = support.scale_dir("odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the scale folders")
-    fn = getattr(importlib.import_module(f"{W}.jobs"), job)
-    sql = getattr(importlib.import_module(f"{W}.expected_sql"), sql_name)
+    fn = getattr(importlib.import_module(job_module), job)
+    sql = getattr(importlib.import_module(sql_module), sql_name)
     got = support.spark_rows(fn(spark, folder))
     want = support.duck_rows(support.duck(folder), sql)
     assert got == want, support.diff(got, want)
