@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import merge_upsert, read_table, write_day_partitioned
+from ..utils import path_exists
+
 
 def backfill_window(df: DataFrame, col: str, start, end=None) -> DataFrame:
     """Rows with ``start <= col <= end`` (``end`` defaults to ``start``)."""
@@ -43,6 +46,34 @@ def lookback_window(df: DataFrame, col: str, target_max: dt.date | None, days: i
     return df.where(F.col(col) >= lit)
 
 
+def incremental_rollup(spark, detail: DataFrame, target_path: str, rollup, keys, day_col: str = "observed_date",
+                       window: tuple | None = None, lookback_days: int = 3, full_refresh: bool = False,
+                       columns=None, schema: T.StructType | None = None) -> DataFrame:
+    """Recompute whole days of a rollup from detail rows and upsert them into the target.
+
+    The days recomputed are the explicit ``window`` (both ends included) or
+    everything from ``lookback_days`` before the target's newest day. Only
+    detail partitions of those days are read, every group of those days is
+    recomputed from all of its detail rows, and the results replace the
+    target's rows by ``keys`` (rows of other days keep their files). With no
+    target (or ``full_refresh``) the whole rollup is written. Rerunning with
+    the same inputs changes nothing. ``rollup`` maps detail rows to rollup
+    rows.
+    """
+    newest = None
+    if not full_refresh and path_exists(spark, target_path):
+        newest = read_table(spark, target_path, schema=schema).agg(F.max(day_col)).first()[0]
+    if newest is None:
+        out = write_day_partitioned(rollup(detail), target_path, day_col, cluster_by=[k for k in keys if k != day_col])
+        return out.select(*columns) if columns else out
+    if window:
+        start, end = (dt.date.fromisoformat(str(v)) for v in window)
+        chosen = detail.where(F.col(day_col).between(F.lit(start), F.lit(end)))
+    else:
+        chosen = lookback_window(detail, day_col, newest, lookback_days)
+    return merge_upsert(spark, target_path, rollup(chosen), keys, day_col, columns=columns, schema=schema)
+
+
 FRESHNESS_SCHEMA = T.StructType([
     T.StructField("source_table", T.StringType()),
     T.StructField("last_loaded_at", T.TimestampNTZType()),

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...operators.incremental import lookback_bound
+from ...operators.incremental import incremental_rollup, lookback_bound
 from ...operators.quality import ERROR, Check, RowChecks, count_failures, range_violation, report_rows
 from ...session import RunConfig
 from ...sources.readers import LakeFolder
@@ -154,20 +154,11 @@ class WeatherPipeline:
 
         Only hourly partitions from the bound onward are read.
         """
-        newest = None if self.config.full_refresh else table_max_date(self.spark, self.tables.daily,
-                                                                        schema=DAILY_SCHEMA)
-        if newest is None:
-            return self.daily_first_build()
-        hourly = self.hourly_table()
-        if self.config.window:
-            s, e = self.config.window
-            hourly = hourly.where(F.col("observed_date").between(F.lit(_as_date(s)), F.lit(_as_date(e))))
-        else:
-            bound = lookback_bound(_as_date(newest), self.config.lookback_days)
-            hourly = hourly.where(F.col("observed_date") >= F.lit(bound))
-        rows = daily_rollup(hourly, self.codes())
-        return merge_upsert(self.spark, self.tables.daily, rows, DAILY_KEYS, "observed_date",
-                            columns=DAILY_COLUMNS, schema=DAILY_SCHEMA)
+        codes = self.codes()
+        return incremental_rollup(
+            self.spark, self.hourly_table(), self.tables.daily, lambda rows: daily_rollup(rows, codes), DAILY_KEYS,
+            window=self.config.window, lookback_days=self.config.lookback_days,
+            full_refresh=self.config.full_refresh, columns=DAILY_COLUMNS, schema=DAILY_SCHEMA)
 
     def hourly_table(self) -> DataFrame:
         """The stored hourly table (standard columns, read with its declared schema)."""
