@@ -33,15 +33,19 @@ def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_parquet_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet_with_schema(spark: SparkSession, path: str, schema: T.StructType,
+                             infer: bool = False) -> DataFrame:
     """Read Parquet under a declared schema.
 
-    The file's own column types are accepted when they differ only in width
-    (a code stored as 32-bit where 64-bit is declared, say): the data is read
-    as stored and cast, rather than failing the scan.
+    The schema is handed to the reader, so no file footer is read to infer
+    it and a ``dt=`` partition folder stays text instead of being inferred
+    as a date. Columns absent from older files read as NULL. With ``infer``
+    the files' own schema is read and then cast to the declared one, for
+    sources whose stored types differ from the declared ones.
     """
-    raw = spark.read.parquet(path)
-    return _cast_to(raw, schema)
+    if infer:
+        return _cast_to(spark.read.parquet(path), schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_source(spark: SparkSession, path: str, schema: T.StructType,
