@@ -22,11 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.windows import latest_by
-from ..plans.weather.models import (DAILY_COLUMNS, HOURLY_COLUMNS, HOURLY_KEYS, HOURLY_VERSION_ORDER, daily_rollup,
-                                    hourly_from_staged, stage_weather_hourly)
+from ..plans.weather.models import (DAILY_COLUMNS, DAILY_SCHEMA, HOURLY_COLUMNS, HOURLY_KEYS, HOURLY_SCHEMA,
+                                    HOURLY_VERSION_ORDER, daily_rollup, hourly_from_staged, stage_weather_hourly)
 from ..sources.schemas import WEATHER_HOURLY
 from ..sources.sinks import read_table
 from ..utils import path_exists
@@ -34,6 +35,8 @@ from ..utils import path_exists
 #: Stored columns of the streamed hourly table: the hourly columns plus the
 #: load partition, which breaks ties between equal ingestion times.
 STREAM_HOURLY_COLUMNS = HOURLY_COLUMNS + ["dt"]
+STREAM_HOURLY_SCHEMA = T.StructType([f for f in HOURLY_SCHEMA.fields if f.name != "observed_date"]
+                                    + [T.StructField("dt", T.StringType()), HOURLY_SCHEMA["observed_date"]])
 
 
 def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,7 +67,7 @@ def merge_latest(spark: SparkSession, batch_rows: DataFrame, hourly_path: str) -
     if not days:
         return []
     if path_exists(spark, hourly_path):
-        stored = read_table(spark, hourly_path).where(F.col("observed_date").isin(days))
+        stored = read_table(spark, hourly_path, schema=STREAM_HOURLY_SCHEMA).where(F.col("observed_date").isin(days))
         candidates = stored.select(*STREAM_HOURLY_COLUMNS).unionByName(batch_rows.select(*STREAM_HOURLY_COLUMNS))
     else:
         candidates = batch_rows.select(*STREAM_HOURLY_COLUMNS)
@@ -109,7 +112,8 @@ def start_hourly_merge(spark: SparkSession, raw: DataFrame, codes: DataFrame, ta
         rows = _hourly_batch_rows(batch, codes)
         days = merge_latest(spark, rows, tables.hourly)
         if with_daily and days:
-            hourly = read_table(spark, tables.hourly).where(F.col("observed_date").isin(days))
+            hourly = read_table(spark, tables.hourly, schema=STREAM_HOURLY_SCHEMA).where(
+                F.col("observed_date").isin(days))
             _overwrite_days(daily_rollup(hourly.select(*HOURLY_COLUMNS), codes), tables.daily)
 
     writer = raw.writeStream.foreachBatch(apply).option("checkpointLocation", tables.checkpoint)
@@ -118,8 +122,8 @@ def start_hourly_merge(spark: SparkSession, raw: DataFrame, codes: DataFrame, ta
 
 
 def hourly_stream_table(spark: SparkSession, tables: WeatherStreamTables) -> DataFrame:
-    return read_table(spark, tables.hourly).select(*HOURLY_COLUMNS)
+    return read_table(spark, tables.hourly, schema=STREAM_HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
 
 
 def daily_stream_table(spark: SparkSession, tables: WeatherStreamTables) -> DataFrame:
-    return read_table(spark, tables.daily).select(*DAILY_COLUMNS)
+    return read_table(spark, tables.daily, schema=DAILY_SCHEMA).select(*DAILY_COLUMNS)

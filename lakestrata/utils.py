@@ -22,9 +22,13 @@ def any_of(conds: Iterable[Column]) -> Column:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored Parquet table exists at ``path``."""
+    """Whether a stored Parquet table exists at ``path``.
+
+    A placeholder schema is given so the check only resolves the path; no
+    file footer is read.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema("__probe INT").parquet(path)
         return True
     except AnalysisException:
         return False
