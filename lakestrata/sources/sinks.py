@@ -5,9 +5,14 @@ name. Plain Parquet has no MERGE, so the keyed upsert is expressed with
 DataFrame operations: read only the partitions the batch touches, drop the
 target rows whose key the batch carries (anti join), add the batch, and
 overwrite just those partitions (dynamic partition overwrite). Partitions the
-batch does not touch keep their files. The merged rows are checkpointed to the
-shared checkpoint folder before the overwrite, so the write never reads the
-files it replaces and a lost executor recomputes from the checkpoint.
+batch does not touch keep their files.
+
+Reading and overwriting the same partitions in one job is safe: a dynamic
+overwrite writes new files to a staging folder and swaps the partition
+folders only when the job commits, so until then every task (and every
+retry after a lost executor) reads the old files. A rerun after a failed job
+gives the same result, because the merge of a batch into a table that
+already holds it is the same table.
 """
 
 from __future__ import annotations
@@ -115,11 +120,12 @@ def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  partition_col: str, columns: Sequence[str] | None = None,
-                 schema: T.StructType | None = None) -> DataFrame:
+                 schema: T.StructType | None = None, stage: bool = False) -> DataFrame:
     """Upsert ``batch`` into the day-partitioned table at ``path`` by ``keys``.
 
     ``schema`` is the stored table's schema when the caller knows it; reads
-    then skip inferring it from every file footer.
+    then skip inferring it from every file footer. ``stage`` checkpoints the
+    merged rows first, for a batch whose plan is costly to recompute.
 
     Target rows whose key equals a batch key are replaced by the batch row,
     even when the batch row is older; other batch rows are added; nothing is
@@ -149,7 +155,7 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if out_cols is None:
         out_cols = [c for c in target.columns if c != partition_col] + [partition_col]
         out_cols += [c for c in merged.columns if c not in out_cols]
-    staged = cluster_for_write(_stage(merged), partition_col, keys)
+    staged = cluster_for_write(_stage(merged) if stage else merged, partition_col, keys)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     grown = schema is not None and any(c not in schema.fieldNames() for c in merged.columns)

@@ -53,8 +53,12 @@ def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
-    staged = df.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the day partitions present in ``df``; others keep their files.
+
+    ``df`` may read the partitions it replaces: the new files are staged and
+    swapped in only when the write commits.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("observed_date").parquet(path))
 
 
