@@ -71,7 +71,11 @@ def incremental_rollup(spark, detail: DataFrame, target_path: str, rollup, keys,
         chosen = detail.where(F.col(day_col).between(F.lit(start), F.lit(end)))
     else:
         chosen = lookback_window(detail, day_col, newest, lookback_days)
-    return merge_upsert(spark, target_path, rollup(chosen), keys, day_col, columns=columns, schema=schema)
+    # The rollup keeps every day of its input, so the touched days come from
+    # the detail's day column (a partition column: no data is read for it).
+    days = [r[0] for r in chosen.select(day_col).distinct().collect()]
+    return merge_upsert(spark, target_path, rollup(chosen), keys, day_col, columns=columns, schema=schema,
+                        touched=days)
 
 
 FRESHNESS_SCHEMA = T.StructType([

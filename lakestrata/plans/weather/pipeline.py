@@ -139,8 +139,12 @@ class WeatherPipeline:
         columns = HOURLY_COLUMNS + list(extra_columns)
         if dt_range is None:
             return write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS).select(*columns)
+        # Deduplication keeps every observed day of the batch, so the days it
+        # touches come straight from the raw rows, without deduplicating twice.
+        days = [r[0] for r in src.where(F.col("observed_at").isNotNull())
+                .select(F.to_date("observed_at").alias("d")).distinct().collect()]
         return merge_upsert(self.spark, self.tables.hourly, rows, HOURLY_KEYS, "observed_date",
-                            columns=columns, schema=None if extra_columns else HOURLY_SCHEMA)
+                            columns=columns, schema=None if extra_columns else HOURLY_SCHEMA, touched=days)
 
     # -- daily table ------------------------------------------------------
     def daily_first_build(self) -> DataFrame:

@@ -120,12 +120,16 @@ def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  partition_col: str, columns: Sequence[str] | None = None,
-                 schema: T.StructType | None = None, stage: bool = False) -> DataFrame:
+                 schema: T.StructType | None = None, stage: bool = False,
+                 touched: Sequence | None = None) -> DataFrame:
     """Upsert ``batch`` into the day-partitioned table at ``path`` by ``keys``.
 
     ``schema`` is the stored table's schema when the caller knows it; reads
     then skip inferring it from every file footer. ``stage`` checkpoints the
     merged rows first, for a batch whose plan is costly to recompute.
+    ``touched`` lists the partition values the batch covers when the caller
+    can tell them cheaply (from raw rows or partition folders); otherwise
+    they are computed from the batch.
 
     Target rows whose key equals a batch key are replaced by the batch row,
     even when the batch row is older; other batch rows are added; nothing is
@@ -142,7 +146,9 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         return written.select(*out_cols) if out_cols else written
 
     # Touched partitions: one value per day in the batch, a small list.
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    touched = [t for t in touched if t is not None]
     if not touched:
         return read_table(spark, path, columns=out_cols, schema=schema)
     target = read_table(spark, path, schema=schema)
