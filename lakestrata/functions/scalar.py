@@ -138,7 +138,3 @@ def date_spine(start: ColumnLike, end: ColumnLike) -> Column:
     return F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY"))).otherwise(
         F.array().cast(T.ArrayType(T.DateType())))
 
-
-def nan_as_violation(col: ColumnLike) -> Column:
-    """True for NaN; NaN compares above every number and slips through range bounds."""
-    return F.isnan(_c(col))

@@ -21,7 +21,7 @@ def high_water_mark(df: DataFrame, col: str) -> DataFrame:
 
 def high_water_value(df: DataFrame, col: str):
     """The greatest value of ``col`` as a Python scalar (None on empty input)."""
-    return df.agg(F.max(col)).first()[0]
+    return high_water_mark(df, col).first()[0]
 
 
 def rollup_by_day(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
@@ -35,6 +35,7 @@ def conditional_count(predicate: Column) -> Column:
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``cols`` (NULL is a value), deduplicated partially before the shuffle."""
     return df.select(*cols).distinct()
 
 

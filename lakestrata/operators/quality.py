@@ -81,21 +81,9 @@ def check_ranges(df: DataFrame, bounds: Mapping[str, tuple[float | None, float |
 
     An open end is ``None``. NULL passes; NaN fails when ``nan_fails``.
     """
-    conds = []
-    for col, (low, high) in bounds.items():
-        c = F.col(col)
-        parts = []
-        if low is not None:
-            parts.append(c < F.lit(low))
-        if high is not None:
-            parts.append(c > F.lit(high))
-        if nan_fails:
-            parts.append(F.isnan(c))
-        for p in parts:
-            conds.append(F.coalesce(p, F.lit(False)))
     cond = F.lit(False)
-    for c in conds:
-        cond = cond | c
+    for col, (low, high) in bounds.items():
+        cond = cond | range_violation(col, low, high, nan_fails)
     return df.where(cond)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ...functions.scalar import relative_difference
 from ...operators.aggregations import repeated_keys
+from ...operators.joins import inner_join
+from ...operators.projections import filter_rows
 from ...operators.quality import check_accepted_values, not_null_counts
 from ...operators.setops import union_all
 from .models import COVERAGE_BELOW, COVERAGE_STATUSES, ISO_STATUSES, MATCH_STATUSES, WORLD_BANK_ONLY
@@ -114,8 +116,8 @@ def coverage_minimum(coverage: DataFrame) -> DataFrame:
 
 def sources_matched(reconciled: DataFrame) -> DataFrame:
     """Registry countries with no territory profile and no crosswalk rule explaining it."""
-    return (reconciled.where((F.col("match_status") == F.lit(WORLD_BANK_ONLY)) & ~F.col("has_crosswalk_rule"))
-            .select("world_bank_iso3", "country_name"))
+    unexplained = (F.col("match_status") == F.lit(WORLD_BANK_ONLY)) & ~F.col("has_crosswalk_rule")
+    return filter_rows(reconciled, unexplained).select("world_bank_iso3", "country_name")
 
 
 def population_consistent(dimension: DataFrame, latest_population: DataFrame,
@@ -127,10 +129,10 @@ def population_consistent(dimension: DataFrame, latest_population: DataFrame,
     """
     d = dimension.where(F.col("population_current") > F.lit(0)).select("country_key", "country_name",
                                                                         "population_current")
-    joined = d.join(latest_population.withColumnRenamed("year", "world_bank_year"), "country_key", "inner")
     diverges = (F.col("population") == F.lit(0.0)) | (
         relative_difference(F.col("population_current"), F.col("population")) > F.lit(tolerance))
-    return joined.where(diverges).select(
+    joined = inner_join(d, latest_population.withColumnRenamed("year", "world_bank_year"), "country_key", diverges)
+    return joined.select(
         "country_key", "country_name", F.col("population_current").alias("population_rest_countries"),
         F.col("population").alias("population_world_bank"), F.col("world_bank_year").cast("int").alias("world_bank_year"))
 

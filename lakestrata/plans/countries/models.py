@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.scalar import classify, count_non_null_columns, in_reference_window, percent_of, safe_ratio
-from ...operators.aggregations import collect_catalog, column_coverage, pivot_by_catalog
-from ...operators.joins import apply_crosswalk, bounded_broadcast, entity_period_grid, reconcile_sources, restrict_to_members
+from ...functions.scalar import (cast_types, classify, coalesce_preferred, count_non_null_columns, in_reference_window,
+                                 percent_of, safe_ratio)
+from ...operators.aggregations import collect_catalog, column_coverage, distinct_values, pivot_by_catalog
+from ...operators.joins import (apply_crosswalk, bounded_broadcast, densify, entity_period_grid, inner_join,
+                                reconcile_sources, restrict_to_members)
 from ...operators.projections import exclude_flagged, latest_snapshot
 from ...operators.windows import latest_by, latest_non_null
 
@@ -83,7 +85,7 @@ def stage_world_bank_indicators(bronze: DataFrame, staged_countries: DataFrame)
     newest = latest_snapshot(bronze, "dt")
     real = restrict_to_members(newest, staged_countries.select(F.col("iso3").alias("country_iso3")), "country_iso3")
     return real.select("indicator_id", "indicator_name", "country_iso3", "country_name",
-                       F.col("year").cast("int").alias("year"), "value", "obs_status", "ingested_at")
+                       cast_types("year", "int").alias("year"), "value", "obs_status", "ingested_at")
 
 
 def reconcile_countries(world_bank: DataFrame, rest_countries: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -102,15 +104,15 @@ def reconcile_countries(world_bank: DataFrame, rest_countries: DataFrame, crossw
     status = classify([(F.col("rc_alpha_3").isNotNull() & F.col("wb_iso3").isNotNull(), BOTH),
                        (F.col("wb_iso3").isNotNull(), WORLD_BANK_ONLY)], REST_COUNTRIES_ONLY)
     return joined.select(
-        F.coalesce("rc_alpha_3", "wb_iso3").alias("country_key"),
+        coalesce_preferred("rc_alpha_3", "wb_iso3").alias("country_key"),
         F.col("rc_alpha_3").alias("rest_countries_alpha_3"),
         F.col("wb_iso3").alias("world_bank_iso3"),
         status.alias("match_status"),
         F.coalesce(F.col("has_crosswalk_rule"), F.lit(False)).alias("has_crosswalk_rule"),
         F.col("crosswalk_reason"),
-        F.coalesce("rc_name_common", "wb_name").alias("country_name"),
+        coalesce_preferred("rc_name_common", "wb_name").alias("country_name"),
         F.col("rc_name_official").alias("name_official"),
-        F.coalesce("rc_alpha_2", "wb_iso2").alias("alpha_2"),
+        coalesce_preferred("rc_alpha_2", "wb_iso2").alias("alpha_2"),
         F.col("rc_numeric_code").alias("numeric_code"),
         F.col("rc_region").alias("region"),
         F.col("rc_subregion").alias("subregion"),
@@ -119,14 +121,14 @@ def reconcile_countries(world_bank: DataFrame, rest_countries: DataFrame, crossw
         F.col("wb_lending_type").alias("lending_type"),
         F.col("rc_population").alias("population_current"),
         F.col("rc_area_km2").alias("area_km2"),
-        F.coalesce("rc_capital", "wb_capital_city").alias("capital"),
+        coalesce_preferred("rc_capital", "wb_capital_city").alias("capital"),
         F.col("rc_currencies").alias("currencies"),
         F.col("rc_languages").alias("languages"),
         F.col("rc_timezones").alias("timezones"),
         F.col("rc_un_member").alias("un_member"),
         F.col("rc_sovereign").alias("sovereign"),
-        F.coalesce("rc_latitude", "wb_latitude").alias("latitude"),
-        F.coalesce("rc_longitude", "wb_longitude").alias("longitude"),
+        coalesce_preferred("rc_latitude", "wb_latitude").alias("latitude"),
+        coalesce_preferred("rc_longitude", "wb_longitude").alias("longitude"),
     )
 
 
@@ -154,10 +156,10 @@ def country_indicators_yearly(reconciled: DataFrame, indicators: DataFrame,
     value among that indicator's rows for the country and year.
     """
     countries = reconciled.where(F.col("world_bank_iso3").isNotNull()).select("country_key", "world_bank_iso3")
-    grid = entity_period_grid(countries, indicators.select("year"), "year")
+    grid = entity_period_grid(countries, distinct_values(indicators, ["year"]), "year")
     wide = pivot_by_catalog(indicators, ["country_iso3", "year"], "indicator_id", "value", catalog)
     names = [name for _, name in catalog]
-    fact = grid.join(wide, (grid["world_bank_iso3"] == wide["country_iso3"]) & (grid["year"] == wide["year"]), "left")
+    fact = densify(grid, wide, (grid["world_bank_iso3"] == wide["country_iso3"]) & (grid["year"] == wide["year"]))
     gdp = F.col("gdp_usd") if "gdp_usd" in names else F.lit(None).cast("double")
     pop = F.col("population") if "population" in names else F.lit(None).cast("double")
     return fact.select(
@@ -179,7 +181,7 @@ def indicator_coverage(fact: DataFrame, catalog_df: DataFrame, catalog: Sequence
     """
     cov = column_coverage(fact, ["year"], {i: name for i, name in catalog}, label_col="indicator_id")
     meta = catalog_df.select("indicator_id", "column_name", "description", "min_coverage_pct")
-    joined = cov.join(bounded_broadcast(meta), "indicator_id", "inner")
+    joined = inner_join(cov, bounded_broadcast(meta), "indicator_id")
     pct = percent_of(F.col("present"), F.col("expected"))
     in_window = in_reference_window(F.col("year"), as_of.year, lag_years, window_years)
     out = joined.select(

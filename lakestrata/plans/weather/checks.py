@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ...functions.scalar import date_spine
 from ...operators.aggregations import repeated_keys
 from ...operators.joins import missing_keys
-from ...operators.quality import check_accepted_values, check_ranges, not_null_counts
+from ...operators.quality import check_accepted_values, check_ranges, check_relationships, not_null_counts
 from ...operators.setops import union_all
 from .models import ACCEPTED_REGIONS, HOURLY_KEYS
 
@@ -79,10 +79,15 @@ def weather_code_known(hourly: DataFrame, codes: DataFrame) -> DataFrame:
             .join(F.broadcast(known), "weather_code", "left_anti"))
 
 
-def _unknown_cities(rows: DataFrame, known: DataFrame, check_name: str) -> DataFrame:
+def unknown_cities(rows: DataFrame, known: DataFrame, check_name: str) -> DataFrame:
+    """Non-NULL cities of ``rows`` that ``known`` lacks, with row counts.
+
+    Rows are counted per city first, so the relationship check (an anti
+    join) sees one row per city however many readings a city has.
+    """
     counts = rows.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("rows_found"))
-    parents = known.select("city").where(F.col("city").isNotNull()).distinct()
-    return counts.join(parents, "city", "left_anti").select(F.lit(check_name).alias("check_name"), "city", "rows_found")
+    return (check_relationships(counts, "city", known, "city")
+            .select(F.lit(check_name).alias("check_name"), "city", "rows_found"))
 
 
 def city_relationships(hourly: DataFrame, staged_locations: DataFrame, daily: DataFrame,
@@ -91,8 +96,8 @@ def city_relationships(hourly: DataFrame, staged_locations: DataFrame, daily: Da
 
     Rows are first counted per city, so the anti join sees one row per city.
     """
-    return (_unknown_cities(hourly, staged_locations, "hourly_city")
-            .unionByName(_unknown_cities(daily, cities, "daily_city")))
+    return (unknown_cities(hourly, staged_locations, "hourly_city")
+            .unionByName(unknown_cities(daily, cities, "daily_city")))
 
 
 def city_region_values(cities: DataFrame) -> DataFrame:

@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions.scalar import exact_mean, exact_sum, round_measure
-from ...operators.aggregations import conditional_count
-from ...operators.joins import lookup_join
+from ...operators.aggregations import conditional_count, rollup_by_day
+from ...operators.joins import inner_join, lookup_join
 from ...operators.projections import standardize
-from ...operators.windows import latest_by
-
-STAGED_HOURLY_COLUMNS = [
-    "city", "latitude", "longitude", "observed_at", "temperature_c", "relative_humidity_pct",
-    "precipitation_mm", "wind_speed_kmh", "weather_code", "ingested_at", "dt",
-]
+from ...operators.setops import sort_rows
+from ...operators.windows import dedup_latest, latest_per_entity
 
 HOURLY_COLUMNS = [
     "city", "latitude", "longitude", "observed_at", "observed_date", "temperature_c",
@@ -98,7 +94,7 @@ def stage_weather_locations(bronze: DataFrame) -> DataFrame:
     A city that left the feed keeps its last row. The winner is a whole row:
     its NULLs are not filled from older snapshots. Text is kept as loaded.
     """
-    latest = latest_by(bronze.select("city", *LOCATION_VERSION_ORDER), ["city"], LOCATION_VERSION_ORDER)
+    latest = latest_per_entity(bronze.select("city", *LOCATION_VERSION_ORDER), "city", LOCATION_VERSION_ORDER)
     return latest.select(*CITY_COLUMNS)
 
 
@@ -107,14 +103,16 @@ def city_dimension(staged_locations: DataFrame) -> DataFrame:
     return staged_locations.select(*CITY_COLUMNS)
 
 
-def deduplicate_hourly(staged: DataFrame) -> DataFrame:
+def deduplicate_hourly(staged: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Latest ingested reading per city-hour; rows without an hour are dropped.
 
     NULL city is one group. Ties on ``ingested_at`` go by
-    :data:`HOURLY_VERSION_ORDER`.
+    :data:`HOURLY_VERSION_ORDER`. ``extra_columns`` are carried from the
+    winning reading (new measures).
     """
-    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER)
-    return latest_by(rows, HOURLY_KEYS, HOURLY_VERSION_ORDER)
+    carried = [c for c in extra_columns if c not in HOURLY_KEYS and c not in HOURLY_VERSION_ORDER]
+    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER, *carried)
+    return dedup_latest(rows, HOURLY_KEYS, HOURLY_VERSION_ORDER[0], HOURLY_VERSION_ORDER[1:])
 
 
 def decode_hourly(deduplicated: DataFrame, codes: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -130,10 +128,7 @@ def hourly_from_staged(staged: DataFrame, codes: DataFrame, extra_columns: Seque
 
     ``extra_columns`` are carried from the winning reading (new measures).
     """
-    carried = [c for c in extra_columns if c not in HOURLY_KEYS and c not in HOURLY_VERSION_ORDER]
-    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER, *carried)
-    winners = latest_by(rows, HOURLY_KEYS, HOURLY_VERSION_ORDER)
-    return decode_hourly(winners, codes, extra_columns)
+    return decode_hourly(deduplicate_hourly(staged, extra_columns), codes, extra_columns)
 
 
 def daily_rollup(hourly: DataFrame, codes: DataFrame) -> DataFrame:
@@ -145,17 +140,17 @@ def daily_rollup(hourly: DataFrame, codes: DataFrame) -> DataFrame:
     Aggregation happens before the code lookup, which then touches one row
     per city-day.
     """
-    daily = hourly.groupBy(*DAILY_KEYS).agg(
-        F.count(F.lit(1)).alias("hours_observed"),
-        round_measure(F.min("temperature_c")).alias("temperature_min_c"),
-        round_measure(F.max("temperature_c")).alias("temperature_max_c"),
-        exact_mean("temperature_c").alias("temperature_avg_c"),
-        exact_sum("precipitation_mm").alias("precipitation_total_mm"),
-        conditional_count(F.col("precipitation_mm") > F.lit(0.0)).alias("hours_with_precipitation"),
-        exact_mean("relative_humidity_pct").alias("humidity_avg_pct"),
-        round_measure(F.max("wind_speed_kmh")).alias("wind_speed_max_kmh"),
-        F.max("weather_code").alias("most_severe_weather_code"),
-    )
+    daily = rollup_by_day(hourly, DAILY_KEYS, {
+        "hours_observed": F.count(F.lit(1)),
+        "temperature_min_c": round_measure(F.min("temperature_c")),
+        "temperature_max_c": round_measure(F.max("temperature_c")),
+        "temperature_avg_c": exact_mean("temperature_c"),
+        "precipitation_total_mm": exact_sum("precipitation_mm"),
+        "hours_with_precipitation": conditional_count(F.col("precipitation_mm") > F.lit(0.0)),
+        "humidity_avg_pct": exact_mean("relative_humidity_pct"),
+        "wind_speed_max_kmh": round_measure(F.max("wind_speed_kmh")),
+        "most_severe_weather_code": F.max("weather_code"),
+    })
     decoded = lookup_join(daily, codes.select(F.col("weather_code").alias("most_severe_weather_code"),
                                               F.col("description").alias("most_severe_weather_description")),
                           "most_severe_weather_code")
@@ -164,8 +159,7 @@ def daily_rollup(hourly: DataFrame, codes: DataFrame) -> DataFrame:
 
 def weather_report(daily: DataFrame, cities: DataFrame) -> DataFrame:
     """Daily weather with each city's region: newest days first, then region and city."""
-    joined = daily.join(cities.select("city", "region").where(F.col("city").isNotNull()), "city", "inner")
-    return (joined.select("observed_date", "region", "city", "temperature_max_c", "precipitation_total_mm",
-                          "most_severe_weather_description")
-            .orderBy(F.col("observed_date").desc_nulls_last(), F.col("region").asc_nulls_first(),
-                     F.col("city").asc_nulls_first()))
+    joined = inner_join(daily, cities.select("city", "region").where(F.col("city").isNotNull()), "city")
+    rows = joined.select("observed_date", "region", "city", "temperature_max_c", "precipitation_total_mm",
+                         "most_severe_weather_description")
+    return sort_rows(rows, [("observed_date", "desc"), ("region", "asc"), ("city", "asc")])

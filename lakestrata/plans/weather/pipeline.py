@@ -18,8 +18,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...operators.aggregations import high_water_value
 from ...operators.incremental import incremental_rollup, lookback_bound
-from ...operators.quality import ERROR, Check, RowChecks, count_failures, range_violation, report_rows
+from ...operators.quality import (ERROR, Check, RowChecks, check_not_null, check_unique, count_failures,
+                                  range_violation, report_rows)
 from ...session import RunConfig
 from ...sources.readers import LakeFolder
 from ...sources.sinks import merge_upsert, read_table, replace_table, write_day_partitioned
@@ -63,7 +65,7 @@ def table_max_date(spark: SparkSession, path: str, col: str = "observed_date",
     """Newest date of a stored day-partitioned table; None when absent or empty."""
     if not path_exists(spark, path):
         return None
-    return read_table(spark, path, schema=schema).agg(F.max(col)).first()[0]
+    return high_water_value(read_table(spark, path, schema=schema), col)
 
 
 @dataclass
@@ -190,9 +192,7 @@ class WeatherPipeline:
             RowChecks("weather_codes", codes, lambda: {
                 "codes_not_null_weather_code": F.col("weather_code").isNull(),
                 "codes_not_null_description": F.col("description").isNull()}),
-            Check("codes_unique_weather_code", "weather_codes",
-                  lambda: codes().where(F.col("weather_code").isNotNull()).groupBy("weather_code").count()
-                  .where(F.col("count") > 1)),
+            Check("codes_unique_weather_code", "weather_codes", lambda: check_unique(codes(), "weather_code")),
         ]
 
     # -- checks -----------------------------------------------------------
@@ -236,7 +236,7 @@ class WeatherPipeline:
             RowChecks("int_weather_hourly", decoded, conditions),
             Check("one_row_per_city_hour", "int_weather_hourly", lambda: wc.one_row_per_city_hour(h())),
             Check("hourly_city_known", "int_weather_hourly",
-                  lambda: wc._unknown_cities(h(), self.staged_locations(), "hourly_city")),
+                  lambda: wc.unknown_cities(h(), self.staged_locations(), "hourly_city")),
         ]
 
     def city_checks(self) -> list[Check]:
@@ -246,9 +246,8 @@ class WeatherPipeline:
 
         return [
             Check("city_dimension_keys", "stg_weather_locations", lambda: wc.city_dimension_keys(s())),
-            Check("dim_city_not_null_city", "dim_city", lambda: d().where(F.col("city").isNull())),
-            Check("dim_city_unique_city", "dim_city",
-                  lambda: d().where(F.col("city").isNotNull()).groupBy("city").count().where(F.col("count") > 1)),
+            Check("dim_city_not_null_city", "dim_city", lambda: check_not_null(d(), "city")),
+            Check("dim_city_unique_city", "dim_city", lambda: check_unique(d(), "city")),
             Check("city_region_values", "dim_city", lambda: wc.city_region_values(d())),
         ]
 
@@ -270,7 +269,7 @@ class WeatherPipeline:
             Check("daily_not_null_city", "fct_weather_daily", lambda: d().where(F.col("city").isNull())),
             Check("daily_not_null_observed_date", "fct_weather_daily",
                   lambda: d().where(F.col("observed_date").isNull())),
-            Check("daily_city_known", "fct_weather_daily", lambda: wc._unknown_cities(d(), c(), "daily_city")),
+            Check("daily_city_known", "fct_weather_daily", lambda: wc.unknown_cities(d(), c(), "daily_city")),
             Check("days_complete", "fct_weather_daily", days),
         ]
 

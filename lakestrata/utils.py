@@ -16,11 +16,6 @@ def all_not_null(cols: Iterable[str | Column]) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
-def any_of(conds: Iterable[Column]) -> Column:
-    """OR of the conditions, NULL-free: a NULL condition counts as false."""
-    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds], F.lit(False))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored Parquet table exists at ``path``.
 
