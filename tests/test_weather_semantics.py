@@ -268,3 +268,17 @@ def test_jobs_run_without_python_udfs(spark, sf0001, job):
     from lakestrata.plans.weather import jobs
     plan = getattr(jobs, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_city_hour_with_a_third_of_the_rows(spark):
+    hot = [("HOT", D(2026, 1, 1, 0), float(i % 50), 50.0, 0.0, 1.0, 0, D(2026, 1, 1, 0) + dt.timedelta(seconds=i),
+            "2026-01-01") for i in range(1500)]
+    rest = [(f"C{i % 40}", D(2026, 1, 1 + i % 3, i % 24), 1.0, 50.0, 0.0, 1.0, 0, D(2026, 1, 5), "2026-01-05")
+            for i in range(3000)]
+    staged = stage_weather_hourly(raw(spark, hot + rest).repartition(12))
+    rows = hourly_from_staged(staged, codes(spark))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    got = {(r["city"], r["observed_at"]): r["temperature_c"] for r in rows.collect()}
+    assert got[("HOT", D(2026, 1, 1, 0))] == float(1499 % 50)
+    assert len(got) == 1 + len({(f"C{i % 40}", D(2026, 1, 1 + i % 3, i % 24)) for i in range(3000)})
