@@ -9,10 +9,14 @@ never replaces a newer one, and a micro-batch replayed after a restart
 changes nothing: the checkpointed stream neither loses nor repeats rows.
 
 The daily summary cannot be updated by adding deltas (a superseded reading
-must stop counting), so each micro-batch recomputes the whole days it
-touched from the merged hourly table and overwrites those day partitions.
+must stop counting), so each micro-batch recomputes the city-days it
+touched from the merged hourly table and overwrites their partitions.
 State lives in the stored tables, not in the stream's state store, so it
 does not grow in executor memory and no watermark has to drop late rows.
+
+Both streamed tables are partitioned by day and by a hash bucket of the
+city, so a micro-batch of late readings from a few cities rewrites only
+those cities' buckets of the days it touches, not whole days.
 """
 
 from __future__ import annotations
@@ -35,8 +39,28 @@ from ..utils import path_exists
 #: Stored columns of the streamed hourly table: the hourly columns plus the
 #: load partition, which breaks ties between equal ingestion times.
 STREAM_HOURLY_COLUMNS = HOURLY_COLUMNS + ["dt"]
+BUCKET = "city_bucket"
+PARTITIONS = ["observed_date", BUCKET]
 STREAM_HOURLY_SCHEMA = T.StructType([f for f in HOURLY_SCHEMA.fields if f.name != "observed_date"]
-                                    + [T.StructField("dt", T.StringType()), HOURLY_SCHEMA["observed_date"]])
+                                    + [T.StructField("dt", T.StringType()), HOURLY_SCHEMA["observed_date"],
+                                       T.StructField(BUCKET, T.IntegerType())])
+STREAM_DAILY_SCHEMA = T.StructType(list(DAILY_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
+
+
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the city's hash bucket (NULL city has a bucket too)."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("city"), F.lit(buckets)).cast("int"))
+
+
+def _touched(df: DataFrame) -> list[str]:
+    """The (day, bucket) partitions a batch covers, as ``day|bucket`` labels (a small list)."""
+    label = F.concat_ws("|", F.col("observed_date").cast("string"), F.col(BUCKET).cast("string"))
+    return [r[0] for r in df.select(label).distinct().collect()]
+
+
+def _in_partitions(labels: list[str]):
+    """Filter on partition columns only, so the scan reads just those partitions."""
+    return F.concat_ws("|", F.col("observed_date").cast("string"), F.col(BUCKET).cast("string")).isin(labels)
 
 
 def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,32 +76,34 @@ def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the day partitions present in ``df``; others keep their files.
+def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (day, bucket) partitions present in ``df``; others keep their files.
 
     ``df`` may read the partitions it replaces: the new files are staged and
     swapped in only when the write commits.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("observed_date").parquet(path))
+     .partitionBy(*PARTITIONS).parquet(path))
 
 
-def merge_latest(spark: SparkSession, batch_rows: DataFrame, hourly_path: str) -> list:
+def merge_latest(spark: SparkSession, batch_rows: DataFrame, hourly_path: str, buckets: int) -> list[str]:
     """Keep, per city-hour, the greater of the stored and the arriving reading.
 
-    Rewrites only the day partitions the batch touches; returns their dates.
+    Rewrites only the (day, bucket) partitions the batch touches and returns
+    their labels.
     """
-    days = [r[0] for r in batch_rows.select("observed_date").distinct().collect()]
-    if not days:
+    batch = with_bucket(batch_rows.select(*STREAM_HOURLY_COLUMNS), buckets)
+    touched = _touched(batch)
+    if not touched:
         return []
     if path_exists(spark, hourly_path):
-        stored = read_table(spark, hourly_path, schema=STREAM_HOURLY_SCHEMA).where(F.col("observed_date").isin(days))
-        candidates = stored.select(*STREAM_HOURLY_COLUMNS).unionByName(batch_rows.select(*STREAM_HOURLY_COLUMNS))
+        stored = read_table(spark, hourly_path, schema=STREAM_HOURLY_SCHEMA).where(_in_partitions(touched))
+        candidates = stored.select(*STREAM_HOURLY_COLUMNS, BUCKET).unionByName(batch)
     else:
-        candidates = batch_rows.select(*STREAM_HOURLY_COLUMNS)
-    merged = latest_by(candidates, HOURLY_KEYS, HOURLY_VERSION_ORDER, columns=STREAM_HOURLY_COLUMNS)
-    _overwrite_days(merged, hourly_path)
-    return days
+        candidates = batch
+    merged = latest_by(candidates, HOURLY_KEYS, HOURLY_VERSION_ORDER, columns=STREAM_HOURLY_COLUMNS + [BUCKET])
+    _overwrite_partitions(merged, hourly_path)
+    return touched
 
 
 def _hourly_batch_rows(raw: DataFrame, codes: DataFrame) -> DataFrame:
@@ -87,7 +113,14 @@ def _hourly_batch_rows(raw: DataFrame, codes: DataFrame) -> DataFrame:
 
 @dataclass
 class WeatherStreamTables:
+    """Where the streamed tables and the stream's checkpoint live.
+
+    ``buckets`` is the number of city buckets per day partition: more
+    buckets make late data rewrite less, at the cost of more, smaller files.
+    """
+
     root: str
+    buckets: int = 16
 
     @property
     def hourly(self) -> str:
@@ -114,11 +147,13 @@ def start_hourly_merge(spark: SparkSession, raw: DataFrame, codes: DataFrame, ta
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = _hourly_batch_rows(batch, codes)
-        days = merge_latest(spark, rows, tables.hourly)
-        if with_daily and days:
-            hourly = read_table(spark, tables.hourly, schema=STREAM_HOURLY_SCHEMA).where(
-                F.col("observed_date").isin(days))
-            _overwrite_days(daily_rollup(hourly.select(*HOURLY_COLUMNS), codes), tables.daily)
+        touched = merge_latest(spark, rows, tables.hourly, tables.buckets)
+        if with_daily and touched:
+            # Each (day, bucket) partition holds whole city-days, so recomputing
+            # the touched partitions replaces exactly the affected daily rows.
+            hourly = read_table(spark, tables.hourly, schema=STREAM_HOURLY_SCHEMA).where(_in_partitions(touched))
+            daily = with_bucket(daily_rollup(hourly.select(*HOURLY_COLUMNS), codes), tables.buckets)
+            _overwrite_partitions(daily, tables.daily)
 
     writer = raw.writeStream.foreachBatch(apply).option("checkpointLocation", tables.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -130,4 +165,4 @@ def hourly_stream_table(spark: SparkSession, tables: WeatherStreamTables) -> Dat
 
 
 def daily_stream_table(spark: SparkSession, tables: WeatherStreamTables) -> DataFrame:
-    return read_table(spark, tables.daily, schema=DAILY_SCHEMA).select(*DAILY_COLUMNS)
+    return read_table(spark, tables.daily, schema=STREAM_DAILY_SCHEMA).select(*DAILY_COLUMNS)

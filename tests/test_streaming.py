@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from lakestrata.plans.weather.models import daily_rollup, hourly_from_staged, stage_weather_hourly
 from lakestrata.sources import schemas
 from lakestrata.streaming.weather_stream import (WeatherStreamTables, daily_stream_table, hourly_stream_table,
@@ -87,3 +89,32 @@ def test_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
     # Nothing new: another run changes nothing.
     _run(spark, raw_dir, tables)
     assert _sorted(daily_stream_table(spark, tables)) == _sorted(daily)
+
+
+def _files(root):
+    out = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            if n.endswith(".parquet"):
+                out.setdefault(os.path.relpath(folder, root), set()).add(n)
+    return out
+
+
+def test_late_reading_rewrites_only_its_city_bucket_of_that_day(spark, tmp_path):
+    rows = _rows()
+    raw_dir = str(tmp_path / "raw")
+    tables = WeatherStreamTables(str(tmp_path / "tables"), buckets=8)
+    _write_files(spark, raw_dir, rows)
+    _run(spark, raw_dir, tables)
+    before = _files(tables.hourly)
+    # A made-up late re-reading of city A for day 1, loaded days later.
+    late = [("A", -1.0, -2.0, D(2026, 1, 1, 0), 42.0, 50.0, 0.0, 9.0, 0, D(2026, 1, 12, 6), "2026-01-12")]
+    _write_files(spark, raw_dir, late)
+    _run(spark, raw_dir, tables)
+    after = _files(tables.hourly)
+    changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
+    bucket = spark.range(1).select(F.pmod(F.xxhash64(F.lit("A")), F.lit(8))).first()[0]
+    assert changed == {f"observed_date=2026-01-01/city_bucket={bucket}"}
+    hourly, daily = _expected(spark, rows + late)
+    assert _sorted(hourly_stream_table(spark, tables)) == _sorted(hourly)
+    assert _sorted(daily_stream_table(spark, tables)) == _sorted(daily)
