@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,30 @@ def cluster_for_write(df: DataFrame, partition_col: str, cluster_by: Sequence[st
     return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in cluster_by])
 
 
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (),
+                      dynamic: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_by``, range-clustered by ``cluster_by`` within them.
+
+    The range partitioner samples its input in a job of its own; the rows are
+    persisted (memory, then local disk) for the duration of the write so the
+    sample and the write share one computation instead of running the plan
+    twice. A lost executor only loses cached blocks, which are recomputed.
+    ``dynamic`` replaces just the partitions present in ``df``.
+    """
+    mode = "dynamic" if dynamic else "static"
+    if not cluster_by:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        return
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clustered = kept.repartitionByRange(*[F.col(c) for c in list(partition_by) + list(cluster_by)])
+        (clustered.write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy(*partition_by).parquet(path))
+    finally:
+        kept.unpersist()
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   reads_target: bool = False, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Rebuild a whole table from ``df`` (static overwrite of every partition).
@@ -76,12 +101,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     :func:`cluster_for_write`).
     """
     src = _stage(df) if reads_target else df
-    if partition_by and cluster_by:
-        src = cluster_for_write(src, partition_by[0], cluster_by)
-    writer = src.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_partitioned(src, path, partition_by, cluster_by if partition_by else ())
     return read_table(df.sparkSession, path, columns=df.columns, schema=src.schema)
 
 
@@ -161,9 +181,7 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if out_cols is None:
         out_cols = [c for c in target.columns if c != partition_col] + [partition_col]
         out_cols += [c for c in merged.columns if c not in out_cols]
-    staged = cluster_for_write(_stage(merged) if stage else merged, partition_col, keys)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    write_partitioned(_stage(merged) if stage else merged, path, [partition_col], keys, dynamic=True)
     grown = schema is not None and any(c not in schema.fieldNames() for c in merged.columns)
     return read_table(spark, path, columns=out_cols, schema=None if grown else schema)
 

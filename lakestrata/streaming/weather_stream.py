@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,7 @@ from ..operators.windows import latest_by
 from ..plans.weather.models import (DAILY_COLUMNS, DAILY_SCHEMA, HOURLY_COLUMNS, HOURLY_KEYS, HOURLY_SCHEMA,
                                     HOURLY_VERSION_ORDER, daily_rollup, hourly_from_staged, stage_weather_hourly)
 from ..sources.schemas import WEATHER_HOURLY
-from ..sources.sinks import read_table
+from ..sources.sinks import read_table, write_partitioned
 from ..utils import path_exists
 
 #: Stored columns of the streamed hourly table: the hourly columns plus the
@@ -82,28 +83,32 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
     ``df`` may read the partitions it replaces: the new files are staged and
     swapped in only when the write commits.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+    write_partitioned(df, path, PARTITIONS, ["city"], dynamic=True)
 
 
 def merge_latest(spark: SparkSession, batch_rows: DataFrame, hourly_path: str, buckets: int) -> list[str]:
     """Keep, per city-hour, the greater of the stored and the arriving reading.
 
     Rewrites only the (day, bucket) partitions the batch touches and returns
-    their labels.
+    their labels. The micro-batch's rows are persisted while they serve the
+    partition list, the merge and the write, so they are computed once.
     """
-    batch = with_bucket(batch_rows.select(*STREAM_HOURLY_COLUMNS), buckets)
-    touched = _touched(batch)
-    if not touched:
-        return []
-    if path_exists(spark, hourly_path):
-        stored = read_table(spark, hourly_path, schema=STREAM_HOURLY_SCHEMA).where(_in_partitions(touched))
-        candidates = stored.select(*STREAM_HOURLY_COLUMNS, BUCKET).unionByName(batch)
-    else:
-        candidates = batch
-    merged = latest_by(candidates, HOURLY_KEYS, HOURLY_VERSION_ORDER, columns=STREAM_HOURLY_COLUMNS + [BUCKET])
-    _overwrite_partitions(merged, hourly_path)
-    return touched
+    batch = with_bucket(batch_rows.select(*STREAM_HOURLY_COLUMNS), buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = _touched(batch)
+        if not touched:
+            return []
+        if path_exists(spark, hourly_path):
+            stored = read_table(spark, hourly_path, schema=STREAM_HOURLY_SCHEMA).where(_in_partitions(touched))
+            candidates = stored.select(*STREAM_HOURLY_COLUMNS, BUCKET).unionByName(batch)
+            merged = latest_by(candidates, HOURLY_KEYS, HOURLY_VERSION_ORDER,
+                               columns=STREAM_HOURLY_COLUMNS + [BUCKET])
+        else:
+            merged = batch  # already one row per city-hour
+        _overwrite_partitions(merged, hourly_path)
+        return touched
+    finally:
+        batch.unpersist()
 
 
 def _hourly_batch_rows(raw: DataFrame, codes: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ class WeatherStreamTables:
     """
 
     root: str
-    buckets: int = 16
+    buckets: int = 8
 
     @property
     def hourly(self) -> str:
