@@ -52,28 +52,20 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def cluster_for_write(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Range-partition rows by the table partition column, then ``cluster_by``.
-
-    Without this, every task of a hash-partitioned plan holds rows of every
-    day and writes one small file per day: tasks x days files. Range
-    partitioning gives each task a contiguous slice of (day, keys), so a day
-    is written as a few large files sorted by key, whose statistics then let
-    readers skip files. The keys are unique after deduplication, so no range
-    can hold a hot group.
-    """
-    return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in cluster_by])
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (),
                       dynamic: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``, range-clustered by ``cluster_by`` within them.
 
-    The range partitioner samples its input in a job of its own; the rows are
-    persisted (memory, then local disk) for the duration of the write so the
-    sample and the write share one computation instead of running the plan
-    twice. A lost executor only loses cached blocks, which are recomputed.
-    ``dynamic`` replaces just the partitions present in ``df``.
+    Without clustering, every task of a hash-partitioned plan holds rows of
+    every day and writes one small file per day: tasks x days files. Range
+    partitioning by (partition columns, ``cluster_by``) gives each task a
+    contiguous slice, so a day is written as a few large files sorted by key,
+    whose statistics let readers skip files; with unique keys no range can
+    hold a hot group. The range partitioner samples its input in a job of its
+    own; the rows are persisted (memory, then local disk) for the duration of
+    the write so the sample and the write share one computation. A lost
+    executor only loses cached blocks, which are recomputed. ``dynamic``
+    replaces just the partitions present in ``df``.
     """
     mode = "dynamic" if dynamic else "static"
     if not cluster_by:
@@ -98,7 +90,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     (``reads_target``), the rows are first checkpointed so the overwrite
     never deletes files it still has to read. With ``partition_by`` and
     ``cluster_by`` the rows are range-partitioned before the write (see
-    :func:`cluster_for_write`).
+    :func:`write_partitioned`).
     """
     src = _stage(df) if reads_target else df
     write_partitioned(src, path, partition_by, cluster_by if partition_by else ())
