@@ -91,7 +91,7 @@ def test_odd_tables_match_reference_sql(spark, job_module, job, sql_module, sql_
     assert got == want, support.diff(got, want)
 
 
-def test_job_schemas_have_contract_types(spark, sf0001):
+def test_job_schemas_have_the_declared_types(spark, sf0001):
     from lakestrata.plans.weather import jobs
     hourly = jobs.weather_hourly_first_build(spark, sf0001)
     assert hourly.schema.simpleString() == (

@@ -248,7 +248,7 @@ def test_weather_build_stops_dependents_on_error(spark, tmp_path):
     assert report["city_dimension_keys"] == "pass"
 
 
-def test_daily_columns_follow_contract_order(spark):
+def test_daily_columns_follow_the_declared_order(spark):
     df = daily_rollup(hourly_from_staged(stage_weather_hourly(raw(spark, [])), codes(spark)), codes(spark))
     assert df.columns == DAILY_COLUMNS
 
