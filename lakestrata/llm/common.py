@@ -59,6 +59,17 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def bounded_sample(df: DataFrame, key: str, most: int, spare: int = 4) -> DataFrame:
+    """Up to ``most`` rows of ``df``, chosen by a hash of ``key``, the same ones on every run.
+
+    The hash first thins the table to about ``most * spare`` rows, so what is
+    sent to the driver doesn't grow with the number of tasks.
+    """
+    share = int(min(1.0, most * spare / max(df.count(), 1)) * (1 << 30))
+    by = F.xxhash64(key)
+    return df.where(F.pmod(by, F.lit(1 << 30)) < share).orderBy(by, key).limit(most)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int,
                     most_chars: int) -> list[tuple[str, int]]:
     """Up to ``most_docs`` training texts with their label, the same ones on every run.
@@ -66,9 +77,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: i
     Held-out rows never take part. A text is cut to ``most_chars`` here, for
     fitting only. A document with several labels counts as 1 if any says 1.
     """
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("__label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs))
+    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("__label")))
+    chosen = bounded_sample(known, "doc_id", most_docs)
     rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, most_chars).alias("text"))
             .join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("__label").alias("label")).collect())

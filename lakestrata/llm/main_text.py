@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.llm.common import bounded_sample
+
 _PATH, _WORDS, _HIDDEN = 96, 24, 16
 _INPUT = _PATH + _WORDS + 2
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-zA-Z][^<>]*(?:>|\Z)", re.DOTALL)
@@ -217,8 +219,8 @@ def relaid(texts: list[str], other: list[str], random: np.random.Generator) -> t
 
 def train_labeller(pages: DataFrame, most_pages: int = 300, most_chars: int = 20_000, steps: int = 350) -> Labeller:
     """Fit on up to ``most_pages`` pages, the same ones on every run, cut to ``most_chars`` for fitting."""
-    rows = (pages.select("page_id", F.substring("html", 1, most_chars).alias("html")).where("html is not null")
-            .orderBy(F.xxhash64("page_id"), "html").limit(most_pages).collect())
+    rows = bounded_sample(pages.select(F.substring("html", 1, most_chars).alias("html")).where("html is not null"),
+                          "html", most_pages).collect()
     random, sample, texts, other = np.random.default_rng(11), [], [], []
     for row in rows:
         blocks = blocks_of(row.html)

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.llm.common import bounded_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: The same matches as the plain patterns; a run of characters is never scanned twice.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)?")
@@ -128,9 +130,8 @@ def train_field(docs: DataFrame, most_docs: int = 2000, most_chars: int = 4000,
     Word weights come from softmax regression; an edge weight is the surplus
     of equal labels on such edges, as a log ratio.
     """
-    rows = (docs.select("doc_id", F.substring("text", 1, most_chars).alias("text")).where(F.col("text").rlike("[0-9@]"))
-            .orderBy(F.xxhash64("doc_id"), "text").limit(most_docs).collect())
-    texts = [r.text for r in rows]
+    texts = docs.select(F.substring("text", 1, most_chars).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    texts = [r.text for r in bounded_sample(texts, "text", most_docs).collect()]
     graph = _Graph(texts)
     weights = np.zeros((_HASHES, len(KINDS) + 1))
     if not graph.words:
