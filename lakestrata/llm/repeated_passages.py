@@ -214,7 +214,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("long").alias("version"), "text")
+    texts = texts.select("doc_id", F.xxhash64("text").bitwiseAND((1 << 15) - 1).alias("version"), "text")
     shared = stored_table(_compare_stretches(_anchors(texts)), "stretches")
     places = (shared.where("repeated").select("doc_id", "place").union(_repeated_suffixes(_suffixes(texts, shared)))
               .groupBy("doc_id", F.shiftright("place", 48).alias("version")).agg(F.collect_list("place").alias("places")))

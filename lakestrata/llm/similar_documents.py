@@ -7,8 +7,8 @@ T = t (a + b) / (1 + t) of them. Steps:
 2. All nodes list their shingles in one order, those that are frequent in the
    corpus last. Similar sets must meet in the first 1 - t of that order, and
    often enough; the inverted lists of those shingles give the candidates.
-   Nodes that share much with the same node form a bundle and are compared
-   with that node first, not with each other.
+   Nodes that share much with the same node form a bundle; they are compared
+   with that node and, in blocks, with each other until links join them.
 3. A node searches the inverted lists of its candidates (DivideSkip): short
    lists are merged through a heap, long ones are probed by binary search.
 4. Links join nodes into components. Pairs within a bundle that the links
@@ -18,6 +18,8 @@ T = t (a + b) / (1 + t) of them. Steps:
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from math import log2
@@ -35,6 +37,7 @@ from lakestrata.llm.shingles import set_ids, shingle_sets
 #: Similarity as a fraction: |a and b| * 4 >= 3 * |a or b|.
 NUMERATOR, DENOMINATOR = 3, 4
 _BLOCK = 500  # candidates that one search looks at
+_FEW = 50_000  # rows of three numbers that may be broadcast
 
 
 def needed_overlap(a: int | np.ndarray, b: int | np.ndarray) -> int | np.ndarray:
@@ -50,15 +53,20 @@ def _batches(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
 def _describe(docs: DataFrame, most: int) -> DataFrame:
     """A row for each document (``doc_id, node, size``) and, with no ``node``, one for each frequent shingle of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = pd.Series(dtype=np.int64)
+        counts, met = pd.Series(dtype=np.int64), np.zeros(1 << 25, bool)  # met: slots of shingles that the task has seen
         for batch in batches:
             for start, sets in _batches(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(sets)), pa.array(set_ids(sets)),
                      pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64())],
                     ["doc_id", "node", "size", "shingle"])
-                values, n = np.unique(np.concatenate(sets), return_counts=True)
-                counts = counts.add(pd.Series(n[n > 1], values[n > 1].view(np.int64)), fill_value=0)
+                again = []
+                for own in sets:
+                    slots = (own >> np.uint64(39)).view(np.int64)
+                    again.append(own[met[slots]])
+                    met[slots] = True
+                values, n = np.unique(np.concatenate(again), return_counts=True)
+                counts = counts.add(pd.Series(n, values.view(np.int64)), fill_value=0)
                 if len(counts) > most:  # Misra-Gries: the frequent ones stay
                     counts = counts - np.partition(counts.to_numpy(), -most)[-most]
                     counts = counts[counts > 0]
@@ -133,40 +141,72 @@ def _enough(pairs: DataFrame) -> DataFrame:
             .where(F.col("count") + rest >= needed).select("a", "b"))
 
 
-def occurrence_search(query: np.ndarray, others: list[np.ndarray]) -> list[int]:
-    """Positions in ``others`` of the sets similar to ``query`` (all sorted and distinct), by DivideSkip."""
-    needed = [needed_overlap(len(query), len(o)) for o in others]
-    least = min(needed)
-    shingles = np.concatenate(others)
-    owners = np.repeat(np.arange(len(others)), [len(o) for o in others])
-    order = np.lexsort((owners, shingles))
-    shingles, owners = shingles[order], owners[order]
-    low, high = np.searchsorted(shingles, query), np.searchsorted(shingles, query, side="right")
-    lists = sorted((owners[a:b].tolist() for a, b in zip(low, high, strict=True) if b > a), key=len, reverse=True)
-    if not lists:
-        return []
-    long_ = min(int(least / (0.01 * log2(len(lists[0]) + 1) + 1)), least - 1)
-    found = []
-    for other, run in groupby(heapq.merge(*lists[long_:])):
-        count = sum(1 for _ in run)
-        if count < needed[other] - long_:
-            continue
-        for k, own in enumerate(lists[:long_]):
-            if count + min(long_, len(lists)) - k < needed[other]:
-                break
-            at = int(np.searchsorted(own, other)) if len(own) > 64 else own.index(other) if other in own else len(own)
-            count += at < len(own) and own[at] == other
-        if count >= needed[other]:
-            found.append(other)
-    return found
+class InvertedLists:
+    """For each shingle of ``sets`` (all sorted and distinct), which of them have it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = [len(s) for s in sets]
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], owners[order]
+
+    def search(self, query: np.ndarray) -> list[int]:
+        """Positions of the sets that are similar to ``query``, by DivideSkip."""
+        needed = [needed_overlap(len(query), n) for n in self.sizes]
+        low = np.searchsorted(self.shingles, query)
+        high = np.searchsorted(self.shingles, query, side="right")
+        lists = sorted((self.owners[a:b].tolist() for a, b in zip(low, high, strict=True) if b > a), key=len, reverse=True)
+        if not lists:
+            return []
+        long_ = min(int(min(needed) / (0.01 * log2(len(lists[0]) + 1) + 1)), min(needed) - 1)
+        found = []
+        for other, run in groupby(heapq.merge(*lists[long_:])):
+            count, left = sum(1 for _ in run), min(long_, len(lists))
+            for own in lists[:long_]:
+                if count >= needed[other] or count + left < needed[other]:
+                    break
+                at = bisect_left(own, other)
+                count += at < len(own) and own[at] == other
+                left -= 1
+            if count >= needed[other]:
+                found.append(other)
+        return found
+
+
+def linked(sets: list[np.ndarray], whole: bool) -> Iterator[tuple[int, int]]:
+    """Links of the first set to the others; ``whole``: and further links until no pair is open.
+
+    A pair is settled once one of the two has been searched for, or links lead
+    from one to the other.
+    """
+    lists, group, open_ = InvertedLists(sets), list(range(len(sets))), set(range(len(sets)))
+    query = 0
+    while True:
+        open_.discard(query)
+        for other in lists.search(sets[query]):
+            if group[other] != group[query]:
+                yield query, other
+                old, new = group[other], group[query]
+                group = [new if g == old else g for g in group]
+        groups = Counter(group[i] for i in open_)
+        if not whole or len(groups) < 2:
+            return
+        largest = groups.most_common(1)[0][0]
+        query = min(i for i in open_ if group[i] != largest)
 
 
 def _search(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose sets are similar."""
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
-    pairs = pairs.join(parts, "a").withColumn("part", F.pmod(F.hash("b"), F.col("parts")).cast("int"))
-    wanted = (pairs.select(F.col("a").alias("block"), "part", F.col("b").alias("node"))
-              .union(pairs.select("a", "part", F.col("a").alias("node")).distinct()))
+    """Links ``a, b`` between nodes of ``pairs`` (``a, b, whole``) whose sets are similar.
+
+    ``whole``: the candidates of ``a`` are also compared with each other, as
+    far as links don't join them already.
+    """
+    parts = pairs.groupBy("a", "whole").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
+    pairs = pairs.join(parts, ["a", "whole"]).withColumn("part", F.pmod(F.hash("b"), F.col("parts")).cast("int"))
+    wanted = stored(pairs.select(F.col("a").alias("block"), "whole", "part", F.col("b").alias("node"))
+                    .union(pairs.select("a", "whole", "part", F.col("a").alias("node")).distinct()))
+    if wanted.count() <= _FEW:  # then the texts needn't be shuffled
+        wanted = F.broadcast(wanted)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -182,20 +222,19 @@ def _search(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for batch in batches:
                 yield from batch.itertuples(index=False, name=None)
 
-        for (block, _), group in groupby(rows(), key=lambda r: r[:2]):
-            texts = {r[2]: r[3] for r in group}
+        for (block, whole, _), group in groupby(rows(), key=lambda r: r[:3]):
+            texts = {r[3]: r[4] for r in group}
             nodes = [block, *(n for n in texts if n != block)]
             if block in texts and len(nodes) > 1:
-                query, *others = shingle_sets([texts[n] for n in nodes])
-                found = [nodes[i + 1] for i in occurrence_search(query, others)]
-                yield pd.DataFrame({"a": [block] * len(found), "b": found}, dtype="int64")
+                found = [(nodes[i], nodes[j]) for i, j in linked(shingle_sets([texts[n] for n in nodes]), whole)]
+                yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     texts = docs.mapInArrow(name, "node long, text string")
-    return (wanted.join(texts, "node").select("block", "part", "node", "text").repartition("block", "part")
-            .sortWithinPartitions("block", "part").mapInPandas(compare, "a long, b long"))
+    return (wanted.join(texts, "node").select("block", "whole", "part", "node", "text").repartition("block", "whole", "part")
+            .sortWithinPartitions("block", "whole", "part").mapInPandas(compare, "a long, b long"))
 
 
-def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFrame:
+def similar_documents(docs: DataFrame, most_frequent: int = 250_000) -> DataFrame:
     """Groups of documents that links of similar word shingles connect.
 
     Returns one row per row of ``docs``: ``doc_id, n_shingles, component_id``,
@@ -214,12 +253,13 @@ def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFram
                              .select(F.col("lead").alias("a"), F.col("node").alias("b"),
                                      F.col("lead_size").alias("size_a"), F.col("size").alias("size_b"))))
     bundles = connected_components(to_lead)
-    first = _search(docs, to_lead.union(_between(lists, bundles)))
+    first = _search(docs, to_lead.withColumn("whole", F.lit(True))
+                    .union(_between(lists, bundles).withColumn("whole", F.lit(False))))
     links = stored(first)
     nodes = connected_components(links)
     apart = stored(_between(lists.join(bundles.select("node"), "node"), nodes, within=bundles).join(to_lead, ["a", "b"], "left_anti"))
     if not apart.isEmpty():
-        nodes = connected_components(links.union(_search(docs, apart)))
+        nodes = connected_components(links.union(_search(docs, apart.withColumn("whole", F.lit(False)))))
     rows = facts.where("node is not null").join(nodes, "node", "left")
     group = F.coalesce("component", "node")
     least = rows.where("size > 0").groupBy(group.alias("group")).agg(F.min("doc_id").alias("least"))
