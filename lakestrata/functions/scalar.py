@@ -59,13 +59,13 @@ def round_measure(col: ColumnLike, digits: int = 1) -> Column:
 def percent_of(part: ColumnLike, whole: ColumnLike, digits: int = 1) -> Column:
     """``100 * part / whole`` rounded half away from zero, as a double; NULL when ``whole`` is 0.
 
-    Computed in decimal arithmetic, so a share that lands exactly on a
-    rounding tie (1,799 of 2,000 is 89.95) rounds up as written.
+    Computed in whole numbers and rounded once, so neither an exact tie
+    (1,799 of 2,000 is 89.95) nor a share just below one is moved.
     """
-    dec = T.DecimalType(20, 0)
-    num = _c(part).cast(dec) * F.lit(100).cast(dec)
-    den = F.nullif(_c(whole).cast(dec), F.lit(0).cast(dec))
-    return F.round(num / den, digits).cast("double")
+    dec = T.DecimalType(36, 0)
+    num, den = _c(part).cast(dec), F.nullif(_c(whole).cast(dec), F.lit(0).cast(dec))
+    steps = F.call_function("div", F.abs(num) * (200 * 10**digits) + F.abs(den), F.abs(den) * 2)
+    return F.signum(num) * F.signum(den) * steps.cast("double") / float(10**digits)
 
 
 def _exact_aggregate(col: ColumnLike, kind: str, digits: int, scale: int) -> Column:

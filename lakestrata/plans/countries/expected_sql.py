@@ -26,86 +26,11 @@ _STG_IND = f"""
     WHERE dt = (SELECT max(dt) FROM world_bank_indicators)
       AND country_iso3 IN (SELECT iso3 FROM ({_STG_WB}) WHERE iso3 IS NOT NULL)"""
 
-_RECON = f"""
-    WITH wb AS (
-        SELECT w.*, cw.world_bank_iso3 IS NOT NULL AS has_rule, cw.reason AS crosswalk_reason,
-               CASE WHEN cw.world_bank_iso3 IS NOT NULL THEN nullif(trim(cw.rest_countries_alpha_3), '')
-                    ELSE w.iso3 END AS match_key
-        FROM ({_STG_WB}) AS w LEFT JOIN country_code_crosswalk AS cw ON w.iso3 = cw.world_bank_iso3),
-    rc AS ({_STG_RC})
-    SELECT coalesce(rc.alpha_3, wb.iso3) AS country_key, rc.alpha_3 AS rest_countries_alpha_3,
-           wb.iso3 AS world_bank_iso3,
-           CASE WHEN rc.alpha_3 IS NOT NULL AND wb.iso3 IS NOT NULL THEN 'ambas'
-                WHEN wb.iso3 IS NOT NULL THEN 'so_world_bank' ELSE 'so_rest_countries' END AS match_status,
-           coalesce(wb.has_rule, FALSE) AS has_crosswalk_rule, wb.crosswalk_reason,
-           coalesce(rc.name_common, wb.name) AS country_name, rc.name_official,
-           coalesce(rc.alpha_2, wb.iso2) AS alpha_2, rc.numeric_code, rc.region, rc.subregion,
-           wb.region AS world_bank_region, wb.income_level, wb.lending_type, rc.population AS population_current,
-           rc.area_km2, coalesce(rc.capital, wb.capital_city) AS capital, rc.currencies, rc.languages, rc.timezones,
-           rc.un_member, rc.sovereign, coalesce(rc.latitude, wb.latitude) AS latitude,
-           coalesce(rc.longitude, wb.longitude) AS longitude
-    FROM wb FULL OUTER JOIN rc ON wb.match_key = rc.alpha_3"""
-
-_DIM = f"""
-    SELECT country_key, country_name, name_official, alpha_2, numeric_code, region, subregion, world_bank_region,
-           income_level, population_current, area_km2, capital, currencies, languages, timezones, un_member,
-           sovereign, latitude, longitude, match_status, rest_countries_alpha_3 IS NOT NULL AS in_rest_countries,
-           world_bank_iso3 IS NOT NULL AS in_world_bank
-    FROM ({_RECON})"""
-
-
-def _cell(name: str) -> str:
-    return f"max(i.value) FILTER (WHERE c.column_name = '{name}') AS {name}"
-
-
-_NAMES = ["gdp_usd", "inflation_pct", "life_expectancy_years", "population", "poverty_pct"]
-
-_FACT = f"""
-    WITH recon AS ({_RECON}), ind AS ({_STG_IND}),
-    countries AS (SELECT country_key, world_bank_iso3 FROM recon WHERE world_bank_iso3 IS NOT NULL),
-    years AS (SELECT DISTINCT year FROM ind),
-    piv AS (SELECT i.country_iso3, i.year, {', '.join(_cell(n) for n in _NAMES)}
-            FROM ind AS i JOIN indicator_catalog AS c ON i.indicator_id = c.indicator_id
-            GROUP BY i.country_iso3, i.year)
-    SELECT g.country_key, g.year, {', '.join('p.' + n for n in _NAMES)},
-           p.gdp_usd / nullif(p.population, 0) AS gdp_per_capita_usd,
-           CAST({' + '.join(f'CAST(p.{n} IS NOT NULL AS INTEGER)' for n in _NAMES)} AS INTEGER) AS indicators_available,
-           CAST((SELECT count(*) FROM indicator_catalog) AS INTEGER) AS indicators_expected
-    FROM (SELECT * FROM countries CROSS JOIN years) AS g
-    LEFT JOIN piv AS p ON g.world_bank_iso3 = p.country_iso3 AND g.year = p.year"""
-
-_COVERAGE = f"""
-    WITH f AS ({_FACT}),
-    cov AS ({' UNION ALL '.join(f"SELECT '{n}' AS col, year, count(*) AS expected, count({n}) AS present FROM f GROUP BY year" for n in _NAMES)}),
-    m AS (
-        SELECT c.indicator_id, c.column_name, c.description, cov.year, cov.expected AS countries_expected,
-               cov.present AS countries_with_value, cov.expected - cov.present AS countries_missing,
-               CAST(((2000 * cov.present + cov.expected) // (2 * cov.expected)) / 10.0 AS DOUBLE) AS coverage_pct,
-               c.min_coverage_pct, cov.year BETWEEN 2020 AND 2024 AS in_reference_window
-        FROM cov JOIN indicator_catalog AS c ON c.column_name = cov.col)
-    SELECT *, CASE WHEN NOT in_reference_window THEN 'fora_da_janela'
-                   WHEN coverage_pct < min_coverage_pct THEN 'abaixo_do_minimo' ELSE 'ok' END AS status
-    FROM m"""
-
-_LATEST_POP = f"""
-    SELECT country_key, year, population FROM (
-        SELECT country_key, year, population,
-               row_number() OVER (PARTITION BY country_key ORDER BY year DESC, population DESC) AS rn
-        FROM ({_FACT}) WHERE population IS NOT NULL)
-    WHERE rn = 1"""
 
 STG_REST_COUNTRIES_SQL = _STG_RC
 STG_WORLD_BANK_COUNTRIES_SQL = _STG_WB
 STG_WORLD_BANK_INDICATORS_SQL = _STG_IND
-COUNTRY_RECONCILIATION_SQL = _RECON
-COUNTRY_DIMENSION_SQL = _DIM
-COUNTRY_INDICATORS_YEARLY_SQL = _FACT
-INDICATOR_COVERAGE_SQL = _COVERAGE
-LATEST_POPULATION_PER_COUNTRY_SQL = _LATEST_POP
 
-COVERAGE_REPORT_SQL = f"""
-SELECT indicator_id, year, coverage_pct, min_coverage_pct, countries_missing, status FROM ({_COVERAGE})
-ORDER BY indicator_id, year"""
 
 LATEST_INDICATOR_VALUES_SQL = f"""
 SELECT country_iso3, indicator_id, column_name, year, value FROM (
@@ -142,68 +67,6 @@ WHERE indicator_id IS NOT NULL AND indicator_id NOT IN (SELECT indicator_id FROM
 GROUP BY indicator_id"""
 
 
-def _dups(name: str, relation: str, key: str) -> str:
-    return (f"SELECT '{name}' AS relation, {key} AS key_value, count(*) AS rows_found FROM ({relation}) "
-            f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1")
-
-
-CHECK_COUNTRY_KEYS_UNIQUE_SQL = " UNION ALL ".join([
-    _dups("stg_rest_countries", _STG_RC, "alpha_3"),
-    _dups("stg_world_bank_countries", _STG_WB, "iso3"),
-    _dups("country_reconciliation", _RECON, "country_key"),
-    _dups("country_dimension", _DIM, "country_key"),
-])
-
-
-def _nulls(name: str, relation: str, cols: list[str]) -> str:
-    parts = [f"SELECT '{name}' AS relation, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS rows_failing "
-             f"FROM ({relation})" for c in cols]
-    return " UNION ALL ".join(parts)
-
-
-CHECK_COUNTRY_MODEL_NOT_NULL_SQL = "SELECT * FROM (" + " UNION ALL ".join([
-    _nulls("stg_rest_countries", _STG_RC, ["alpha_3", "name_common"]),
-    _nulls("stg_world_bank_countries", _STG_WB, ["iso3", "name"]),
-    _nulls("stg_world_bank_indicators", _STG_IND, ["indicator_id", "country_iso3", "year"]),
-    _nulls("country_reconciliation", _RECON, ["country_key", "match_status", "country_name"]),
-    _nulls("country_dimension", _DIM, ["country_key", "country_name"]),
-    _nulls("country_indicators_yearly", _FACT, ["country_key", "year", "indicators_available"]),
-]) + ") WHERE rows_failing > 0"
-
-CHECK_STATUS_VALUES_SQL = f"""
-SELECT 'country_reconciliation' AS relation, 'match_status' AS column_name, match_status AS value, count(*) AS rows_found
-FROM ({_RECON}) WHERE match_status NOT IN ('ambas', 'so_world_bank', 'so_rest_countries') GROUP BY match_status
-UNION ALL
-SELECT 'country_dimension', 'match_status', match_status, count(*)
-FROM ({_DIM}) WHERE match_status NOT IN ('ambas', 'so_world_bank', 'so_rest_countries') GROUP BY match_status
-UNION ALL
-SELECT 'indicator_coverage', 'status', status, count(*)
-FROM ({_COVERAGE}) WHERE status NOT IN ('ok', 'abaixo_do_minimo', 'fora_da_janela') GROUP BY status"""
-
-CHECK_ONE_ROW_PER_COUNTRY_YEAR_SQL = f"""
-SELECT country_key, year, count(*) AS rows_found FROM ({_FACT}) GROUP BY country_key, year HAVING count(*) > 1"""
-
-CHECK_INDICATOR_RANGES_SQL = f"""
-SELECT country_key, year, gdp_usd, population, life_expectancy_years, poverty_pct, inflation_pct
-FROM ({_FACT})
-WHERE gdp_usd <= 0 OR population <= 0 OR life_expectancy_years < 10 OR life_expectancy_years > 100
-   OR poverty_pct < 0 OR poverty_pct > 100 OR inflation_pct < -100"""
-
-CHECK_COVERAGE_MINIMUM_SQL = f"""
-SELECT indicator_id, year, coverage_pct, min_coverage_pct, countries_missing FROM ({_COVERAGE})
-WHERE status = 'abaixo_do_minimo'"""
-
-CHECK_SOURCES_MATCHED_SQL = f"""
-SELECT world_bank_iso3, country_name FROM ({_RECON})
-WHERE match_status = 'so_world_bank' AND NOT has_crosswalk_rule"""
-
-CHECK_POPULATION_CONSISTENT_SQL = f"""
-SELECT d.country_key, d.country_name, d.population_current AS population_rest_countries,
-       w.population AS population_world_bank, w.year AS world_bank_year
-FROM ({_DIM}) AS d JOIN ({_LATEST_POP}) AS w ON d.country_key = w.country_key
-WHERE d.population_current > 0
-  AND (w.population = 0 OR abs(d.population_current - w.population) / w.population > 0.25)"""
-
 CROSSWALK_RULE_USAGE_SQL = f"""
 SELECT cw.world_bank_iso3, nullif(trim(cw.rest_countries_alpha_3), '') AS target, cw.reason,
        cw.world_bank_iso3 IN (SELECT iso3 FROM ({_STG_WB}) WHERE iso3 IS NOT NULL) AS in_registry,

@@ -100,14 +100,12 @@ def reconcile_countries(world_bank: DataFrame, rest_countries: DataFrame, crossw
         world_bank.select(*[F.col(c).alias(f"wb_{c}") for c in WORLD_BANK_COUNTRY_COLUMNS]),
         crosswalk, "wb_iso3", "world_bank_iso3", "rest_countries_alpha_3", "reason", out_key="wb_match_key")
     rc = rest_countries.select(*[F.col(c).alias(f"rc_{c}") for c in REST_COUNTRIES_COLUMNS])
-    joined = reconcile_sources(wb, rc, "wb_match_key", "rc_alpha_3")
-    status = classify([(F.col("rc_alpha_3").isNotNull() & F.col("wb_iso3").isNotNull(), BOTH),
-                       (F.col("wb_iso3").isNotNull(), WORLD_BANK_ONLY)], REST_COUNTRIES_ONLY)
+    joined = reconcile_sources(wb, rc, "wb_match_key", "rc_alpha_3", (BOTH, WORLD_BANK_ONLY, REST_COUNTRIES_ONLY))
     return joined.select(
         coalesce_preferred("rc_alpha_3", "wb_iso3").alias("country_key"),
         F.col("rc_alpha_3").alias("rest_countries_alpha_3"),
         F.col("wb_iso3").alias("world_bank_iso3"),
-        status.alias("match_status"),
+        "match_status",
         F.coalesce(F.col("has_crosswalk_rule"), F.lit(False)).alias("has_crosswalk_rule"),
         F.col("crosswalk_reason"),
         coalesce_preferred("rc_name_common", "wb_name").alias("country_name"),

@@ -18,6 +18,8 @@ already holds it is the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ from ..session import shared_folder
 from ..utils import all_not_null, path_exists
 
 
+#: Marks stored rows that an upsert added although their key holds a NULL.
+KEYLESS = "added_without_key"
+
+
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table back, merging the schemas of old and new partitions.
@@ -103,24 +109,6 @@ def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_dat
     return replace_table(df, path, partition_by=[day_col], cluster_by=cluster_by)
 
 
-def full_refresh(df: DataFrame, path: str, day_col: str | None = None) -> DataFrame:
-    """First build, or forced rebuild, of an incremental table from all history."""
-    return replace_table(df, path, partition_by=[day_col] if day_col else ())
-
-
-def replace_table_in_catalog(df: DataFrame, name: str) -> None:
-    """Replace a catalog table atomically where the catalog supports it.
-
-    Table formats with snapshot isolation (Iceberg, Delta) implement
-    ``createOrReplace`` as one commit; the built-in session catalog does not,
-    and gets an overwrite.
-    """
-    try:
-        df.writeTo(name).createOrReplace()
-    except Exception:  # the session catalog has no REPLACE TABLE for file tables
-        df.write.mode("overwrite").saveAsTable(name)
-
-
 def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Union a batch into a table shape: new batch columns join, NULL in old rows.
 
@@ -130,6 +118,16 @@ def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch, allowMissingColumns=True)
 
 
+def _read_grown(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """A stored table with all the columns it has gained; those in ``schema`` have its types."""
+    stored = read_table(spark, path).schema
+    declared = {f.name: f for f in schema} if schema else {}
+    fields = [declared.get(f.name, f) for f in stored]
+    if KEYLESS not in stored.names:
+        fields.append(T.StructField(KEYLESS, T.BooleanType()))
+    return read_table(spark, path, schema=T.StructType(fields))
+
+
 def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  partition_col: str, columns: Sequence[str] | None = None,
                  schema: T.StructType | None = None, stage: bool = False,
@@ -145,10 +143,13 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
 
     Target rows whose key equals a batch key are replaced by the batch row,
     even when the batch row is older; other batch rows are added; nothing is
-    deleted. A NULL in a key never equals anything, so such rows are added
-    again. The key must determine ``partition_col`` (both are derived from the
-    same timestamp), so only partitions that the batch touches need rewriting.
+    deleted. A NULL in a key equals nothing, so such rows are added; they are
+    marked in the stored column ``KEYLESS``, and a later batch that brings the
+    same key again replaces the marked rows, so a rerun changes nothing. The
+    key must determine ``partition_col`` (both are derived from the same
+    timestamp), so only partitions that the batch touches need rewriting.
     New batch columns are added to the table; rows kept from before hold NULL.
+    Columns that only the table has keep their values, also in replaced rows.
 
     Returns the stored table read back.
     """
@@ -163,19 +164,21 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     touched = [t for t in touched if t is not None]
     if not touched:
         return read_table(spark, path, columns=out_cols, schema=schema)
-    target = read_table(spark, path, schema=schema)
+    target = _read_grown(spark, path, schema)
     target_touched = target.where(F.col(partition_col).isin(touched))
-    # NULL keys match nothing: leave them out of the join instead of
-    # sending them all to one task.
-    batch_keys = batch.select(*keys).where(all_not_null(keys))
-    kept = target_touched.join(batch_keys, list(keys), "left_anti")
+    grown = [c for c in target.columns if c not in batch.columns and c != KEYLESS]
+    if grown:
+        batch = batch.join(target_touched.where(all_not_null(keys)).select(*keys, *grown), list(keys), "left")
+    batch = batch.withColumn(KEYLESS, F.when(~all_not_null(keys), F.lit(True)))
+    new = batch.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
+    replaced = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__new_{k}")) for k in keys])
+    kept = target_touched.join(new, replaced & (all_not_null(keys) | F.coalesce(F.col(KEYLESS), F.lit(False))), "left_anti")
     merged = append_new_columns(kept, batch)
     if out_cols is None:
-        out_cols = [c for c in target.columns if c != partition_col] + [partition_col]
-        out_cols += [c for c in merged.columns if c not in out_cols]
+        out_cols = [c for c in target.columns if c not in (partition_col, KEYLESS)] + [partition_col]
+        out_cols += [c for c in merged.columns if c not in (*out_cols, KEYLESS)]
     write_partitioned(_stage(merged) if stage else merged, path, [partition_col], keys, dynamic=True)
-    grown = schema is not None and any(c not in schema.fieldNames() for c in merged.columns)
-    return read_table(spark, path, columns=out_cols, schema=None if grown else schema)
+    return _read_grown(spark, path, schema).select(*out_cols)
 
 
 def write_to_layer(spark: SparkSession, df: DataFrame, layer: str | None, name: str,

@@ -161,3 +161,16 @@ def test_code_required_only_for_coded_territories(spark):
     out = cc.country_source_not_null(df, wb(spark, ["BRA"]), indicators(spark, [("GDP", "BRA", 2020, 1.0)])).collect()
     assert [(r["source_table"], r["column_name"], r["rows_failing"]) for r in out] == [
         ("rest_countries", "alpha_3", 1)]
+
+
+def test_registry_row_without_a_code_belongs_to_the_registry(spark):
+    recon = reconcile_countries(wb(spark, [None, "BRA"]).drop("is_aggregate", "ingested_at", "dt"),
+                                stage_rest_countries(rc(spark, ["BRA", "ATA"])), crosswalk(spark, RULES))
+    found = sorted(((r.country_key or "", r.match_status) for r in recon.collect()))
+    assert found == [("", "so_world_bank"), ("ATA", "so_rest_countries"), ("BRA", "ambas")]
+
+
+def test_shares_are_rounded_once(spark):
+    from lakestrata.functions.scalar import percent_of
+    rows = spark.createDataFrame([(179_899_999, 200_000_000), (1799, 2000), (1, 3), (0, 5), (1, 0), (None, 2)], "a long, b long")
+    assert [r[0] for r in rows.select(percent_of("a", "b")).collect()] == [89.9, 90.0, 33.3, 0.0, None, None]

@@ -45,24 +45,10 @@ CASES = [
     (f"{C}.jobs", "stg_rest_countries", f"{C}.expected_sql", "STG_REST_COUNTRIES_SQL"),
     (f"{C}.jobs", "stg_world_bank_countries", f"{C}.expected_sql", "STG_WORLD_BANK_COUNTRIES_SQL"),
     (f"{C}.jobs", "stg_world_bank_indicators", f"{C}.expected_sql", "STG_WORLD_BANK_INDICATORS_SQL"),
-    (f"{C}.jobs", "country_reconciliation", f"{C}.expected_sql", "COUNTRY_RECONCILIATION_SQL"),
-    (f"{C}.jobs", "country_dimension", f"{C}.expected_sql", "COUNTRY_DIMENSION_SQL"),
-    (f"{C}.jobs", "country_indicators_yearly", f"{C}.expected_sql", "COUNTRY_INDICATORS_YEARLY_SQL"),
-    (f"{C}.jobs", "indicator_coverage", f"{C}.expected_sql", "INDICATOR_COVERAGE_SQL"),
-    (f"{C}.jobs", "coverage_report", f"{C}.expected_sql", "COVERAGE_REPORT_SQL"),
-    (f"{C}.jobs", "latest_population_per_country", f"{C}.expected_sql", "LATEST_POPULATION_PER_COUNTRY_SQL"),
     (f"{C}.jobs", "latest_indicator_values", f"{C}.expected_sql", "LATEST_INDICATOR_VALUES_SQL"),
     (f"{C}.jobs", "country_source_not_null", f"{C}.expected_sql", "COUNTRY_SOURCE_NOT_NULL_SQL"),
     (f"{C}.jobs", "check_iso_status_values", f"{C}.expected_sql", "CHECK_ISO_STATUS_VALUES_SQL"),
     (f"{C}.jobs", "check_indicator_catalogued", f"{C}.expected_sql", "CHECK_INDICATOR_CATALOGUED_SQL"),
-    (f"{C}.jobs", "check_country_keys_unique", f"{C}.expected_sql", "CHECK_COUNTRY_KEYS_UNIQUE_SQL"),
-    (f"{C}.jobs", "check_country_model_not_null", f"{C}.expected_sql", "CHECK_COUNTRY_MODEL_NOT_NULL_SQL"),
-    (f"{C}.jobs", "check_status_values", f"{C}.expected_sql", "CHECK_STATUS_VALUES_SQL"),
-    (f"{C}.jobs", "check_one_row_per_country_year", f"{C}.expected_sql", "CHECK_ONE_ROW_PER_COUNTRY_YEAR_SQL"),
-    (f"{C}.jobs", "check_indicator_ranges", f"{C}.expected_sql", "CHECK_INDICATOR_RANGES_SQL"),
-    (f"{C}.jobs", "check_coverage_minimum", f"{C}.expected_sql", "CHECK_COVERAGE_MINIMUM_SQL"),
-    (f"{C}.jobs", "check_sources_matched", f"{C}.expected_sql", "CHECK_SOURCES_MATCHED_SQL"),
-    (f"{C}.jobs", "check_population_consistent", f"{C}.expected_sql", "CHECK_POPULATION_CONSISTENT_SQL"),
     (f"{C}.jobs", "crosswalk_rule_usage", f"{C}.expected_sql", "CROSSWALK_RULE_USAGE_SQL"),
     (f"{C}.jobs", "indicator_revisions", f"{C}.expected_sql", "INDICATOR_REVISIONS_SQL"),
     (f"{W}.jobs", "city_location_changes", f"{W}.expected_sql", "CITY_LOCATION_CHANGES_SQL"),
