@@ -37,7 +37,6 @@ from lakestrata.llm.shingles import set_ids, shingle_sets
 #: Similarity as a fraction: |a and b| * 4 >= 3 * |a or b|.
 NUMERATOR, DENOMINATOR = 3, 4
 _BLOCK = 500  # candidates that one search looks at
-_FEW = 50_000  # rows of three numbers that may be broadcast
 
 
 def needed_overlap(a: int | np.ndarray, b: int | np.ndarray) -> int | np.ndarray:
@@ -78,6 +77,18 @@ def _describe(docs: DataFrame, most: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, node long, size long, shingle long")
 
 
+def _most_frequent(counts: DataFrame, most: int) -> np.ndarray:
+    """Sorted shingles of ``counts`` above the count that ``most`` of them reach; only these go to the driver."""
+    left, least = most, None
+    for n, shingles in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        left -= shingles
+        if left < 0:
+            break
+        least = n
+    chosen = [] if least is None else counts.where(F.col("n") >= least).select("shingle").toPandas()["shingle"]
+    return np.sort(np.array(chosen, np.int64).view(np.uint64))
+
+
 def _first_shingles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``shingle, node, size`` for the part of each set in which similar sets must meet; each node once a task."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -110,11 +121,18 @@ def _first_shingles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _shared_only(lists: DataFrame) -> DataFrame:
     """Rows of shingles that more than one node has; ``lead`` is the least of these nodes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = np.zeros((2, 0), np.int64)  # the row before: a node that several tasks list counts once
         lead = last = None  # of the shingle that the batch before ended with; last: its first row, if still alone
         for batch in batches:
             if not batch.num_rows:
                 continue
             shingle, node, size = (c.to_numpy() for c in batch.columns)
+            keys = np.column_stack([before, np.stack([shingle, node])])
+            new = np.r_[[True] * (1 - before.shape[1]), (keys[:, 1:] != keys[:, :-1]).any(axis=0)].astype(bool)
+            before = keys[:, -1:]
+            if not new.any():
+                continue
+            shingle, node, size = shingle[new], node[new], size[new]
             if last is not None:
                 shingle, node, size = np.r_[last[0], shingle], np.r_[last[1], node], np.r_[last[2], size]
             first = np.r_[True, shingle[1:] != shingle[:-1]]
@@ -203,10 +221,8 @@ def _search(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     parts = pairs.groupBy("a", "whole").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
     pairs = pairs.join(parts, ["a", "whole"]).withColumn("part", F.pmod(F.hash("b"), F.col("parts")).cast("int"))
-    wanted = stored(pairs.select(F.col("a").alias("block"), "whole", "part", F.col("b").alias("node"))
-                    .union(pairs.select("a", "whole", "part", F.col("a").alias("node")).distinct()))
-    if wanted.count() <= _FEW:  # then the texts needn't be shuffled
-        wanted = F.broadcast(wanted)
+    wanted = (pairs.select(F.col("a").alias("block"), "whole", "part", F.col("b").alias("node"))
+              .union(pairs.select("a", "whole", "part", F.col("a").alias("node")).distinct()))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -234,7 +250,7 @@ def _search(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .sortWithinPartitions("block", "whole", "part").mapInPandas(compare, "a long, b long"))
 
 
-def similar_documents(docs: DataFrame, most_frequent: int = 250_000) -> DataFrame:
+def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFrame:
     """Groups of documents that links of similar word shingles connect.
 
     Returns one row per row of ``docs``: ``doc_id, n_shingles, component_id``,
@@ -245,9 +261,8 @@ def similar_documents(docs: DataFrame, most_frequent: int = 250_000) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     facts = stored(_describe(docs, most_frequent))
-    frequent = (facts.where("node is null").groupBy("shingle").agg(F.sum("size").alias("n"))
-                .orderBy(F.desc("n"), "shingle").limit(most_frequent).select("shingle").toPandas()["shingle"])
-    lists = stored(_shared_only(_first_shingles(docs, np.sort(frequent.to_numpy(np.int64).view(np.uint64)))))
+    frequent = _most_frequent(facts.where("node is null").groupBy("shingle").agg(F.sum("size").alias("n")), most_frequent)
+    lists = stored(_shared_only(_first_shingles(docs, frequent)))
     sizes = lists.select(F.col("node").alias("lead"), F.col("size").alias("lead_size")).distinct()
     to_lead = stored(_enough(lists.where("node <> lead").join(sizes, "lead")
                              .select(F.col("lead").alias("a"), F.col("node").alias("b"),
