@@ -117,8 +117,10 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 50, k: int = 5) -> Da
     queries = (rows.where(F.col("vec_id") % query_every == 0).withColumn("beat", to_beat("row", "vector"))
                .withColumn("reach", F.col("beat") / F.greatest("length", F.lit(1e-300))))
     blocks = stored(_pack(queries.repartitionByRange("reach").sortWithinPartitions("reach").drop("reach"), _BLOCK))
+    # Two numbers for each bucket, in one partition: the comparison then has as many tasks as the queries have.
+    tops = stored(buckets.select(F.col("part").alias("bucket"), "top").repartition(1))
     near = (blocks.select(F.col("part").alias("block"), F.col("top").alias("reach"))
-            .join(buckets.select(F.col("part").alias("bucket"), "top"), F.col("top") >= F.col("reach") * _SLACK)
+            .join(tops, F.col("top") >= F.col("reach") * _SLACK)
             .select("block", "bucket"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
