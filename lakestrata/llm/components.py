@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     one node, until no link is left. Ids that are spread at random, such as
     hashes, need few rounds. Repeated links and links to oneself do no harm.
     """
-    links = stored(links.where("a <> b").distinct())
+    links = stored(links.where("a <> b").select("a", "b").distinct())
     steps = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))

@@ -7,12 +7,12 @@ T = t (a + b) / (1 + t) of them. Steps:
 2. All nodes list their shingles in one order, those that are frequent in the
    corpus last. Similar sets must meet in the first 1 - t of that order, and
    often enough; the inverted lists of those shingles give the candidates.
-   Nodes that share much with the same node form a bundle; they are compared
-   with that node and, in blocks, with each other until links join them.
+   Nodes that share much with the same node form a bundle, which is compared
+   as a whole, in blocks; pairs are listed only between bundles.
 3. A node searches the inverted lists of its candidates (DivideSkip): short
    lists are merged through a heap, long ones are probed by binary search.
-4. Links join nodes into components. Pairs within a bundle that the links
-   leave apart are then searched as well, so no link is lost.
+4. Links join nodes into components. What they leave apart in a bundle of
+   several blocks is then searched for in the other blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from math import log2
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.common import stored
@@ -36,7 +36,8 @@ from lakestrata.llm.shingles import set_ids, shingle_sets
 
 #: Similarity as a fraction: |a and b| * 4 >= 3 * |a or b|.
 NUMERATOR, DENOMINATOR = 3, 4
-_BLOCK = 500  # candidates that one search looks at
+_BLOCK, _BLOCK_SHINGLES = 500, 1_000_000  # candidates that one search looks at, and their shingles
+_LOOSE = 8  # sets with the same lead are searched together if they share an eighth of what similar ones do
 
 
 def needed_overlap(a: int | np.ndarray, b: int | np.ndarray) -> int | np.ndarray:
@@ -150,13 +151,16 @@ def _shared_only(lists: DataFrame) -> DataFrame:
             .mapInArrow(run, "shingle long, node long, size int, lead long"))
 
 
-def _enough(pairs: DataFrame) -> DataFrame:
-    """Pairs (``a, b, size_a, size_b``, a row for each common first shingle) that can still be similar."""
+def _enough(pairs: DataFrame, share: int = 1) -> DataFrame:
+    """Pairs (``a, b, size_a, size_b``, a row for each common first shingle) that can still be similar.
+
+    ``share``: part of the common first shingles of similar sets that is enough here.
+    """
     least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     needed = F.ceil(NUMERATOR * (F.col("size_a") + F.col("size_b")) / (NUMERATOR + DENOMINATOR))
     rest = F.ceil(NUMERATOR * most / DENOMINATOR) - 1  # what sets can share after their first part
     return (pairs.where(DENOMINATOR * least >= NUMERATOR * most).groupBy("a", "b", "size_a", "size_b").count()
-            .where(F.col("count") + rest >= needed).select("a", "b"))
+            .where(F.col("count") * share + rest >= needed).select("a", "b", "size_b"))
 
 
 class InvertedLists:
@@ -191,8 +195,8 @@ class InvertedLists:
         return found
 
 
-def linked(sets: list[np.ndarray], whole: bool) -> Iterator[tuple[int, int]]:
-    """Links of the first set to the others; ``whole``: and further links until no pair is open.
+def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links between similar sets, until they join all that are connected.
 
     A pair is settled once one of the two has been searched for, or links lead
     from one to the other.
@@ -207,23 +211,18 @@ def linked(sets: list[np.ndarray], whole: bool) -> Iterator[tuple[int, int]]:
                 old, new = group[other], group[query]
                 group = [new if g == old else g for g in group]
         groups = Counter(group[i] for i in open_)
-        if not whole or len(groups) < 2:
+        if len(groups) < 2:
             return
         largest = groups.most_common(1)[0][0]
         query = min(i for i in open_ if group[i] != largest)
 
 
-def _search(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between nodes of ``pairs`` (``a, b, whole``) whose sets are similar.
+def _search(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Links ``a, b`` between nodes whose sets are similar, within each ``block, part, chunk`` of ``wanted``.
 
-    ``whole``: the candidates of ``a`` are also compared with each other, as
-    far as links don't join them already.
+    Nodes that ``asks`` are compared with those that don't; where no node
+    asks, all are compared with each other.
     """
-    parts = pairs.groupBy("a", "whole").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
-    pairs = pairs.join(parts, ["a", "whole"]).withColumn("part", F.pmod(F.hash("b"), F.col("parts")).cast("int"))
-    wanted = (pairs.select(F.col("a").alias("block"), "whole", "part", F.col("b").alias("node"))
-              .union(pairs.select("a", "whole", "part", F.col("a").alias("node")).distinct()))
-
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
@@ -238,16 +237,57 @@ def _search(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for batch in batches:
                 yield from batch.itertuples(index=False, name=None)
 
-        for (block, whole, _), group in groupby(rows(), key=lambda r: r[:3]):
-            texts = {r[3]: r[4] for r in group}
-            nodes = [block, *(n for n in texts if n != block)]
-            if block in texts and len(nodes) > 1:
-                found = [(nodes[i], nodes[j]) for i, j in linked(shingle_sets([texts[n] for n in nodes]), whole)]
-                yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        for _, group in groupby(rows(), key=lambda r: r[:3]):
+            asking, others = {}, {}
+            for *_, asks, node, text in group:
+                (asking if asks else others)[node] = text
+            nodes, sets = list(others), shingle_sets(list(others.values()))
+            if asking and others:
+                lists = InvertedLists(sets)
+                found = [(node, nodes[i]) for node, own in zip(asking, shingle_sets(list(asking.values())), strict=True)
+                         for i in lists.search(own)]
+            else:
+                found = [(nodes[i], nodes[j]) for i, j in linked(sets)] if len(nodes) > 1 else []
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    texts, keys = docs.mapInArrow(name, "node long, text string"), ["block", "part", "chunk"]
+    return (wanted.join(texts, "node").select(*keys, "asks", "node", "text").repartition(*keys)
+            .sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long"))
+
+
+def _parts(nodes: DataFrame, name: str) -> DataFrame:
+    """How many blocks the ``nodes`` (``block, node, size``) of each block's search need, as column ``name``."""
+    return nodes.groupBy("block").agg(F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("size") / _BLOCK_SHINGLES))
+                                      .cast("int").alias(name))
+
+
+def _part(parts: str, seed: int) -> Column:
+    return F.pmod(F.hash("node", F.lit(seed)), F.col(parts))
+
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def _pairs_to_search(pairs: DataFrame) -> DataFrame:
+    """Each ``a`` of ``pairs`` asks, in blocks, for its candidates ``b``."""
+    rows = pairs.select(F.col("a").alias("block"), F.col("b").alias("node"), F.col("size_b").alias("size"))
+    rows = rows.join(_parts(rows, "parts"), "block").select("block", _part("parts", 1).alias("part"), "node")
+    return (rows.withColumn("asks", F.lit(False))
+            .union(rows.select("block", "part", F.col("block").alias("node"), F.lit(True)).distinct())
+            .select("block", "part", F.lit(-1).alias("chunk"), "asks", "node"))
+
 
-    texts = docs.mapInArrow(name, "node long, text string")
-    return (wanted.join(texts, "node").select("block", "whole", "part", "node", "text").repartition("block", "whole", "part")
-            .sortWithinPartitions("block", "whole", "part").mapInPandas(compare, "a long, b long"))
+def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Searches between the parts of a bundle: whatever links don't join to its largest group asks in all other parts."""
+    rows = (placed.where("parts > 1").join(nodes, "node", "left").withColumn("group", F.coalesce("component", "node")))
+    largest = (rows.groupBy("block", "group").agg(F.count("*").alias("n")).groupBy("block")
+               .agg(F.max(F.struct("n", "group")).getField("group").alias("largest")))
+    asking = rows.join(largest, "block").where("group <> largest")
+    chunks = _parts(asking, "chunks")
+    return (rows.join(chunks, "block").select("block", "part", _every("chunks").alias("chunk"), F.lit(False).alias("asks"), "node")
+            .union(asking.join(chunks, "block").withColumn("chunk", _part("chunks", 2)).withColumn("other", _every("parts"))
+                   .where("other <> part").select("block", "other", "chunk", F.lit(True), "node")))
 
 
 def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFrame:
@@ -263,18 +303,19 @@ def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFram
     facts = stored(_describe(docs, most_frequent))
     frequent = _most_frequent(facts.where("node is null").groupBy("shingle").agg(F.sum("size").alias("n")), most_frequent)
     lists = stored(_shared_only(_first_shingles(docs, frequent)))
-    sizes = lists.select(F.col("node").alias("lead"), F.col("size").alias("lead_size")).distinct()
-    to_lead = stored(_enough(lists.where("node <> lead").join(sizes, "lead")
-                             .select(F.col("lead").alias("a"), F.col("node").alias("b"),
-                                     F.col("lead_size").alias("size_a"), F.col("size").alias("size_b"))))
-    bundles = connected_components(to_lead)
-    first = _search(docs, to_lead.withColumn("whole", F.lit(True))
-                    .union(_between(lists, bundles).withColumn("whole", F.lit(False))))
-    links = stored(first)
+    sizes = lists.select("node", "size").distinct()
+    bundles = connected_components(_enough(
+        lists.where("node <> lead").join(sizes.select(F.col("node").alias("lead"), F.col("size").alias("lead_size")), "lead")
+        .select(F.col("lead").alias("a"), F.col("node").alias("b"), F.col("lead_size").alias("size_a"),
+                F.col("size").alias("size_b")), _LOOSE))
+    placed = bundles.join(sizes, "node").withColumnRenamed("component", "block")
+    placed = stored(placed.join(_parts(placed, "parts"), "block").withColumn("part", _part("parts", 0)))
+    together = placed.select("block", "part", F.lit(-2).alias("chunk"), F.lit(False).alias("asks"), "node")
+    links = stored(_search(docs, together.union(_pairs_to_search(_between(lists, bundles)))))
     nodes = connected_components(links)
-    apart = stored(_between(lists.join(bundles.select("node"), "node"), nodes, within=bundles).join(to_lead, ["a", "b"], "left_anti"))
-    if not apart.isEmpty():
-        nodes = connected_components(links.union(_search(docs, apart.withColumn("whole", F.lit(False)))))
+    across = stored(_across(placed, nodes))
+    if not across.isEmpty():
+        nodes = connected_components(links.union(_search(docs, across)))
     rows = facts.where("node is not null").join(nodes, "node", "left")
     group = F.coalesce("component", "node")
     least = rows.where("size > 0").groupBy(group.alias("group")).agg(F.min("doc_id").alias("least"))
@@ -282,19 +323,16 @@ def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFram
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")))
 
 
-def _between(lists: DataFrame, groups: DataFrame, within: DataFrame | None = None) -> DataFrame:
-    """Candidate pairs of different groups; ``within``: only those of one bundle."""
-    rows = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    if within is not None:
-        rows = rows.join(within.select("node", F.col("component").alias("bundle")), "node")
-    keys = ["shingle", "bundle"] if within is not None else ["shingle"]
-    mixed = rows.groupBy(keys).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rows = rows.join(mixed.select(keys), keys, "left_semi")
-    a, b = (rows.select(*keys, F.col("node").alias(n), F.col("size").alias(f"size_{n}"),
+def _between(lists: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Candidate pairs ``a, b, size_b`` of different bundles."""
+    rows = lists.join(bundles, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    rows = rows.join(mixed.select("shingle"), "shingle", "left_semi")
+    a, b = (rows.select("shingle", F.col("node").alias(n), F.col("size").alias(f"size_{n}"),
                         F.col("component").alias(f"component_{n}")) for n in "ab")
-    return _enough(a.join(b, keys).where("a < b and component_a <> component_b"
-                                         f" and {DENOMINATOR} * size_a >= {NUMERATOR} * size_b"
-                                         f" and {DENOMINATOR} * size_b >= {NUMERATOR} * size_a"))
+    return _enough(a.join(b, "shingle").where("a < b and component_a <> component_b"
+                                              f" and {DENOMINATOR} * size_a >= {NUMERATOR} * size_b"
+                                              f" and {DENOMINATOR} * size_b >= {NUMERATOR} * size_a"))
 
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:

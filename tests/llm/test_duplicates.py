@@ -56,7 +56,9 @@ def brute_components(rows):
     return sorted((rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows)))
 
 
-def test_similar_documents(spark):
+@pytest.mark.parametrize("block", [500, 7])
+def test_similar_documents(spark, monkeypatch, block):
+    monkeypatch.setattr("lakestrata.llm.similar_documents._BLOCK", block)
     rows = [*edited_texts(5), *ODD[:-1]]
     want = brute_components(rows)
     assert sorted(map(tuple, similar_documents(frame(spark, rows)).collect())) == want
