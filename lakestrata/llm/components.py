@@ -27,8 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not steps:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps.pop()
+    if not steps:
+        return found
     while steps:
         later = found.select(F.col("node").alias("component"), F.col("component").alias("__last"))
-        found = stored(steps.pop().join(later, "component", "left")
-                       .select("node", F.coalesce("__last", "component").alias("component")))
-    return found
+        found = (steps.pop().join(later, "component", "left")
+                 .select("node", F.coalesce("__last", "component").alias("component")))
+    return stored(found)
