@@ -39,16 +39,13 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def collect_catalog(catalog: DataFrame, id_col: str, name_col: str, order_by: str | None = None,
-                    max_rows: int = 10_000) -> list[tuple[str, str]]:
+def collect_catalog(catalog: DataFrame, id_col: str, name_col: str, order_by: str | None = None) -> list[tuple[str, str]]:
     """Bring a small catalog (ids and output column names) to the driver.
 
     The catalog decides the output columns of a pivot, so it must be known
-    when the plan is built. Its size is checked first.
+    when the plan is built.
     """
-    rows = catalog.select(id_col, name_col).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"catalog has more than {max_rows} rows; too many output columns")
+    rows = catalog.select(id_col, name_col).collect()
     pairs = [(r[0], r[1]) for r in rows if r[0] is not None and r[1] is not None]
     return sorted(pairs, key=lambda p: p[1] if order_by in (None, name_col) else p[0])
 

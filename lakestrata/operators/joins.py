@@ -1,7 +1,7 @@
 """Joins: code lookups, membership filters, crosswalks, reconciliation, densified grids.
 
-Small sides are broadcast only behind a row-count check; above the bound the
-join is left to the shuffle strategies and adaptive execution.
+Joins carry no hints: Spark broadcasts a side by its size in bytes, also when
+that only shows at run time.
 """
 
 from __future__ import annotations
@@ -10,44 +10,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..utils import all_not_null
 
-#: Largest lookup that is broadcast to every task without further thought.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when
-    the relation turns out to be large; a large relation is returned
-    unhinted and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column,
-                cols: Sequence[str] | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                cols: Sequence[str] | None = None) -> DataFrame:
     """Left join decoding a code; an unknown or NULL code keeps its row with NULLs."""
     right = lookup if cols is None else lookup.select(*(([on] if isinstance(on, str) else list(on)) + list(cols)))
-    return df.join(bounded_broadcast(right, max_rows), on, "left")
+    return df.join(right, on, "left")
 
 
-def restrict_to_members(df: DataFrame, members: DataFrame, on: str | Sequence[str] | Column,
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def restrict_to_members(df: DataFrame, members: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
     """Keep rows whose key appears in ``members``; never multiplies rows."""
     keys = [on] if isinstance(on, str) else on
     if isinstance(keys, Column):
         return df.join(members, keys, "left_semi")
     m = members.select(*keys).where(all_not_null(keys)).distinct()
-    return df.join(bounded_broadcast(m, max_rows), keys, "left_semi")
+    return df.join(m, keys, "left_semi")
 
 
 def apply_crosswalk(df: DataFrame, rules: DataFrame, key: str, rule_key: str, rule_target: str,
-                    rule_reason: str, out_key: str = "match_key",
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    rule_reason: str, out_key: str = "match_key") -> DataFrame:
     """Remap ``key`` through an exception list.
 
     Three states: no rule keeps the code; a rule with a target uses the
@@ -59,7 +44,7 @@ def apply_crosswalk(df: DataFrame, rules: DataFrame, key: str, rule_key: str, ru
         F.nullif(F.trim(F.col(rule_target)), F.lit("")).alias("__rule_target"),
         F.col(rule_reason).alias("crosswalk_reason"),
     ).where(F.col("__rule_key").isNotNull())
-    joined = df.join(bounded_broadcast(r, max_rows), F.col(key) == F.col("__rule_key"), "left")
+    joined = df.join(r, F.col(key) == F.col("__rule_key"), "left")
     has_rule = F.col("__rule_key").isNotNull()
     return (joined
             .withColumn("has_crosswalk_rule", has_rule)
@@ -101,30 +86,16 @@ def reconcile_sources(left: DataFrame, right: DataFrame, left_key: str, right_ke
     return joined.withColumn(status_col, status).drop("__in_left", "__in_right")
 
 
-def entity_period_grid(entities: DataFrame, periods: DataFrame, period_col: str,
-                       max_span: int = 100_000) -> DataFrame:
+def entity_period_grid(entities: DataFrame, periods: DataFrame, period_col: str) -> DataFrame:
     """Every entity row paired with every distinct period value, without a cross join.
 
-    The periods are integers (years): each entity row generates the range
-    from the smallest to the largest period, and a semi join against the
-    distinct periods drops the gaps. The distinct periods are at most
-    ``max - min + 1`` values, a proven bound under which they are broadcast.
-    A NULL period is a distinct value too: when present, every entity also
-    gets one row with a NULL period.
+    The distinct periods (years, a short list) become one array that each
+    entity row explodes. A NULL period is a distinct value too: when present,
+    every entity also gets one row with a NULL period.
     """
-    ptype = periods.schema[period_col].dataType
-    bounds = periods.agg(F.min(period_col), F.max(period_col), F.count_if(F.col(period_col).isNull())).first()
-    lo, hi, nulls = bounds[0], bounds[1], bounds[2]
-    null_rows = entities.select("*", F.lit(None).cast(ptype).alias(period_col))
-    if lo is None:
-        return null_rows if nulls else null_rows.where(F.lit(False))
-    span = int(hi) - int(lo) + 1
-    distinct = periods.select(period_col).where(F.col(period_col).isNotNull()).distinct()
-    grid = entities.select("*", F.explode(F.sequence(F.lit(int(lo)).cast(ptype), F.lit(int(hi)).cast(ptype)))
-                           .alias(period_col))
-    right = F.broadcast(distinct) if span <= max_span else distinct
-    dense = grid.join(right, period_col, "left_semi").select(*entities.columns, period_col)
-    return dense.unionByName(null_rows) if nulls else dense
+    values = sorted((r[0] for r in periods.select(period_col).distinct().collect()), key=lambda v: (v is None, v))
+    kind = periods.schema[period_col].dataType
+    return entities.select("*", F.explode(F.array(*map(F.lit, values)).cast(T.ArrayType(kind))).alias(period_col))
 
 
 def densify(grid: DataFrame, facts: DataFrame, keys: Sequence[str] | Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ...functions.scalar import (cast_types, classify, coalesce_preferred, count_non_null_columns, in_reference_window,
                                  percent_of, safe_ratio)
 from ...operators.aggregations import collect_catalog, column_coverage, distinct_values, pivot_by_catalog
-from ...operators.joins import (apply_crosswalk, bounded_broadcast, densify, entity_period_grid, inner_join,
+from ...operators.joins import (apply_crosswalk, densify, entity_period_grid, inner_join,
                                 reconcile_sources, restrict_to_members)
 from ...operators.projections import exclude_flagged, latest_snapshot
 from ...operators.windows import latest_by, latest_non_null
@@ -179,7 +179,7 @@ def indicator_coverage(fact: DataFrame, catalog_df: DataFrame, catalog: Sequence
     """
     cov = column_coverage(fact, ["year"], {i: name for i, name in catalog}, label_col="indicator_id")
     meta = catalog_df.select("indicator_id", "column_name", "description", "min_coverage_pct")
-    joined = inner_join(cov, bounded_broadcast(meta), "indicator_id")
+    joined = inner_join(cov, meta, "indicator_id")
     pct = percent_of(F.col("present"), F.col("expected"))
     in_window = in_reference_window(F.col("year"), as_of.year, lag_years, window_years)
     out = joined.select(
@@ -210,7 +210,7 @@ def latest_population_per_country(fact: DataFrame) -> DataFrame:
 
 def latest_indicator_values(indicators: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """Per country and catalogued indicator, the newest year with a published value, and the value."""
-    meta = bounded_broadcast(catalog_df.select("indicator_id", "column_name").where(F.col("indicator_id").isNotNull()))
+    meta = catalog_df.select("indicator_id", "column_name").where(F.col("indicator_id").isNotNull())
     published = indicators.where(F.col("value").isNotNull()).join(meta.select("indicator_id"), "indicator_id", "left_semi")
     latest = latest_by(published.select("country_iso3", "indicator_id", "year", "value"),
                        ["country_iso3", "indicator_id"], ["year", "value"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,8 +173,6 @@ class CountryPipeline:
                   lambda: cc.model_not_null({"country_dimension": (d(), ["country_key", "country_name"])})),
             Check("dimension_status_values", "dim_country",
                   lambda: cc.status_values([("country_dimension", d(), "match_status", MATCH_STATUSES)])),
-            Check("population_consistent", "dim_country",
-                  lambda: cc.population_consistent(d(), self.latest_population()), WARN),
         ]
 
     def yearly_checks(self) -> list[Check]:
@@ -185,6 +184,8 @@ class CountryPipeline:
             Check("indicator_ranges", "fct_country_indicators_yearly", lambda: cc.indicator_ranges(f())),
             Check("yearly_country_known", "fct_country_indicators_yearly", lambda: f().where(F.col("country_key").isNotNull())
                   .join(self.dimension().select("country_key").distinct(), "country_key", "left_anti")),
+            Check("population_consistent", "dim_country",
+                  lambda: cc.population_consistent(self.dimension(), self.latest_population()), WARN),
         ]
 
     def coverage_checks(self) -> list[Check]:
@@ -210,28 +211,32 @@ class CountryPipeline:
     def build(self, stop_on_error: bool = True) -> list[tuple]:
         """Run the country domain in order with its checks.
 
-        With ``stop_on_error`` a check ending in error skips every model that
-        depends on the checked relation (the whole chain below it here);
-        the population warning never stops anything.
+        With ``stop_on_error`` a check ending in error skips the models that
+        depend on the checked relation: indicators and their catalog only
+        matter to the yearly fact and the coverage, the other sources to all.
+        The population warning never stops anything.
         """
-        def failed(rows):
-            return stop_on_error and any(r[4] == "error" and r[2] == ERROR for r in rows)
-
-        steps = [
-            (self.reference_lists_build, self.reference_checks),
-            (None, self.source_checks),
-            (None, self.staging_checks),
-            (self.reconciliation, self.reconciliation_checks),
-            (self.dimension, self.dimension_checks),
-            (self.yearly, self.yearly_checks),
-            (self.coverage, self.coverage_checks),
-        ]
-        stopped = False
-        for build, checks in steps:
-            if stopped:
-                self.skip_checks(checks())
-                continue
-            if build is not None:
-                build()
-            stopped = failed(self.run_checks(checks()))
+        indicators = {"world_bank_indicators", "indicator_catalog"}
+
+        def failed(checks: list[Check]) -> set[str]:
+            return {r[1] for r in self.run_checks(checks) if stop_on_error and r[4] == "error" and r[2] == ERROR}
+
+        def step(ready: bool, build: Callable[[], DataFrame], checks: list[Check]) -> bool:
+            if not ready:
+                self.skip_checks(checks)
+                return False
+            build()
+            return not failed(checks)
+
+        self.reference_lists_build()
+        bad = set()
+        for checks in (self.reference_checks(), self.source_checks(), self.staging_checks()):
+            if bad - indicators:
+                self.skip_checks(checks)
+            else:
+                bad |= failed(checks)
+        countries = step(not bad - indicators, self.reconciliation, self.reconciliation_checks())
+        step(countries, self.dimension, self.dimension_checks())
+        yearly = step(countries and not bad, self.yearly, self.yearly_checks())
+        step(yearly, self.coverage, self.coverage_checks())
         return list(self.reports)

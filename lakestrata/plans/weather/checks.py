@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,17 +160,19 @@ def days_complete_latest(spark: SparkSession, daily: DataFrame, expected_hours:
 def city_day_completeness(daily: DataFrame, cities: DataFrame, expected_hours: int = EXPECTED_HOURS) -> DataFrame:
     """Per monitored city, every day between its first and last summarised day lacking all hours.
 
-    A day without a daily row counts 0 hours. Each city's date range is
-    generated from its own bounds (no cross join), then the daily rows are
-    joined back on (city, date).
+    A day without a daily row counts 0 hours. Each summarised day also
+    generates the absent days up to the city's next one, so the daily rows are
+    read once.
     """
     members = cities.select("city").where(F.col("city").isNotNull()).distinct()
-    mine = daily.where(F.col("city").isNotNull()).join(members, "city", "left_semi")
+    mine = daily.where(F.col("city").isNotNull() & F.col("observed_date").isNotNull()).join(members, "city", "left_semi")
     hours = mine.groupBy("city", "observed_date").agg(F.sum("hours_observed").alias("hours_observed"))
-    spans = mine.groupBy("city").agg(F.min("observed_date").alias("lo"), F.max("observed_date").alias("hi"))
-    days = spans.select("city", F.explode(date_spine(F.col("lo"), F.col("hi"))).alias("observed_date"))
-    filled = days.join(hours, ["city", "observed_date"], "left").select(
-        "city", "observed_date", F.coalesce(F.col("hours_observed"), F.lit(0)).cast("bigint").alias("hours_observed"))
+    following = F.lead("observed_date").over(Window.partitionBy("city").orderBy("observed_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("observed_date"))
+    days = hours.withColumn("until", until).withColumn("day", F.explode(date_spine(F.col("observed_date"), F.col("until"))))
+    observed = F.when(F.col("day") == F.col("observed_date"), F.col("hours_observed"))
+    filled = days.select("city", F.col("day").alias("observed_date"),
+                         F.coalesce(observed, F.lit(0)).cast("bigint").alias("hours_observed"))
     return (filled.where(F.col("hours_observed") != F.lit(expected_hours))
             .withColumn("missing_hours", (F.lit(expected_hours) - F.col("hours_observed")).cast("bigint")))
 

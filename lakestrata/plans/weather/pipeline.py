@@ -290,7 +290,8 @@ class WeatherPipeline:
         """Run the weather domain in order: code list, sources, hourly, cities, daily, with their checks.
 
         With ``stop_on_error`` an error in a check skips the tables that
-        depend on the checked relation; warnings never stop anything. The
+        depend on the checked relation (the daily table reads only the hourly
+        one, not the city list); warnings never stop anything. The
         per-check outcomes are returned (and kept in ``reports``).
         """
         def failed(rows, relation=None):
@@ -309,12 +310,14 @@ class WeatherPipeline:
             self.skip_checks(self.hourly_checks())
         if cities_ok:
             self.city_dimension_build()
-            cities_ok = not failed(self.run_checks(self.city_checks()))
+            self.run_checks(self.city_checks())
         else:
             self.skip_checks(self.city_checks())
-        if hourly_ok and cities_ok:
+        if hourly_ok:
             self.daily_incremental()
-            self.run_checks(self.daily_checks())
-        else:
-            self.skip_checks(self.daily_checks())
+        checks = self.daily_checks()
+        against_cities = [c for c in checks if c.name == "daily_city_known"]
+        ready = [c for c in checks if hourly_ok and (cities_ok or c not in against_cities)]
+        self.run_checks(ready)
+        self.skip_checks([c for c in checks if c not in ready])
         return list(self.reports)

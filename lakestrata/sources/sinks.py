@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,31 +59,19 @@ def _stage(df: DataFrame) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (),
                       dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_by``, range-clustered by ``cluster_by`` within them.
+    """Write ``df`` partitioned by ``partition_by``, sorted by ``cluster_by`` within each file.
 
     Without clustering, every task of a hash-partitioned plan holds rows of
-    every day and writes one small file per day: tasks x days files. Range
-    partitioning by (partition columns, ``cluster_by``) gives each task a
-    contiguous slice, so a day is written as a few large files sorted by key,
-    whose statistics let readers skip files; with unique keys no range can
-    hold a hot group. The range partitioner samples its input in a job of its
-    own; the rows are persisted (memory, then local disk) for the duration of
-    the write so the sample and the write share one computation. A lost
-    executor only loses cached blocks, which are recomputed. ``dynamic``
-    replaces just the partitions present in ``df``.
+    every day and writes one small file per day: tasks x days files. Here the
+    rows are rebalanced by the partition columns: one shuffle, after which
+    adaptive execution splits large days and joins small ones by their size.
+    ``dynamic`` replaces just the partitions present in ``df``.
     """
-    mode = "dynamic" if dynamic else "static"
-    if not cluster_by:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-        return
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clustered = kept.repartitionByRange(*[F.col(c) for c in list(partition_by) + list(cluster_by)])
-        (clustered.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy(*partition_by).parquet(path))
-    finally:
-        kept.unpersist()
+    if cluster_by:
+        days = [F.col(c) for c in partition_by]
+        df = df.hint("rebalance", *days).sortWithinPartitions(*days, *cluster_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -95,7 +82,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     the sources. When the plan reads the table it replaces
     (``reads_target``), the rows are first checkpointed so the overwrite
     never deletes files it still has to read. With ``partition_by`` and
-    ``cluster_by`` the rows are range-partitioned before the write (see
+    ``cluster_by`` the rows are rebalanced by day before the write (see
     :func:`write_partitioned`).
     """
     src = _stage(df) if reads_target else df

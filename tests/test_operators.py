@@ -92,14 +92,14 @@ def test_crosswalk_three_states(spark):
 
 def test_period_grid_has_no_gaps_filled(spark):
     entities = spark.createDataFrame([("a",), ("b",)], "e string")
-    periods = spark.createDataFrame([(2020,), (2022,), (2022,)], "year int")
+    periods = spark.createDataFrame([(2020,), (20250,), (20250,)], "year int")
     grid = jn.entity_period_grid(entities, periods, "year")
-    assert sorted(map(tuple, grid.collect())) == [("a", 2020), ("a", 2022), ("b", 2020), ("b", 2022)]
+    assert sorted(map(tuple, grid.collect())) == [("a", 2020), ("a", 20250), ("b", 2020), ("b", 20250)]
     assert "CartesianProduct" not in grid._jdf.queryExecution().executedPlan().toString()
     assert jn.entity_period_grid(entities, periods.where("false"), "year").count() == 0
     with_null = periods.unionByName(spark.createDataFrame([(None,)], "year int"))
     assert sorted(map(tuple, jn.entity_period_grid(entities, with_null, "year").collect()), key=str) == sorted(
-        [("a", 2020), ("a", 2022), ("a", None), ("b", 2020), ("b", 2022), ("b", None)], key=str)
+        [("a", 2020), ("a", 20250), ("a", None), ("b", 2020), ("b", 20250), ("b", None)], key=str)
 
 
 def test_pivot_and_coverage(spark):

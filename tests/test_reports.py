@@ -14,6 +14,8 @@ from lakestrata.plans.weather import jobs as weather_jobs
 from lakestrata.plans.weather.pipeline import WeatherPipeline, WeatherTables
 from lakestrata.session import RunConfig
 from lakestrata.sources import schemas
+from lakestrata.operators.quality import Check
+from lakestrata.plans.countries.pipeline import CountryPipeline
 from lakestrata.sources.readers import LakeFolder
 
 
@@ -100,3 +102,13 @@ def test_full_refresh_ignores_the_window(spark, sf0001):
     p.hourly_first_build(up_to_dt="2026-05-05")
     out = p.hourly_incremental()
     assert out.count() == weather_jobs.hourly_rows(spark, sf0001).count()
+
+
+def test_failed_indicator_check_stops_only_indicator_tables(spark, sf0001, monkeypatch):
+    failing = Check("indicator_catalogued", "world_bank_indicators", lambda: spark.range(1))
+    passing = Check("reconciliation_keys_unique", "int_countries", lambda: spark.range(0))
+    monkeypatch.setattr(CountryPipeline, "source_checks", lambda self: [failing])
+    monkeypatch.setattr(CountryPipeline, "reconciliation_checks", lambda self: [passing])
+    rows = {r["check_name"]: r["outcome"] for r in country_jobs.countries_build(spark, sf0001).collect()}
+    assert {n for n, outcome in rows.items() if outcome == "skipped"} == {n for n in rows if n.startswith(
+        ("yearly_", "one_row_per_country_year", "indicator_ranges", "population_", "coverage_"))}
