@@ -24,6 +24,9 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     model = toxicity.train_toxicity(docs, labels)
     accuracy, rows = _accuracy(toxicity.score_toxicity(docs, model), labels, "toxic")
     assert accuracy > 0.92 and np.mean([r.toxic for r in rows if r.predicted]) > 0.95
+    lang = dict(docs.select("doc_id", "lang").collect())
+    for group in ("de", "en", "es", "fr"):
+        assert np.mean([r.predicted for r in rows if r.toxic and lang[r.doc_id] == group]) > 0.6, group
     odd = spark.createDataFrame([(1, None), (2, ""), (None, "fine")], "doc_id long, text string")
     assert toxicity.score_toxicity(odd, model).where("predicted = 0").count() == 3
 
