@@ -90,6 +90,11 @@ def _anchors(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "gram long, context long, doc_id long, place long")
 
 
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """Sorted columns without repeated ones: the same place of the same text, from a document that is stored twice."""
+    return rows[:, np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)]]
+
+
 def _compare_stretches(anchors: DataFrame) -> DataFrame:
     """Stretches whose anchor occurs again: ``repeated`` if an equal stretch comes earlier."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +111,7 @@ def _compare_stretches(anchors: DataFrame) -> DataFrame:
             first = np.zeros(1, bool), np.zeros(1, bool)
             if waiting is not None:
                 rows, first = np.column_stack([waiting[0], rows]), waiting[1:]
+            rows = _distinct(rows)
             same = rows[0, 1:] == rows[0, :-1]
             repeated = np.r_[first[0], same & (rows[1, 1:] == rows[1, :-1])]
             shared = np.r_[first[1], same]
@@ -183,7 +189,7 @@ def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
         if not bucket:
             return
         rows = np.concatenate(bucket, axis=1)
-        rows = rows[:, multikey_order(list(rows))]
+        rows = _distinct(rows[:, multikey_order(list(rows))])
         again = np.r_[False, (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)]
         border = np.r_[True, np.zeros(again.sum(), bool)]
         keep = np.r_[0, np.flatnonzero(again)]

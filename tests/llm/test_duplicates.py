@@ -85,6 +85,15 @@ def test_repeated_passages(spark):
     assert sorted((*r[:4], bytes(r[4])) for r in got) == want
 
 
+def test_repeated_rows_keep_their_text(spark):
+    pick = random.Random(5)
+    one, two, three = ("".join(pick.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two + one[50:250]), (2, two + one[50:250]), (3, three), (3, three), (3, three)]
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_passages(frame(spark, rows)).collect())
+    assert [(i, len(t)) for i, t in got] == [(1, 300), (1, 300), (2, len(got[2][1])), (2, len(got[2][1])), *[(3, 300)] * 3]
+    assert got[2] == got[3] and two.startswith(got[2][1]) and len(got[2][1]) > 290
+
+
 def test_multikey_order():
     keys = [np.random.default_rng(i).integers(0, 3, 500) for i in range(4)]
     assert (np.stack(keys)[:, multikey_order(keys)] == np.stack(keys)[:, np.lexsort(keys[::-1])]).all()
