@@ -83,11 +83,10 @@ def _anchors(docs: DataFrame) -> DataFrame:
                 ids, versions = (batch.column(k).slice(a, b - a).take(pa.array(text)) for k in (0, 1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)), ids,
-                     pa.array(versions.to_numpy(zero_copy_only=False).astype(np.int64) << 48 | first << 14
-                              | count << 7 | anchor - first)],
-                    ["gram", "context", "doc_id", "place"])
+                     versions, pa.array(first << 14 | count << 7 | anchor - first)],
+                    ["gram", "context", "doc_id", "version", "place"])
 
-    return docs.mapInArrow(run, "gram long, context long, doc_id long, place long")
+    return docs.mapInArrow(run, "gram long, context long, doc_id long, version long, place long")
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
@@ -102,7 +101,7 @@ def _compare_stretches(anchors: DataFrame) -> DataFrame:
 
         def out(rows: np.ndarray, repeated: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([*(pa.array(r[shared]) for r in rows), pa.array(repeated[shared])],
-                                              ["gram", "context", "doc_id", "place", "repeated"])
+                                              ["gram", "context", "doc_id", "version", "place", "repeated"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -120,8 +119,8 @@ def _compare_stretches(anchors: DataFrame) -> DataFrame:
         if waiting is not None:
             yield out(*waiting)
 
-    return (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "place")
-            .mapInArrow(run, "gram long, context long, doc_id long, place long, repeated boolean"))
+    return (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "version", "place")
+            .mapInArrow(run, "gram long, context long, doc_id long, version long, place long, repeated boolean"))
 
 
 def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
@@ -142,17 +141,17 @@ def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
 
 
 def _first(place: np.ndarray) -> np.ndarray:
-    return place >> 14 & (1 << 34) - 1
+    return place >> 14
 
 
 def _suffixes(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """``lead, whole, doc_id, place`` of every string that may occur in another stretch with the same anchor."""
+    """``lead, whole, doc_id, version, place`` of every string that may occur in another stretch with the same anchor."""
     beside = {n: F.count("*").over(Window.partitionBy("gram", n)) > 1 for n in ("left", "right")}
     open_ = (shared.where(~F.col("repeated"))
              .withColumns({"left": F.shiftrightunsigned("context", 16).bitwiseAND(0xFFFF),
                            "right": F.col("context").bitwiseAND(0xFFFF)})
              .withColumn("by_left", beside["left"]).withColumn("by_right", beside["right"]).where("by_left or by_right")
-             .groupBy("doc_id", F.shiftright("place", 48).alias("version"))
+             .groupBy("doc_id", "version")
              .agg(F.collect_list("place").alias("places"), F.collect_list("by_left").alias("by_left"),
                   F.collect_list("by_right").alias("by_right")))
 
@@ -173,16 +172,17 @@ def _suffixes(texts: DataFrame, shared: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((lead ^ np.uint64(1 << 63)).view(np.int64)),
                      pa.array(_Rolling(data)(start, start + LENGTH).view(np.int64)),
-                     pa.array(np.full(len(start), doc_id, np.int64)), pa.array(version << 48 | start << 14 | 1 << 7)],
-                    ["lead", "whole", "doc_id", "place"])
+                     pa.array(np.full(len(start), doc_id, np.int64)), pa.array(np.full(len(start), version, np.int64)),
+                     pa.array(start << 14 | 1 << 7)],
+                    ["lead", "whole", "doc_id", "version", "place"])
 
     return (texts.join(open_, ["doc_id", "version"]).select("doc_id", "version", "text", "places", "by_left", "by_right")
-            .mapInArrow(run, "lead long, whole long, doc_id long, place long"))
+            .mapInArrow(run, "lead long, whole long, doc_id long, version long, place long"))
 
 
 def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
-    """``doc_id, place`` of the strings that an earlier equal one precedes."""
-    keys = ["lead", "whole", "doc_id", "place"]
+    """``doc_id, version, place`` of the strings that an earlier equal one precedes."""
+    keys = ["lead", "whole", "doc_id", "version", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = [np.stack([c.to_numpy() for c in b.columns]) for b in batches if b.num_rows]
@@ -200,12 +200,12 @@ def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
             [*keys, "last_lead", "last_whole", "bucket"])
 
     sorted_ = suffixes.repartitionByRange(*keys).mapInArrow(
-        run, "lead long, whole long, doc_id long, place long, last_lead long, last_whole long, bucket int")
+        run, "lead long, whole long, doc_id long, version long, place long, last_lead long, last_whole long, bucket int")
     before = Window.orderBy("bucket")  # one row for each bucket
     over_border = (sorted_.where("bucket >= 0")
                    .withColumns({n: F.lag(n).over(before) for n in ("last_lead", "last_whole")})
                    .where("lead = last_lead and whole = last_whole"))
-    return sorted_.where("bucket < 0").select("doc_id", "place").union(over_border.select("doc_id", "place"))
+    return sorted_.where("bucket < 0").select("doc_id", "version", "place").union(over_border.select("doc_id", "version", "place"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -220,10 +220,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.xxhash64("text").bitwiseAND((1 << 15) - 1).alias("version"), "text")
+    texts = texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
     shared = stored_table(_compare_stretches(_anchors(texts)), "stretches")
-    places = (shared.where("repeated").select("doc_id", "place").union(_repeated_suffixes(_suffixes(texts, shared)))
-              .groupBy("doc_id", F.shiftright("place", 48).alias("version")).agg(F.collect_list("place").alias("places")))
+    places = (shared.where("repeated").select("doc_id", "version", "place").union(_repeated_suffixes(_suffixes(texts, shared)))
+              .groupBy("doc_id", "version").agg(F.collect_list("place").alias("places")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

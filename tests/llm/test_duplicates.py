@@ -94,6 +94,17 @@ def test_repeated_rows_keep_their_text(spark):
     assert got[2] == got[3] and two.startswith(got[2][1]) and len(got[2][1]) > 290
 
 
+def test_many_texts_without_an_id_keep_apart(spark):
+    pick = random.Random(6)
+    passage = "".join(pick.choices("abcdefgh ", k=150))
+    own = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=120 + i)) for i in range(1000)]
+    got = {r.n_bytes - 150: bytes(r.kept).decode()
+           for r in remove_repeated_passages(frame(spark, [(None, t + passage) for t in own])).collect()}
+    whole = [t for t in own if got[len(t)] == t + passage]
+    assert len(whole) == 1  # the earliest keeps the passage; the others may lose a few equal letters before it
+    assert all(t.startswith(got[len(t)]) and len(got[len(t)]) > len(t) - 10 for t in own if t not in whole)
+
+
 def test_multikey_order():
     keys = [np.random.default_rng(i).integers(0, 3, 500) for i in range(4)]
     assert (np.stack(keys)[:, multikey_order(keys)] == np.stack(keys)[:, np.lexsort(keys[::-1])]).all()
