@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+#: A space that may belong to the white space around it; any other space starts a new piece.
+JOINED_SPACE = regex.compile(r" (?:\p{White_Space}|\Z)")
+
 _NONE = np.int32(2**31 - 1)
 
 
@@ -164,10 +167,10 @@ class BytePairEncoder:
     def words_of(self, text: str) -> list[str]:
         """Parts of ``text`` that the split pattern cuts the same way alone as in context.
 
-        A single space always starts a new piece. Where spaces follow each
-        other they belong together, so such a text is cut into pieces at once.
+        A space before a word always starts a new piece. White space in a row
+        belongs together, so such a text is cut into pieces at once.
         """
-        if "  " in text:
+        if JOINED_SPACE.search(text):
             return self.split.findall(text)
         first, *rest = text.split(" ")
         return [first] * bool(first) + [" " + w for w in rest]

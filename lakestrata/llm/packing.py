@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.llm.byte_pairs import SPLIT
+from lakestrata.llm.byte_pairs import JOINED_SPACE, SPLIT
 from lakestrata.llm.common import stored
 
 
@@ -194,8 +194,8 @@ class _Words(dict):
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text. A single space always starts a new piece; spaces in a row belong together."""
-        if "  " in text:
+        """Ids of a text. A space before a word always starts a new piece; white space in a row belongs together."""
+        if JOINED_SPACE.search(text):
             return self.verbatim(text)
         first, *rest = text.split(" ")
         return self.verbatim(first) + b"".join(map(self.__getitem__, rest))

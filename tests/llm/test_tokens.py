@@ -13,7 +13,7 @@ from lakestrata.llm.byte_pairs import SPLIT, encode_documents, read_ranks
 from lakestrata.llm.packing import pack_documents, plan_packing
 
 TEXTS = ["", None, "Hello, world!  two spaces", " lead", "don't\n\n x \t", "é ß 日本 😀　½", "a" * 700, "<|endoftext|>", "word " * 3000,
-         "Hello, world!  two spaces"]
+         "Hello, world!  two spaces", "a \u00a0 \u00a0 b", "a\u00a0 b \n c", "end\n "]
 
 
 def test_encoding_matches_the_library_and_decodes_to_the_text(spark, tokenizers):
