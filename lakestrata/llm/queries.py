@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import (byte_pairs, exact_copies, main_text, nearest_vectors, packing, personal_data, quality,
-                            repeated_passages, similar_documents, toxicity)
+from lakestrata.llm import (byte_pairs, exact_copies, main_text, nearest_vectors, packing, paragraph_hashes, personal_data,
+                            quality, repeated_passages, similar_documents, spelling_variants, token_alignment, toxicity)
 from lakestrata.llm.common import read_table
 
 
@@ -78,3 +78,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good the text of every document is, learned from the labelled ones."""
     docs = read_table(spark, folder, "documents")
     return quality.score_quality(docs, quality.train_quality(docs, read_table(spark, folder, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the pairs are that end together."""
+    aligned = token_alignment.align_documents(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers),
+                                              _tokenizer("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of the documents with the more usual spelling that it stands for."""
+    return spelling_variants.spelling_variants(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    marked = paragraph_hashes.fingerprint_documents(read_table(spark, folder, "documents"))
+    return marked.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
