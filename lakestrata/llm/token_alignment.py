@@ -65,7 +65,7 @@ class Aligned(NamedTuple):
 class Aligner:
     """Aligns words, each with the space before it, and keeps what it has learned for the worker's next texts."""
 
-    def __init__(self, vocabulary: dict[bytes, int], model: bytes, most_characters: int = 16_000_000):
+    def __init__(self, vocabulary: dict[bytes, int], model: bytes, most_characters: int = 4_000_000):
         self.first = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
         self.second = second = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
@@ -94,7 +94,7 @@ class Aligner:
             self.characters = 0
         new = list(words.difference(self.words))
         self.characters += sum(map(len, new))
-        spelled, kept, first, second = [], [], [], []
+        kept, first, second = [], [], []
         for word, b in zip(new, self.second.encode(new, num_threads=1), strict=True):
             data = (" " + word).encode()
             a = self.first.encode_ordinary(" " + word)
@@ -102,7 +102,6 @@ class Aligner:
                 kept.append(word)
                 first.append(a)
                 second.append(b)
-                spelled.append(len(data))
             else:
                 self.words[word] = None
         if kept:
