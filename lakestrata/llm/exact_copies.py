@@ -63,9 +63,11 @@ def label_copies(docs: DataFrame, most_frequent: int = 1000) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each distinct text, the one with the largest ``doc_id``, and all its columns."""
-    winners = label_copies(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("digest").alias("__kept"))
-    digest = docs.withColumn("__digest", text_digest())
-    return (digest.join(winners, (F.col("__digest") == F.col("__kept"))
-                        & F.col("doc_id").cast("long").eqNullSafe(F.col("__id")), "left_semi")
-            .dropDuplicates(["__digest"]).drop("__digest"))
+    """``docs`` with one row of each distinct text, the one with the largest ``doc_id``, and all its columns.
+
+    Texts are shuffled once, by id and digest; rows that repeat both meet there.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    winners = label_copies(docs).where("kept").select(number.alias("__id"), F.col("digest").alias("__digest"))
+    return (docs.withColumns({"__id": number, "__digest": text_digest()}).join(winners, ["__id", "__digest"], "left_semi")
+            .dropDuplicates(["__id", "__digest"]).drop("__id", "__digest"))

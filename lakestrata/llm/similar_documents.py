@@ -272,7 +272,7 @@ def _every(parts: str) -> Column:
 def _pairs_to_search(pairs: DataFrame) -> DataFrame:
     """Each ``a`` of ``pairs`` asks, in blocks, for its candidates ``b``."""
     rows = pairs.select(F.col("a").alias("block"), F.col("b").alias("node"), F.col("size_b").alias("size"))
-    rows = rows.join(_parts(rows, "parts"), "block").select("block", _part("parts", 1).alias("part"), "node")
+    rows = stored(rows.join(_parts(rows, "parts"), "block").select("block", _part("parts", 1).alias("part"), "node"))
     return (rows.withColumn("asks", F.lit(False))
             .union(rows.select("block", "part", F.col("block").alias("node"), F.lit(True)).distinct())
             .select("block", "part", F.lit(-1).alias("chunk"), "asks", "node"))
@@ -280,11 +280,11 @@ def _pairs_to_search(pairs: DataFrame) -> DataFrame:
 
 def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Searches between the parts of a bundle: whatever links don't join to its largest group asks in all other parts."""
-    rows = (placed.where("parts > 1").join(nodes, "node", "left").withColumn("group", F.coalesce("component", "node")))
+    rows = stored(placed.where("parts > 1").join(nodes, "node", "left").withColumn("group", F.coalesce("component", "node")))
     largest = (rows.groupBy("block", "group").agg(F.count("*").alias("n")).groupBy("block")
                .agg(F.max(F.struct("n", "group")).getField("group").alias("largest")))
-    asking = rows.join(largest, "block").where("group <> largest")
-    chunks = _parts(asking, "chunks")
+    asking = stored(rows.join(largest, "block").where("group <> largest"))
+    chunks = stored(_parts(asking, "chunks"))
     return (rows.join(chunks, "block").select("block", "part", _every("chunks").alias("chunk"), F.lit(False).alias("asks"), "node")
             .union(asking.join(chunks, "block").withColumn("chunk", _part("chunks", 2)).withColumn("other", _every("parts"))
                    .where("other <> part").select("block", "other", "chunk", F.lit(True), "node")))
@@ -311,7 +311,7 @@ def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFram
     placed = bundles.join(sizes, "node").withColumnRenamed("component", "block")
     placed = stored(placed.join(_parts(placed, "parts"), "block").withColumn("part", _part("parts", 0)))
     together = placed.select("block", "part", F.lit(-2).alias("chunk"), F.lit(False).alias("asks"), "node")
-    links = stored(_search(docs, together.union(_pairs_to_search(_between(lists, bundles)))))
+    links = stored(_search(docs, together.union(_pairs_to_search(stored(_between(lists, bundles))))))
     nodes = connected_components(links)
     across = stored(_across(placed, nodes))
     if not across.isEmpty():
@@ -325,7 +325,7 @@ def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFram
 
 def _between(lists: DataFrame, bundles: DataFrame) -> DataFrame:
     """Candidate pairs ``a, b, size_b`` of different bundles."""
-    rows = lists.join(bundles, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = stored(lists.join(bundles, "node", "left").select("shingle", "node", "size", F.coalesce("component", "node").alias("component")))
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     rows = rows.join(mixed.select("shingle"), "shingle", "left_semi")
     a, b = (rows.select("shingle", F.col("node").alias(n), F.col("size").alias(f"size_{n}"),
