@@ -21,28 +21,38 @@ from lakestrata.llm.similar_documents import keep_one_of_similar
 from lakestrata.llm.toxicity import drop_toxic, train_toxicity
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Let Python workers take 1,000 whole texts at a time; ten times as many can fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, doesn't reject."""
+    _small_batches(spark)
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, folder, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
+    _small_batches(spark)
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar texts."""
+    _small_batches(spark)
     return keep_one_of_similar(docs)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    _small_batches(spark)
     return mask_personal_data(docs, train_field(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Places of all documents in training sequences."""
+    _small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
