@@ -68,35 +68,29 @@ def percent_of(part: ColumnLike, whole: ColumnLike, digits: int = 1) -> Column:
     return F.signum(num) * F.signum(den) * steps.cast("double") / float(10**digits)
 
 
-def _exact_aggregate(col: ColumnLike, kind: str, digits: int, scale: int) -> Column:
-    c = _c(col)
-    # Values that a decimal cannot hold exactly (NaN, infinities, huge
-    # magnitudes) switch the group to plain double arithmetic, where NaN
-    # wins and makes the result NaN.
-    exact_ok = ~F.isnan(c) & (F.abs(c) < F.lit(10.0 ** (17 - scale)))
-    inexact_rows = F.count_if(c.isNotNull() & ~exact_ok)
-    dec = F.when(exact_ok, c).cast(T.DecimalType(18, scale))
-    if kind == "sum":
-        exact, approx = F.sum(dec), F.sum(c)
-    else:
-        exact, approx = F.avg(dec), F.avg(c)
-    return F.when(inexact_rows > 0, F.round(approx, digits)).otherwise(F.round(exact, digits).cast("double"))
-
-
-def exact_sum(col: ColumnLike, digits: int = 1, scale: int = 6) -> Column:
-    """Aggregate: sum rounded half away from zero to ``digits``, computed in decimal.
-
-    Decimal addition is exact and associative, so the result does not
-    depend on how rows are partitioned, and a sum that is exactly on a
-    rounding tie rounds away from zero. Inputs are taken to ``scale``
-    decimals. NaN in the group makes the result NaN; NULL when no value.
+def _rounded_once(col: ColumnLike, kind: str, digits: int) -> Column:
+    c, decimal = _c(col), T.DecimalType(38, 18)
+    # Doubles are taken as the decimals they print as. NaN, infinities and numbers of 16 digits and more before the
+    # point, which have hardly any decimals to round, are added up as doubles, where NaN wins.
+    fits = F.abs(c) < F.lit(1e15)
+    exact, plain = (F.try_sum, F.sum) if kind == "sum" else (F.try_avg, F.avg)
+    total = F.round(exact(F.when(fits, c).cast(decimal)), digits).cast("double")
+    return F.when(F.count_if(~fits) > 0, F.round(plain(c), digits)).otherwise(F.coalesce(total, F.round(plain(c), digits)))
+
+
+def exact_sum(col: ColumnLike, digits: int = 1) -> Column:
+    """Aggregate: the sum, rounded once, half away from zero, to ``digits`` decimals.
+
+    Decimal addition is associative, so the result does not depend on how rows
+    are partitioned, and a sum exactly on a tie rounds away from zero. NaN in
+    the group makes the result NaN; NULL when no value.
     """
-    return _exact_aggregate(col, "sum", digits, scale)
+    return _rounded_once(col, "sum", digits)
 
 
-def exact_mean(col: ColumnLike, digits: int = 1, scale: int = 6) -> Column:
-    """Aggregate: mean rounded half away from zero to ``digits``, computed in decimal."""
-    return _exact_aggregate(col, "avg", digits, scale)
+def exact_mean(col: ColumnLike, digits: int = 1) -> Column:
+    """Aggregate: the mean, rounded like :func:`exact_sum`."""
+    return _rounded_once(col, "avg", digits)
 
 
 def relative_difference(a: ColumnLike, base: ColumnLike) -> Column:

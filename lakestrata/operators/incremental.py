@@ -9,13 +9,14 @@ raw source prunes load partitions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import merge_upsert, read_table, write_day_partitioned
-from ..utils import path_exists
+from ..sources.sinks import merge_upsert, read_table, write_day_partitioned, write_partitioned
+from ..sources.table_folders import current_folder, partition_values
 
 
 def backfill_window(df: DataFrame, col: str, start, end=None) -> DataFrame:
@@ -24,6 +25,13 @@ def backfill_window(df: DataFrame, col: str, start, end=None) -> DataFrame:
     return df.where(F.col(col).between(F.lit(start), F.lit(end)))
 
 
+def newest_day(spark: SparkSession, path: str, day_col: str = "observed_date") -> dt.date | None:
+    """Newest day of a stored day-partitioned table, from its folder names; None when absent or empty."""
+    folder = current_folder(spark, path)
+    days = partition_values(spark, folder, day_col) if folder else []
+    return dt.date.fromisoformat(days[-1]) if days else None
+
+
 def lookback_bound(target_max: dt.date | None, days: int) -> dt.date | None:
     """First date an incremental run reloads: the target's newest date minus ``days``."""
     if target_max is None:
@@ -48,7 +56,7 @@ def lookback_window(df: DataFrame, col: str, target_max: dt.date | None, days: i
 
 def incremental_rollup(spark, detail: DataFrame, target_path: str, rollup, keys, day_col: str = "observed_date",
                        window: tuple | None = None, lookback_days: int = 3, full_refresh: bool = False,
-                       columns=None, schema: T.StructType | None = None) -> DataFrame:
+                       columns=None) -> DataFrame:
     """Recompute whole days of a rollup from detail rows and upsert them into the target.
 
     The days recomputed are the explicit ``window`` (both ends included) or
@@ -60,22 +68,47 @@ def incremental_rollup(spark, detail: DataFrame, target_path: str, rollup, keys,
     the same inputs changes nothing. ``rollup`` maps detail rows to rollup
     rows.
     """
-    newest = None
-    if not full_refresh and path_exists(spark, target_path):
-        newest = read_table(spark, target_path, schema=schema).agg(F.max(day_col)).first()[0]
+    newest = None if full_refresh else newest_day(spark, target_path, day_col)
     if newest is None:
         out = write_day_partitioned(rollup(detail), target_path, day_col, cluster_by=[k for k in keys if k != day_col])
         return out.select(*columns) if columns else out
     if window:
-        start, end = (dt.date.fromisoformat(str(v)) for v in window)
-        chosen = detail.where(F.col(day_col).between(F.lit(start), F.lit(end)))
+        chosen = backfill_window(detail, day_col, *(dt.date.fromisoformat(str(v)) for v in window))
     else:
         chosen = lookback_window(detail, day_col, newest, lookback_days)
-    # The rollup keeps every day of its input, so the touched days come from
-    # the detail's day column (a partition column: no data is read for it).
-    days = [r[0] for r in chosen.select(day_col).distinct().collect()]
-    return merge_upsert(spark, target_path, rollup(chosen), keys, day_col, columns=columns, schema=schema,
-                        touched=days)
+    return merge_upsert(spark, target_path, rollup(chosen), keys, day_col, columns=columns)
+
+
+def day_fingerprints(rows: DataFrame, day_col: str) -> DataFrame:
+    """``day_col, n, digest``: equal for two tables on a day exactly if they hold the same rows there, in any order."""
+    columns = sorted(rows.columns)
+    missing = F.array(*[F.col(c).isNull() for c in columns])  # a hash passes over NULLs, so their places count too
+    return rows.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"),
+                                     F.sum(F.xxhash64(missing, *columns).cast("decimal(38,0)")).alias("digest"))
+
+
+def repair_days(spark: SparkSession, path: str, rebuild: Callable[[list | None], DataFrame], keys: Sequence[str],
+                day_col: str = "observed_date") -> list[dt.date]:
+    """Bring the days of a stored table that differ from a full build to its state, and return them.
+
+    ``rebuild(days)`` gives the full build's rows of some days, or of all with
+    None. Only days whose fingerprints differ are rewritten, whole: wrong rows
+    go, missing ones come, surplus ones disappear. Other days keep their files.
+    If a stored day has no rows in the full build, the table is replaced whole.
+    A second repair finds nothing; a repair that was stopped can be run again.
+    """
+    full = rebuild(None)
+    stored = read_table(spark, path).select(*full.columns)
+    before, after = day_fingerprints(stored, day_col), day_fingerprints(full, day_col).withColumnsRenamed({"n": "m", "digest": "d"})
+    differing = (before.join(after, day_col, "full_outer")
+                 .where(~F.col("n").eqNullSafe(F.col("m")) | ~F.col("digest").eqNullSafe(F.col("d")))
+                 .select(day_col, F.col("m").isNull().alias("gone")).orderBy(day_col).collect())
+    days = [r[0] for r in differing]
+    if any(r.gone for r in differing):
+        write_day_partitioned(full, path, day_col, cluster_by=keys)
+    elif days:
+        write_partitioned(rebuild(days), current_folder(spark, path), [day_col], keys, dynamic=True)
+    return days
 
 
 FRESHNESS_SCHEMA = T.StructType([

@@ -9,8 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ...operators.quality import REPORT_SCHEMA
+from ...operators.setops import union_all
+from ...operators.snapshots import snapshot_changes
 from ...session import RunConfig, new_run_folder
 from ...sources.readers import LakeFolder
 from . import checks as cc
@@ -201,3 +204,13 @@ def countries_quality_report(spark: SparkSession, lake_dir: str, as_of: dt.date
     """Every country check with its failure count and outcome, over a full build of all tables."""
     p = pipeline(spark, lake_dir, "countries-quality", as_of)
     return spark.createDataFrame(p.build(stop_on_error=False), REPORT_SCHEMA)
+
+
+def country_snapshot_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Countries added, removed or changed between the two newest snapshots of each country source."""
+    p = pipeline(spark, lake_dir)
+    return union_all(*[
+        snapshot_changes(p.bronze(source), code).select(
+            F.lit(source).alias("source_table"), F.col(code).alias("country_code"), "change", "changed_columns",
+            F.col("previous").alias("previous_dt"), F.col("newest").alias("newest_dt"))
+        for source, code in (("rest_countries", "alpha_3"), ("world_bank_countries", "iso3"))])

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the lake-wide jobs, over the raw tables as views.
 
-Reference lists load blank text as NULL, so key checks treat a blank key as missing.
+A blank key of a reference list is a value like any other.
 """
 
 SOURCE_FRESHNESS_SQL = """
@@ -22,13 +22,13 @@ SELECT 'weather_codes' AS list_name, 'weather_code' AS key_column, (SELECT count
        (SELECT count(*) FROM weather_codes WHERE weather_code IS NULL) AS null_keys
 UNION ALL
 SELECT 'country_code_crosswalk' AS list_name, 'world_bank_iso3' AS key_column, (SELECT count(*) FROM country_code_crosswalk) AS rows_loaded,
-       (SELECT count(*) FROM (SELECT nullif(trim(world_bank_iso3), '') AS k FROM country_code_crosswalk WHERE nullif(trim(world_bank_iso3), '') IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
-       (SELECT count(*) FROM country_code_crosswalk WHERE nullif(trim(world_bank_iso3), '') IS NULL) AS null_keys
+       (SELECT count(*) FROM (SELECT world_bank_iso3 AS k FROM country_code_crosswalk WHERE world_bank_iso3 IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
+       (SELECT count(*) FROM country_code_crosswalk WHERE world_bank_iso3 IS NULL) AS null_keys
 UNION ALL
 SELECT 'indicator_catalog' AS list_name, 'indicator_id' AS key_column, (SELECT count(*) FROM indicator_catalog) AS rows_loaded,
-       (SELECT count(*) FROM (SELECT nullif(trim(indicator_id), '') AS k FROM indicator_catalog WHERE nullif(trim(indicator_id), '') IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
-       (SELECT count(*) FROM indicator_catalog WHERE nullif(trim(indicator_id), '') IS NULL) AS null_keys
+       (SELECT count(*) FROM (SELECT indicator_id AS k FROM indicator_catalog WHERE indicator_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
+       (SELECT count(*) FROM indicator_catalog WHERE indicator_id IS NULL) AS null_keys
 UNION ALL
 SELECT 'indicator_catalog' AS list_name, 'column_name' AS key_column, (SELECT count(*) FROM indicator_catalog) AS rows_loaded,
-       (SELECT count(*) FROM (SELECT nullif(trim(column_name), '') AS k FROM indicator_catalog WHERE nullif(trim(column_name), '') IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
-       (SELECT count(*) FROM indicator_catalog WHERE nullif(trim(column_name), '') IS NULL) AS null_keys"""
+       (SELECT count(*) FROM (SELECT column_name AS k FROM indicator_catalog WHERE column_name IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
+       (SELECT count(*) FROM indicator_catalog WHERE column_name IS NULL) AS null_keys"""

@@ -33,7 +33,7 @@ def reference_list_keys(name: str, df: DataFrame, key: str) -> DataFrame:
 def reference_lists_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Load the three reference lists with their declared types, store them, and check their keys.
 
-    Each list is read with its schema (a blank text field loads as NULL),
+    Each list is read with its schema (a blank crosswalk target loads as NULL),
     written as a table, and read back; the key checks run on the stored rows.
     Crosswalk rules without a reason are logged as a warning.
     """

@@ -177,6 +177,25 @@ def city_day_completeness(daily: DataFrame, cities: DataFrame, expected_hours: i
             .withColumn("missing_hours", (F.lit(expected_hours) - F.col("hours_observed")).cast("bigint")))
 
 
+def city_hours_missing(readings: DataFrame) -> DataFrame:
+    """Per city and day, from its first to its last day with a reading, the hours without one.
+
+    ``readings`` has ``city`` and ``observed_at``; re-ingested readings change
+    nothing. Each day's hours are the bits of one number, so a hot city is
+    combined before the shuffle. NULL is one city; complete days are left out.
+    """
+    bit = F.call_function("shiftleft", F.lit(1), F.hour("observed_at"))
+    days = (readings.where(F.col("observed_at").isNotNull())
+            .groupBy("city", F.to_date("observed_at").alias("day")).agg(F.bit_or(bit).alias("hours")))
+    following = F.lead("day").over(Window.partitionBy("city").orderBy("day"))
+    spans = (days.withColumn("until", F.coalesce(F.date_sub(following, 1), F.col("day")))
+             .withColumn("observed_date", F.explode(date_spine("day", "until"))))
+    hours = F.when(F.col("day") == F.col("observed_date"), F.col("hours")).otherwise(F.lit(0))
+    missing = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.col("found").bitwiseAND(F.call_function("shiftleft", F.lit(1), h)) == 0)
+    return (spans.withColumn("found", hours).select("city", "observed_date", missing.alias("hours_missing"))
+            .where(F.size("hours_missing") > 0))
+
+
 def late_reading_audit(bronze_hourly: DataFrame, lookback_days: int = 3) -> DataFrame:
     """Per load day: rows, rows older than the lookback, the largest lateness, late cities."""
     rows = bronze_hourly.where(F.col("observed_at").isNotNull()).select(

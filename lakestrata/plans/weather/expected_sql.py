@@ -3,33 +3,12 @@
 Each constant is a standalone query over the raw tables registered as views
 under their own names (``weather_hourly``, ``weather_locations``,
 ``weather_codes``). Tests run these in DuckDB and compare with the Spark jobs.
-Rounding is half away from zero on the decimal value: minima and maxima go
-through a decimal with ten places, sums and means through exact integer
-arithmetic on millionths.
+The daily summary and what is built on it are tested on rows worked out by hand.
 """
 
 from __future__ import annotations
 
 
-def _round1(expr: str) -> str:
-    return (f"(CASE WHEN isnan({expr}) THEN ({expr}) "
-            f"ELSE CAST(round(CAST({expr} AS DECIMAL(38, 10)), 1) AS DOUBLE) END)")
-
-
-def _exact1(expr: str, kind: str) -> str:
-    """Sum or mean of ``expr`` rounded half away from zero to one decimal, in exact integer arithmetic."""
-    micro = f"CAST(round(({expr}) * 1000000) AS HUGEINT)"
-    nan = f"count(*) FILTER (WHERE isnan({expr})) > 0"
-    fallback = f"round({kind}({expr}), 1)"
-    total = f"sum({micro}) FILTER (WHERE NOT isnan({expr}))"
-    if kind == "sum":
-        exact = f"sign({total}) * ((abs({total}) + 50000) // 100000) / 10.0"
-    else:
-        n = f"count({expr})"
-        exact = f"sign({total}) * ((2 * abs({total}) * 10 + 1000000 * {n}) // (2 * 1000000 * {n})) / 10.0"
-    return f"(CASE WHEN {nan} THEN {fallback} WHEN count({expr}) = 0 THEN NULL ELSE CAST({exact} AS DOUBLE) END)"
-
-
 def _hourly(where: str = "TRUE") -> str:
     """Deduplicated, decoded hourly rows from raw rows satisfying ``where``."""
     return f"""
@@ -50,29 +29,9 @@ def _hourly(where: str = "TRUE") -> str:
     WHERE r.rn = 1"""
 
 
-def _daily(hourly_relation: str) -> str:
-    """Daily summary of an hourly relation (a name or a parenthesised query)."""
-    return f"""
-    SELECT d.*, c.description AS most_severe_weather_description
-    FROM (
-        SELECT city, observed_date, count(*) AS hours_observed,
-               {_round1('min(temperature_c)')} AS temperature_min_c,
-               {_round1('max(temperature_c)')} AS temperature_max_c,
-               {_exact1('temperature_c', 'avg')} AS temperature_avg_c,
-               {_exact1('precipitation_mm', 'sum')} AS precipitation_total_mm,
-               count(*) FILTER (WHERE precipitation_mm > 0) AS hours_with_precipitation,
-               {_exact1('relative_humidity_pct', 'avg')} AS humidity_avg_pct,
-               {_round1('max(wind_speed_kmh)')} AS wind_speed_max_kmh,
-               max(weather_code) AS most_severe_weather_code
-        FROM {hourly_relation} AS h
-        GROUP BY city, observed_date
-    ) AS d
-    LEFT JOIN weather_codes AS c ON d.most_severe_weather_code = c.weather_code"""
-
-
 _UPSERT = """
     SELECT * FROM {target} AS t
-    WHERE NOT EXISTS (SELECT 1 FROM {batch} AS b WHERE b.city = t.city AND b.{key} = t.{key})
+    WHERE NOT EXISTS (SELECT 1 FROM {batch} AS b WHERE b.city = t.city AND b.observed_at = t.observed_at)
     UNION ALL
     SELECT * FROM {batch}"""
 
@@ -99,9 +58,6 @@ STG_WEATHER_LOCATIONS_SQL = _LOCATIONS
 CITY_DIMENSION_SQL = _LOCATIONS
 
 WEATHER_HOURLY_FIRST_BUILD_SQL = _hourly()
-WEATHER_DAILY_FIRST_BUILD_SQL = f"WITH hourly AS ({_hourly()}) {_daily('hourly')}"
-WEATHER_DAILY_FROM_BRONZE_SQL = WEATHER_DAILY_FIRST_BUILD_SQL
-
 _PRIOR_WHERE = f"dt <= '{CUT}'"
 _PRIOR_HOURLY = f"t0 AS ({_hourly(_PRIOR_WHERE)})"
 
@@ -109,30 +65,12 @@ WEATHER_HOURLY_LOOKBACK_RUN_SQL = f"""
 WITH {_PRIOR_HOURLY},
 bound AS (SELECT strftime(max(observed_date) - INTERVAL 3 DAY, '%Y-%m-%d') AS b FROM t0),
 batch AS ({_hourly("dt >= (SELECT b FROM bound)")})
-{_UPSERT.format(target='t0', batch='batch', key='observed_at')}"""
+{_UPSERT.format(target='t0', batch='batch')}"""
 
 WEATHER_HOURLY_BACKFILL_RUN_SQL = f"""
 WITH {_PRIOR_HOURLY},
 batch AS ({_hourly(f"dt BETWEEN '{BACKFILL_START}' AND '{BACKFILL_END}'")})
-{_UPSERT.format(target='t0', batch='batch', key='observed_at')}"""
-
-WEATHER_DAILY_LOOKBACK_RUN_SQL = f"""
-WITH {_PRIOR_HOURLY},
-d0 AS ({_daily('t0')}),
-hbound AS (SELECT strftime(max(observed_date) - INTERVAL 3 DAY, '%Y-%m-%d') AS b FROM t0),
-hbatch AS ({_hourly("dt >= (SELECT b FROM hbound)")}),
-h1 AS ({_UPSERT.format(target='t0', batch='hbatch', key='observed_at')}),
-dbound AS (SELECT max(observed_date) - INTERVAL 3 DAY AS g FROM d0),
-dbatch AS ({_daily("(SELECT * FROM h1 WHERE observed_date >= (SELECT g FROM dbound))")})
-{_UPSERT.format(target='d0', batch='dbatch', key='observed_date')}"""
-
-WEATHER_DAILY_BACKFILL_RUN_SQL = f"""
-WITH {_PRIOR_HOURLY},
-d0 AS ({_daily('t0')}),
-hbatch AS ({_hourly(f"dt BETWEEN '{BACKFILL_START}' AND '{BACKFILL_END}'")}),
-h1 AS ({_UPSERT.format(target='t0', batch='hbatch', key='observed_at')}),
-dbatch AS ({_daily(f"(SELECT * FROM h1 WHERE observed_date BETWEEN DATE '{BACKFILL_START}' AND DATE '{BACKFILL_END}')")})
-{_UPSERT.format(target='d0', batch='dbatch', key='observed_date')}"""
+{_UPSERT.format(target='t0', batch='batch')}"""
 
 CHECK_ONE_ROW_PER_CITY_HOUR_SQL = f"""
 WITH h AS ({WEATHER_HOURLY_LOOKBACK_RUN_SQL})
@@ -164,14 +102,6 @@ SELECT weather_code, count(*) AS rows_found FROM ({_hourly()}) AS h
 WHERE weather_code IS NOT NULL AND weather_code NOT IN (SELECT weather_code FROM weather_codes)
 GROUP BY weather_code"""
 
-CHECK_CITY_RELATIONSHIPS_SQL = f"""
-WITH h AS ({_hourly()}), d AS ({_daily('h')}), loc AS ({_LOCATIONS})
-SELECT 'hourly_city' AS check_name, city, count(*) AS rows_found FROM h
-WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM loc WHERE city IS NOT NULL) GROUP BY city
-UNION ALL
-SELECT 'daily_city', city, count(*) FROM d
-WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM loc WHERE city IS NOT NULL) GROUP BY city"""
-
 CHECK_CITY_REGION_VALUES_SQL = f"""
 SELECT region, count(*) AS rows_found FROM ({_LOCATIONS})
 WHERE region IS NOT NULL AND region NOT IN ('Norte', 'Nordeste', 'Centro-Oeste', 'Sudeste', 'Sul')
@@ -185,35 +115,6 @@ UNION ALL SELECT 'city_unique', city, count(*) FROM s WHERE city IS NOT NULL GRO
 UNION ALL SELECT 'state_not_null', city, count(*) FROM s WHERE state IS NULL GROUP BY city
 UNION ALL SELECT 'region_not_null', city, count(*) FROM s WHERE region IS NULL GROUP BY city"""
 
-CHECK_DAYS_COMPLETE_SQL = f"""
-WITH d AS ({WEATHER_DAILY_FIRST_BUILD_SQL}),
-days AS (SELECT CAST(unnest(generate_series(DATE '2026-05-01', DATE '2026-05-28', INTERVAL 1 DAY)) AS DATE) AS observed_date),
-w AS (SELECT * FROM d WHERE observed_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-28')
-SELECT observed_date, 'dia sem dados na gold' AS problem, CAST(NULL AS VARCHAR) AS city, CAST(NULL AS BIGINT) AS hours_observed
-FROM days WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.observed_date = days.observed_date)
-UNION ALL
-SELECT observed_date, 'cidade sem as 24 horas', city, hours_observed FROM w WHERE hours_observed <> 24"""
-
-CHECK_DAYS_COMPLETE_LATEST_SQL = f"""
-WITH d AS ({WEATHER_DAILY_FIRST_BUILD_SQL}), l AS (SELECT max(observed_date) AS m FROM d)
-SELECT observed_date, 'cidade sem as 24 horas' AS problem, city, hours_observed
-FROM d WHERE observed_date = (SELECT m FROM l) AND hours_observed <> 24
-UNION ALL
-SELECT CAST(NULL AS DATE), 'dia sem dados na gold', CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT)
-WHERE (SELECT m FROM l) IS NULL"""
-
-CITY_DAY_COMPLETENESS_SQL = f"""
-WITH d AS ({WEATHER_DAILY_FIRST_BUILD_SQL}),
-cities AS (SELECT DISTINCT city FROM ({_LOCATIONS}) WHERE city IS NOT NULL),
-mine AS (SELECT d.* FROM d JOIN cities USING (city)),
-spans AS (SELECT city, min(observed_date) AS lo, max(observed_date) AS hi FROM mine GROUP BY city),
-days AS (SELECT city, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS observed_date FROM spans),
-filled AS (
-    SELECT days.city, days.observed_date, CAST(coalesce(sum(mine.hours_observed), 0) AS BIGINT) AS hours_observed
-    FROM days LEFT JOIN mine ON mine.city = days.city AND mine.observed_date = days.observed_date
-    GROUP BY days.city, days.observed_date)
-SELECT city, observed_date, hours_observed, 24 - hours_observed AS missing_hours FROM filled WHERE hours_observed <> 24"""
-
 LATE_READING_AUDIT_SQL = """
 WITH r AS (SELECT dt, city, date_diff('day', CAST(observed_at AS DATE), CAST(dt AS DATE)) AS lateness
            FROM weather_hourly WHERE observed_at IS NOT NULL)
@@ -222,39 +123,6 @@ SELECT dt, count(*) AS rows_loaded, count(*) FILTER (WHERE lateness > 3) AS late
        count(DISTINCT city) FILTER (WHERE lateness > 3) AS late_cities
 FROM r GROUP BY dt"""
 
-WEATHER_REPORT_SQL = f"""
-WITH d AS ({WEATHER_DAILY_FIRST_BUILD_SQL}), c AS ({_LOCATIONS})
-SELECT d.observed_date, c.region, d.city, d.temperature_max_c, d.precipitation_total_mm, d.most_severe_weather_description
-FROM d JOIN c ON d.city = c.city
-ORDER BY d.observed_date DESC, c.region ASC NULLS FIRST, d.city ASC NULLS FIRST"""
-
-INCREMENTAL_DRIFT_SQL = f"""
-WITH a AS ({WEATHER_DAILY_LOOKBACK_RUN_SQL}), b AS ({WEATHER_DAILY_FIRST_BUILD_SQL}),
-pairs AS (
-    SELECT coalesce(a.city, b.city) AS city, coalesce(a.observed_date, b.observed_date) AS observed_date,
-           CASE WHEN b.observed_date IS NULL THEN 'only_incremental'
-                WHEN a.observed_date IS NULL THEN 'only_full'
-                WHEN a.hours_observed IS DISTINCT FROM b.hours_observed
-                  OR a.temperature_min_c IS DISTINCT FROM b.temperature_min_c
-                  OR a.temperature_max_c IS DISTINCT FROM b.temperature_max_c
-                  OR a.temperature_avg_c IS DISTINCT FROM b.temperature_avg_c
-                  OR a.precipitation_total_mm IS DISTINCT FROM b.precipitation_total_mm
-                  OR a.hours_with_precipitation IS DISTINCT FROM b.hours_with_precipitation
-                  OR a.humidity_avg_pct IS DISTINCT FROM b.humidity_avg_pct
-                  OR a.wind_speed_max_kmh IS DISTINCT FROM b.wind_speed_max_kmh
-                  OR a.most_severe_weather_code IS DISTINCT FROM b.most_severe_weather_code
-                  OR a.most_severe_weather_description IS DISTINCT FROM b.most_severe_weather_description
-                THEN 'differs' END AS status,
-           a.hours_observed AS hours_incremental, b.hours_observed AS hours_full
-    FROM a FULL OUTER JOIN b ON a.city IS NOT DISTINCT FROM b.city AND a.observed_date = b.observed_date),
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY city, observed_date
-        ORDER BY CASE status WHEN 'differs' THEN 3 WHEN 'only_incremental' THEN 2 ELSE 1 END DESC,
-                 hours_incremental DESC NULLS LAST, hours_full DESC NULLS LAST) AS rn
-    FROM pairs WHERE status IS NOT NULL)
-SELECT city, observed_date, status, hours_incremental, hours_full FROM ranked WHERE rn = 1"""
-
 CITY_LOCATION_CHANGES_SQL = """
 WITH v AS (SELECT city, count(DISTINCT (state, region, latitude, longitude)) AS versions,
                   count(DISTINCT dt) AS snapshots, min(dt) AS first_dt, max(dt) AS last_dt

@@ -10,6 +10,8 @@ schedule would.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from .models import (DAILY_COLUMNS, city_dimension as city_dimension_rows, daily
                      hourly_from_staged, stage_weather_hourly as stage_hourly_rows,
                      stage_weather_locations as stage_location_rows, weather_report as weather_report_rows)
 from .pipeline import WeatherPipeline, WeatherTables
+from .quarantine import quarantined_readings, split_readings
+
+log = logging.getLogger(__name__)
 
 #: Load day up to which the prior state of an incremental job is built.
 DEFAULT_CUT = "2026-05-20"
@@ -276,3 +281,32 @@ def incremental_drift(spark: SparkSession, lake_dir: str, cut: str = DEFAULT_CUT
     """City-days where the incrementally maintained summary disagrees with a full rebuild."""
     incremental = weather_daily_lookback_run(spark, lake_dir, cut=cut)
     return wc.incremental_drift(incremental, daily_rows(spark, lake_dir))
+
+
+def city_hours_missing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per city and day, the hours of the day without a reading, so that a completeness alert can name them."""
+    return wc.city_hours_missing(LakeFolder(lake_dir).bronze(spark, "weather_hourly"))
+
+
+# -- repair and quarantine --------------------------------------------------
+
+def weather_drift_repair(spark: SparkSession, lake_dir: str, cut: str = DEFAULT_CUT, lookback_days: int = 3) -> DataFrame:
+    """Repair the days that late readings left wrong in the incrementally maintained tables; returns the daily table.
+
+    Starts from the tables as a lookback run after ``cut`` leaves them.
+    """
+    p = pipeline(spark, lake_dir, "drift-repair", RunConfig(lookback_days=lookback_days))
+    p.hourly_first_build(up_to_dt=cut)
+    p.daily_first_build()
+    p.hourly_incremental()
+    p.daily_incremental()
+    log.info("repaired days: hourly %s, daily %s", p.hourly_repair(), p.daily_repair())
+    return p.daily_table()
+
+
+def weather_readings_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Split raw readings into a clean table and a quarantine; returns the quarantined ones with their reasons."""
+    lake, path = LakeFolder(lake_dir), f"{new_run_folder(spark, 'quarantine')}/silver/weather_readings"
+    split_readings(lake.bronze(spark, "weather_hourly"), lake.seed(spark, "weather_codes"),
+                   stg_weather_locations(spark, lake_dir), path)
+    return quarantined_readings(spark, path)

@@ -10,7 +10,6 @@ they were, so a run that stopped half-way is repaired by running it again.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -18,14 +17,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...operators.aggregations import high_water_value
-from ...operators.incremental import incremental_rollup, lookback_bound
+from ...operators.incremental import incremental_rollup, lookback_bound, newest_day, repair_days
 from ...operators.quality import (ERROR, Check, RowChecks, check_not_null, check_unique, count_failures,
                                   range_violation, report_rows)
 from ...session import RunConfig
 from ...sources.readers import LakeFolder
 from ...sources.sinks import merge_upsert, read_table, replace_table, write_day_partitioned
-from ...utils import path_exists
 from . import checks as wc
 from .models import (DAILY_COLUMNS, DAILY_KEYS, DAILY_SCHEMA, HOURLY_COLUMNS, HOURLY_KEYS, HOURLY_SCHEMA,
                      city_dimension, daily_rollup, hourly_from_staged, stage_weather_hourly, stage_weather_locations)
@@ -56,18 +53,6 @@ class WeatherTables:
         return f"{self.root}/silver/weather_codes"
 
 
-def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
-def table_max_date(spark: SparkSession, path: str, col: str = "observed_date",
-                   schema=None) -> dt.date | None:
-    """Newest date of a stored day-partitioned table; None when absent or empty."""
-    if not path_exists(spark, path):
-        return None
-    return high_water_value(read_table(spark, path, schema=schema), col)
-
-
 @dataclass
 class WeatherPipeline:
     """Builds of the weather domain over one lake and one set of stored tables."""
@@ -114,12 +99,12 @@ class WeatherPipeline:
         """Raw load partitions an incremental hourly run reads; None means all (first build)."""
         if self.config.full_refresh:
             return None
-        newest = table_max_date(self.spark, self.tables.hourly, schema=HOURLY_SCHEMA)
+        newest = newest_day(self.spark, self.tables.hourly)
         if newest is None:
             return None
         if self.config.window:
             return self.config.window
-        return (lookback_bound(_as_date(newest), self.config.lookback_days).isoformat(), None)
+        return (lookback_bound(newest, self.config.lookback_days).isoformat(), None)
 
     def hourly_incremental(self, staged: DataFrame | None = None,
                            extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -141,12 +126,7 @@ class WeatherPipeline:
         columns = HOURLY_COLUMNS + list(extra_columns)
         if dt_range is None:
             return write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS).select(*columns)
-        # Deduplication keeps every observed day of the batch, so the days it
-        # touches come straight from the raw rows, without deduplicating twice.
-        days = [r[0] for r in src.where(F.col("observed_at").isNotNull())
-                .select(F.to_date("observed_at").alias("d")).distinct().collect()]
-        return merge_upsert(self.spark, self.tables.hourly, rows, HOURLY_KEYS, "observed_date",
-                            columns=columns, schema=None if extra_columns else HOURLY_SCHEMA, touched=days)
+        return merge_upsert(self.spark, self.tables.hourly, rows, HOURLY_KEYS, "observed_date", columns=columns)
 
     # -- daily table ------------------------------------------------------
     def daily_first_build(self) -> DataFrame:
@@ -164,7 +144,7 @@ class WeatherPipeline:
         return incremental_rollup(
             self.spark, self.hourly_table(), self.tables.daily, lambda rows: daily_rollup(rows, codes), DAILY_KEYS,
             window=self.config.window, lookback_days=self.config.lookback_days,
-            full_refresh=self.config.full_refresh, columns=DAILY_COLUMNS, schema=DAILY_SCHEMA)
+            full_refresh=self.config.full_refresh, columns=DAILY_COLUMNS)
 
     def hourly_table(self) -> DataFrame:
         """The stored hourly table (standard columns, read with its declared schema)."""
@@ -173,6 +153,23 @@ class WeatherPipeline:
     def daily_table(self) -> DataFrame:
         return read_table(self.spark, self.tables.daily, schema=DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
+    # -- repair -----------------------------------------------------------
+    def hourly_repair(self) -> list:
+        """Bring every day of the hourly table to the state of a full build; returns the days that were wrong."""
+        def rebuild(days):
+            staged = self.staged_hourly()
+            return self.hourly_rows(staged=staged if days is None else staged.where(F.to_date("observed_at").isin(days)))
+
+        return repair_days(self.spark, self.tables.hourly, rebuild, HOURLY_KEYS)
+
+    def daily_repair(self) -> list:
+        """Bring every day of the daily table to what the hourly table says; returns the days that were wrong."""
+        def rebuild(days):
+            hourly = self.hourly_table()
+            return daily_rollup(hourly if days is None else hourly.where(F.col("observed_date").isin(days)), self.codes())
+
+        return repair_days(self.spark, self.tables.daily, rebuild, ["city"])
+
     # -- city dimension ---------------------------------------------------
     def city_dimension_build(self) -> DataFrame:
         """Replace the whole city dimension from the latest location rows."""

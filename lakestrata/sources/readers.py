@@ -9,6 +9,7 @@ partition filter (folders) or a pushed Parquet filter (column statistics).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,26 +73,19 @@ def filter_dt(df: DataFrame, dt_range: tuple[str | None, str | None] | None) ->
     return df if cond is None else df.where(cond)
 
 
-def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def load_seed(spark: SparkSession, path: str, schema: T.StructType, blank_to_null: Sequence[str] = ()) -> DataFrame:
     """Load a reference list with its declared types.
 
     CSV files are read with a header, quoted fields and empty fields as NULL;
-    Parquet files are projected onto the schema. Text is not trimmed, but a
-    field that is blank (empty or only spaces) loads as NULL, as an empty CSV
-    field would.
+    Parquet files are read under the schema. Text is kept as it is, but in the
+    columns ``blank_to_null`` a text of spaces alone, or none, becomes NULL.
     """
     if path.lower().endswith(".csv"):
         df = (spark.read.schema(schema).option("header", True).option("quote", '"')
               .option("escape", '"').option("mode", "FAILFAST").csv(path))
     else:
         df = read_parquet_with_schema(spark, path, schema)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.when(F.trim(c) == F.lit(""), F.lit(None).cast(T.StringType())).otherwise(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.withColumns({c: F.when(F.trim(c) != "", F.col(c)) for c in blank_to_null})
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -123,4 +117,4 @@ class LakeFolder:
 
     def seed(self, spark: SparkSession, name: str) -> DataFrame:
         schema, _ = schemas.REFERENCE_LISTS[name]
-        return load_seed(spark, self.path(name), schema)
+        return load_seed(spark, self.path(name), schema, schemas.BLANK_MEANS_NONE.get(name, ()))

@@ -78,3 +78,6 @@ REFERENCE_LISTS = {
     "country_code_crosswalk": (COUNTRY_CODE_CROSSWALK, ("world_bank_iso3",)),
     "indicator_catalog": (INDICATOR_CATALOG, ("indicator_id", "column_name")),
 }
+
+#: Text columns of reference lists in which a blank means "none" and loads as NULL.
+BLANK_MEANS_NONE = {"country_code_crosswalk": ("rest_countries_alpha_3",)}

@@ -1,11 +1,10 @@
 """Writing model tables: whole replacement, day-partitioned layout and keyed upserts.
 
-Tables are Parquet folders addressed by path, or catalog tables addressed by
-name. Plain Parquet has no MERGE, so the keyed upsert is expressed with
-DataFrame operations: read only the partitions the batch touches, drop the
-target rows whose key the batch carries (anti join), add the batch, and
-overwrite just those partitions (dynamic partition overwrite). Partitions the
-batch does not touch keep their files.
+Tables are Parquet folders addressed by path (see :mod:`.table_folders`). A
+whole replacement writes a new version beside the old one. Plain Parquet has no
+MERGE, so a keyed upsert reads only the partitions that the batch touches,
+lets one aggregate choose between the stored and the new row of each key, and
+overwrites just those partitions. Others keep their files.
 
 Reading and overwriting the same partitions in one job is safe: a dynamic
 overwrite writes new files to a staging folder and swaps the partition
@@ -18,15 +17,14 @@ already holds it is the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import shared_folder
-from ..utils import all_not_null, path_exists
+from ..utils import all_not_null
+from .table_folders import current_folder, load_columns, new_version, save_columns
 
 
 #: Marks stored rows that an upsert added although their key holds a NULL.
@@ -35,16 +33,15 @@ KEYLESS = "added_without_key"
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored table back, merging the schemas of old and new partitions.
+    """Read a stored table back; rows written before a column was added hold NULL in it.
 
-    Partitions written before a column was added lack it and read as NULL.
-    ``schema`` fixes the types of partition columns (a date stays a date);
+    The columns come from ``schema`` or from what the table has noted, so no
+    file is opened to find them; a table without either is inferred.
     ``columns`` fixes the output order.
     """
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
+    folder = current_folder(spark, path) or path
+    schema = schema or load_columns(spark, folder)
+    df = spark.read.schema(schema).parquet(folder) if schema else spark.read.option("mergeSchema", "true").parquet(folder)
     if columns is not None:
         df = df.select(*[c for c in columns if c in df.columns],
                        *[c for c in df.columns if c not in columns])
@@ -74,20 +71,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], clu
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  reads_target: bool = False, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Rebuild a whole table from ``df`` (static overwrite of every partition).
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a whole table by ``df``, atomically, and read it back.
 
-    ``df`` is written straight from its plan; a lost task recomputes from
-    the sources. When the plan reads the table it replaces
-    (``reads_target``), the rows are first checkpointed so the overwrite
-    never deletes files it still has to read. With ``partition_by`` and
-    ``cluster_by`` the rows are rebalanced by day before the write (see
-    :func:`write_partitioned`).
+    The rows go to a new version folder, which readers take once it is
+    complete; so ``df`` may read the table that it replaces, and a failed write
+    changes nothing. With ``partition_by`` and ``cluster_by`` the rows are
+    rebalanced by day before the write (see :func:`write_partitioned`).
     """
-    src = _stage(df) if reads_target else df
-    write_partitioned(src, path, partition_by, cluster_by if partition_by else ())
-    return read_table(df.sparkSession, path, columns=df.columns, schema=src.schema)
+    folder = new_version(path)
+    write_partitioned(df, folder, partition_by, cluster_by if partition_by else ())
+    save_columns(df.sparkSession, folder, T.StructType([T.StructField(f.name, f.dataType) for f in df.schema]))
+    return read_table(df.sparkSession, path, columns=df.columns)
 
 
 def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_date",
@@ -105,67 +100,47 @@ def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch, allowMissingColumns=True)
 
 
-def _read_grown(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """A stored table with all the columns it has gained; those in ``schema`` have its types."""
-    stored = read_table(spark, path).schema
-    declared = {f.name: f for f in schema} if schema else {}
-    fields = [declared.get(f.name, f) for f in stored]
-    if KEYLESS not in stored.names:
-        fields.append(T.StructField(KEYLESS, T.BooleanType()))
-    return read_table(spark, path, schema=T.StructType(fields))
-
-
 def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 partition_col: str, columns: Sequence[str] | None = None,
-                 schema: T.StructType | None = None, stage: bool = False,
-                 touched: Sequence | None = None) -> DataFrame:
-    """Upsert ``batch`` into the day-partitioned table at ``path`` by ``keys``.
-
-    ``schema`` is the stored table's schema when the caller knows it; reads
-    then skip inferring it from every file footer. ``stage`` checkpoints the
-    merged rows first, for a batch whose plan is costly to recompute.
-    ``touched`` lists the partition values the batch covers when the caller
-    can tell them cheaply (from raw rows or partition folders); otherwise
-    they are computed from the batch.
-
-    Target rows whose key equals a batch key are replaced by the batch row,
-    even when the batch row is older; other batch rows are added; nothing is
-    deleted. A NULL in a key equals nothing, so such rows are added; they are
-    marked in the stored column ``KEYLESS``, and a later batch that brings the
-    same key again replaces the marked rows, so a rerun changes nothing. The
-    key must determine ``partition_col`` (both are derived from the same
-    timestamp), so only partitions that the batch touches need rewriting.
-    New batch columns are added to the table; rows kept from before hold NULL.
-    Columns that only the table has keep their values, also in replaced rows.
+                 partition_col: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Upsert ``batch``, which holds each key once, into the day-partitioned table at ``path``.
+
+    The batch is computed once and stored in the shared folder; its days say
+    which partitions to read and rewrite. A stored row gives way to the batch
+    row with its key, even to an older one; other batch rows are added; nothing
+    is deleted. A NULL in a key equals nothing, so such rows are added; they
+    are marked in the stored column ``KEYLESS``, and a later batch that brings
+    the same key again replaces the marked rows, so a rerun changes nothing.
+    The key must determine ``partition_col``. New batch columns are added to
+    the table; columns that only the table has keep their values, also in
+    replaced rows.
 
     Returns the stored table read back.
     """
-    out_cols = list(columns) if columns is not None else None
-    if not path_exists(spark, path):
+    folder = current_folder(spark, path)
+    if folder is None:
         written = replace_table(batch, path, partition_by=[partition_col], cluster_by=keys)
-        return written.select(*out_cols) if out_cols else written
-
-    # Touched partitions: one value per day in the batch, a small list.
-    if touched is None:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    touched = [t for t in touched if t is not None]
-    if not touched:
-        return read_table(spark, path, columns=out_cols, schema=schema)
-    target = _read_grown(spark, path, schema)
-    target_touched = target.where(F.col(partition_col).isin(touched))
-    grown = [c for c in target.columns if c not in batch.columns and c != KEYLESS]
-    if grown:
-        batch = batch.join(target_touched.where(all_not_null(keys)).select(*keys, *grown), list(keys), "left")
-    batch = batch.withColumn(KEYLESS, F.when(~all_not_null(keys), F.lit(True)))
-    new = batch.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
-    replaced = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__new_{k}")) for k in keys])
-    kept = target_touched.join(new, replaced & (all_not_null(keys) | F.coalesce(F.col(KEYLESS), F.lit(False))), "left_anti")
-    merged = append_new_columns(kept, batch)
-    if out_cols is None:
-        out_cols = [c for c in target.columns if c not in (partition_col, KEYLESS)] + [partition_col]
-        out_cols += [c for c in merged.columns if c not in (*out_cols, KEYLESS)]
-    write_partitioned(_stage(merged) if stage else merged, path, [partition_col], keys, dynamic=True)
-    return _read_grown(spark, path, schema).select(*out_cols)
+        return written.select(*columns) if columns else written
+    target, batch = read_table(spark, path), _stage(batch)
+    days = [r[0] for r in batch.select(partition_col).distinct().collect() if r[0] is not None]
+    visible = [c for c in target.columns if c not in (partition_col, KEYLESS)] + [partition_col]
+    visible += [c for c in batch.columns if c not in visible]
+    if days:
+        keyless, marked = ~all_not_null(keys), F.coalesce(F.col(KEYLESS), F.lit(False))
+        old = target.where(F.col(partition_col).isin(days)).withColumn("__new", F.lit(False))
+        new = batch.withColumns({KEYLESS: F.when(keyless, F.lit(True)), "__new": F.lit(True)})
+        rows = append_new_columns(old, new)
+        # Stored rows with a NULL in their key form groups of their own and stay, unless an upsert added them.
+        alone = F.when(~F.col("__new") & keyless & ~marked, F.monotonically_increasing_id())
+        carried = [c for c in target.columns if c not in batch.columns and c != KEYLESS]
+        chosen = [c for c in rows.columns if c not in (*keys, *carried, "__new")]
+        merged = (rows.withColumn("__alone", alone).groupBy(*keys, "__alone")
+                  .agg(F.max_by(F.struct(*chosen), "__new").alias("__row"),
+                       *[F.first(c, ignorenulls=True).alias(c) for c in carried])
+                  .select(*keys, *carried, "__row.*").select(*visible, KEYLESS))
+        write_partitioned(merged, folder, [partition_col], keys, dynamic=True)
+        if set(merged.columns) != set(target.columns):
+            save_columns(spark, folder, merged.schema)
+    return read_table(spark, path).select(*(columns or visible))
 
 
 def write_to_layer(spark: SparkSession, df: DataFrame, layer: str | None, name: str,

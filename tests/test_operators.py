@@ -25,7 +25,7 @@ def test_seed_csv_with_header_quotes_and_empty_fields(spark, tmp_path):
     # Made-up rules for the test.
     path.write_text('world_bank_iso3,rest_countries_alpha_3,reason\n'
                     'AAA,,"no equivalent, on purpose"\nBBB,CCC,renamed\nDDD,  ,blank target\n', encoding="utf-8")
-    rows = load_seed(spark, str(path), COUNTRY_CODE_CROSSWALK).collect()
+    rows = load_seed(spark, str(path), COUNTRY_CODE_CROSSWALK, ["rest_countries_alpha_3"]).collect()
     assert [tuple(r) for r in rows] == [("AAA", None, "no equivalent, on purpose"), ("BBB", "CCC", "renamed"),
                                         ("DDD", None, "blank target")]
 

@@ -18,28 +18,17 @@ CASES = [
     (f"{W}.jobs", "stg_weather_locations", f"{W}.expected_sql", "STG_WEATHER_LOCATIONS_SQL"),
     (f"{W}.jobs", "city_dimension", f"{W}.expected_sql", "CITY_DIMENSION_SQL"),
     (f"{W}.jobs", "weather_hourly_first_build", f"{W}.expected_sql", "WEATHER_HOURLY_FIRST_BUILD_SQL"),
-    (f"{W}.jobs", "weather_daily_first_build", f"{W}.expected_sql", "WEATHER_DAILY_FIRST_BUILD_SQL"),
-    (f"{W}.jobs", "weather_daily_from_bronze", f"{W}.expected_sql", "WEATHER_DAILY_FROM_BRONZE_SQL"),
     (f"{W}.jobs", "weather_hourly_lookback_run", f"{W}.expected_sql", "WEATHER_HOURLY_LOOKBACK_RUN_SQL"),
     (f"{W}.jobs", "weather_hourly_backfill_run", f"{W}.expected_sql", "WEATHER_HOURLY_BACKFILL_RUN_SQL"),
-    (f"{W}.jobs", "weather_daily_lookback_run", f"{W}.expected_sql", "WEATHER_DAILY_LOOKBACK_RUN_SQL"),
-    (f"{W}.jobs", "weather_daily_backfill_run", f"{W}.expected_sql", "WEATHER_DAILY_BACKFILL_RUN_SQL"),
     (f"{W}.jobs", "check_one_row_per_city_hour", f"{W}.expected_sql", "CHECK_ONE_ROW_PER_CITY_HOUR_SQL"),
     (f"{W}.jobs", "weather_source_not_null", f"{W}.expected_sql", "WEATHER_SOURCE_NOT_NULL_SQL"),
     (f"{W}.jobs", "bronze_repeated_city_hours", f"{W}.expected_sql", "BRONZE_REPEATED_CITY_HOURS_SQL"),
     (f"{W}.jobs", "check_weather_ranges", f"{W}.expected_sql", "CHECK_WEATHER_RANGES_SQL"),
     (f"{W}.jobs", "check_weather_code_known", f"{W}.expected_sql", "CHECK_WEATHER_CODE_KNOWN_SQL"),
-    (f"{W}.jobs", "check_city_relationships", f"{W}.expected_sql", "CHECK_CITY_RELATIONSHIPS_SQL"),
     (f"{W}.jobs", "check_city_region_values", f"{W}.expected_sql", "CHECK_CITY_REGION_VALUES_SQL"),
     (f"{W}.jobs", "check_city_dimension_keys", f"{W}.expected_sql", "CHECK_CITY_DIMENSION_KEYS_SQL"),
-    (f"{W}.jobs", "check_days_complete", f"{W}.expected_sql", "CHECK_DAYS_COMPLETE_SQL"),
-    (f"{W}.jobs", "check_days_complete_latest", f"{W}.expected_sql", "CHECK_DAYS_COMPLETE_LATEST_SQL"),
-    (f"{W}.jobs", "city_day_completeness", f"{W}.expected_sql", "CITY_DAY_COMPLETENESS_SQL"),
     (f"{W}.jobs", "late_reading_audit", f"{W}.expected_sql", "LATE_READING_AUDIT_SQL"),
-    (f"{W}.jobs", "weather_report", f"{W}.expected_sql", "WEATHER_REPORT_SQL"),
-    (f"{W}.jobs", "incremental_drift", f"{W}.expected_sql", "INCREMENTAL_DRIFT_SQL"),
     ("lakestrata.streaming.jobs", "weather_hourly_stream_merge", f"{W}.expected_sql", "WEATHER_HOURLY_FIRST_BUILD_SQL"),
-    ("lakestrata.streaming.jobs", "weather_daily_stream_rollup", f"{W}.expected_sql", "WEATHER_DAILY_FIRST_BUILD_SQL"),
     (f"{L}.lake_jobs", "source_freshness", f"{L}.lake_expected_sql", "SOURCE_FRESHNESS_SQL"),
     (f"{L}.lake_jobs", "reference_lists_load", f"{L}.lake_expected_sql", "REFERENCE_LISTS_LOAD_SQL"),
     (f"{C}.jobs", "stg_rest_countries", f"{C}.expected_sql", "STG_REST_COUNTRIES_SQL"),

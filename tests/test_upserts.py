@@ -23,7 +23,7 @@ def test_a_gained_column_survives_ordinary_runs(spark):
     merge_upsert(spark, path, grown, ["city", "hour"], "day")
     plain = spark.createDataFrame([("A", 1, 1.7, "d1"), ("C", 1, 4.0, "d1")], SCHEMA)
     for _ in range(2):
-        merge_upsert(spark, path, plain, ["city", "hour"], "day", columns=SCHEMA.names, schema=SCHEMA)
+        merge_upsert(spark, path, plain, ["city", "hour"], "day", columns=SCHEMA.names)
     got = merge_upsert(spark, path, plain, ["city", "hour"], "day").select("city", "hour", "warmth", "felt")
     assert _rows(got) == sorted([("A", 1, 1.7, 9.0), ("A", 2, 2.0, None), ("B", 1, 3.0, 8.0), ("C", 1, 4.0, None)], key=str)
 
@@ -32,6 +32,6 @@ def test_reruns_add_no_rows_for_missing_keys(spark):
     path = tempfile.mkdtemp(prefix="keyless-") + "/t"
     replace_table(spark.createDataFrame([(None, 1, 1.0, "d1"), ("A", 1, 2.0, "d1")], SCHEMA), path, ["day"])
     batch = spark.createDataFrame([(None, 1, 1.0, "d1"), (None, 2, 5.0, "d1"), ("A", 1, 3.0, "d1")], SCHEMA)
-    runs = [_rows(merge_upsert(spark, path, batch, ["city", "hour"], "day", columns=SCHEMA.names, schema=SCHEMA)) for _ in range(3)]
+    runs = [_rows(merge_upsert(spark, path, batch, ["city", "hour"], "day", columns=SCHEMA.names)) for _ in range(3)]
     assert runs[0] == runs[1] == runs[2]
     assert runs[0] == sorted([(None, 1, 1.0, "d1"), (None, 1, 1.0, "d1"), (None, 2, 5.0, "d1"), ("A", 1, 3.0, "d1")], key=str)

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from lakestrata.functions.scalar import exact_mean, exact_sum
 from lakestrata.operators.incremental import source_freshness
 from lakestrata.plans.weather import checks as wc
 from lakestrata.plans.weather.models import (DAILY_COLUMNS, daily_rollup, hourly_from_staged,
@@ -17,6 +18,7 @@ from lakestrata.session import RunConfig
 from lakestrata.sources import schemas
 from lakestrata.sources.readers import LakeFolder
 from lakestrata.sources.sinks import merge_upsert, write_day_partitioned
+from lakestrata.sources.table_folders import current_folder
 
 D = dt.datetime
 
@@ -69,6 +71,14 @@ def test_mean_on_an_exact_tie_rounds_away_from_zero(spark):
     assert got == {"A": 20.2, "B": -20.2}
 
 
+def test_measures_are_rounded_once_after_adding_up(spark):
+    rows = spark.createDataFrame([("low", 0.0499999999), ("low", 0.0499999999), ("large", 100000000000.04), ("large", 100000000000.06),
+                                  ("huge", 1e300), ("huge", 2e300), ("many", 0.04), ("many", 0.04), ("none", None)], "k string, v double")
+    got = {r.k: (r.s, r.m) for r in rows.groupBy("k").agg(exact_sum("v").alias("s"), exact_mean("v").alias("m")).collect()}
+    assert got == {"low": (0.1, 0.0), "large": (200000000000.1, 100000000000.1), "huge": (3e300, 1.5e300), "many": (0.1, 0.0),
+                   "none": (None, None)}
+
+
 def test_nan_makes_mean_nan_and_wins_max(spark):
     rows = [("A", D(2026, 1, 1, 0), 1.0, 50.0, 0.0, float("nan"), 0, D(2026, 1, 1, 1), "2026-01-01"),
             ("A", D(2026, 1, 1, 1), 2.0, float("nan"), 0.0, 3.0, 0, D(2026, 1, 1, 2), "2026-01-01")]
@@ -179,13 +189,13 @@ def test_upsert_replaces_only_batch_keys_and_keeps_other_partitions(spark):
                                     ("A", D(2026, 1, 2, 0), 3.0, d2), (None, D(2026, 1, 1, 0), 4.0, d1)], schema)
     path = f"{root}/t"
     write_day_partitioned(target, path)
-    untouched = sorted(os.listdir(f"{path}/observed_date=2026-01-02"))
+    untouched = sorted(os.listdir(f"{current_folder(spark, path)}/observed_date=2026-01-02"))
     batch = spark.createDataFrame([("A", D(2026, 1, 1, 0), 0.5, d1), (None, D(2026, 1, 1, 0), 5.0, d1)], schema)
     out = merge_upsert(spark, path, batch, ["city", "observed_at"], "observed_date")
     got = sorted((r["city"] or "", r["observed_at"], r["v"]) for r in out.collect())
     assert got == [("", D(2026, 1, 1, 0), 4.0), ("", D(2026, 1, 1, 0), 5.0), ("A", D(2026, 1, 1, 0), 0.5),
                    ("A", D(2026, 1, 2, 0), 3.0), ("B", D(2026, 1, 1, 0), 2.0)]
-    assert sorted(os.listdir(f"{path}/observed_date=2026-01-02")) == untouched
+    assert sorted(os.listdir(f"{current_folder(spark, path)}/observed_date=2026-01-02")) == untouched
 
 
 def _pipeline(spark, lake, tables, **config):
