@@ -251,7 +251,7 @@ def _search(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     texts, keys = docs.mapInArrow(name, "node long, text string"), ["block", "part", "chunk"]
-    return (wanted.join(texts, "node").select(*keys, "asks", "node", "text").repartition(*keys)
+    return (wanted.join(texts.hint("merge"), "node").select(*keys, "asks", "node", "text").repartition(*keys)
             .sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long"))
 
 
@@ -272,7 +272,7 @@ def _every(parts: str) -> Column:
 def _pairs_to_search(pairs: DataFrame) -> DataFrame:
     """Each ``a`` of ``pairs`` asks, in blocks, for its candidates ``b``."""
     rows = pairs.select(F.col("a").alias("block"), F.col("b").alias("node"), F.col("size_b").alias("size"))
-    rows = stored(rows.join(_parts(rows, "parts"), "block").select("block", _part("parts", 1).alias("part"), "node"))
+    rows = stored(rows.join(_parts(rows, "parts").hint("merge"), "block").select("block", _part("parts", 1).alias("part"), "node"))
     return (rows.withColumn("asks", F.lit(False))
             .union(rows.select("block", "part", F.col("block").alias("node"), F.lit(True)).distinct())
             .select("block", "part", F.lit(-1).alias("chunk"), "asks", "node"))
@@ -280,13 +280,13 @@ def _pairs_to_search(pairs: DataFrame) -> DataFrame:
 
 def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Searches between the parts of a bundle: whatever links don't join to its largest group asks in all other parts."""
-    rows = stored(placed.where("parts > 1").join(nodes, "node", "left").withColumn("group", F.coalesce("component", "node")))
+    rows = stored(placed.where("parts > 1").join(nodes.hint("merge"), "node", "left").withColumn("group", F.coalesce("component", "node")))
     largest = (rows.groupBy("block", "group").agg(F.count("*").alias("n")).groupBy("block")
                .agg(F.max(F.struct("n", "group")).getField("group").alias("largest")))
-    asking = stored(rows.join(largest, "block").where("group <> largest"))
+    asking = stored(rows.join(largest.hint("merge"), "block").where("group <> largest"))
     chunks = stored(_parts(asking, "chunks"))
-    return (rows.join(chunks, "block").select("block", "part", _every("chunks").alias("chunk"), F.lit(False).alias("asks"), "node")
-            .union(asking.join(chunks, "block").withColumn("chunk", _part("chunks", 2)).withColumn("other", _every("parts"))
+    return (rows.join(chunks.hint("merge"), "block").select("block", "part", _every("chunks").alias("chunk"), F.lit(False).alias("asks"), "node")
+            .union(asking.join(chunks.hint("merge"), "block").withColumn("chunk", _part("chunks", 2)).withColumn("other", _every("parts"))
                    .where("other <> part").select("block", "other", "chunk", F.lit(True), "node")))
 
 
@@ -303,34 +303,34 @@ def similar_documents(docs: DataFrame, most_frequent: int = 100_000) -> DataFram
     facts = stored(_describe(docs, most_frequent))
     frequent = _most_frequent(facts.where("node is null").groupBy("shingle").agg(F.sum("size").alias("n")), most_frequent)
     lists = stored(_shared_only(_first_shingles(docs, frequent)))
-    sizes = lists.select("node", "size").distinct()
+    sizes = stored(lists.select("node", "size").distinct())
     bundles = connected_components(_enough(
-        lists.where("node <> lead").join(sizes.select(F.col("node").alias("lead"), F.col("size").alias("lead_size")), "lead")
+        lists.where("node <> lead").join(sizes.select(F.col("node").alias("lead"), F.col("size").alias("lead_size")).hint("merge"), "lead")
         .select(F.col("lead").alias("a"), F.col("node").alias("b"), F.col("lead_size").alias("size_a"),
                 F.col("size").alias("size_b")), _LOOSE))
-    placed = bundles.join(sizes, "node").withColumnRenamed("component", "block")
-    placed = stored(placed.join(_parts(placed, "parts"), "block").withColumn("part", _part("parts", 0)))
+    placed = bundles.join(sizes.hint("merge"), "node").withColumnRenamed("component", "block")
+    placed = stored(placed.join(_parts(placed, "parts").hint("merge"), "block").withColumn("part", _part("parts", 0)))
     together = placed.select("block", "part", F.lit(-2).alias("chunk"), F.lit(False).alias("asks"), "node")
     links = stored(_search(docs, together.union(_pairs_to_search(stored(_between(lists, bundles))))))
     nodes = connected_components(links)
     across = stored(_across(placed, nodes))
     if not across.isEmpty():
         nodes = connected_components(links.union(_search(docs, across)))
-    rows = facts.where("node is not null").join(nodes, "node", "left")
+    rows = facts.where("node is not null").join(nodes.hint("merge"), "node", "left")
     group = F.coalesce("component", "node")
     least = rows.where("size > 0").groupBy(group.alias("group")).agg(F.min("doc_id").alias("least"))
-    return (rows.withColumn("group", F.when(F.col("size") > 0, group)).join(least, "group", "left")
+    return (rows.withColumn("group", F.when(F.col("size") > 0, group)).join(least.hint("merge"), "group", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")))
 
 
 def _between(lists: DataFrame, bundles: DataFrame) -> DataFrame:
     """Candidate pairs ``a, b, size_b`` of different bundles."""
-    rows = stored(lists.join(bundles, "node", "left").select("shingle", "node", "size", F.coalesce("component", "node").alias("component")))
+    rows = stored(lists.join(bundles.hint("merge"), "node", "left").select("shingle", "node", "size", F.coalesce("component", "node").alias("component")))
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rows = rows.join(mixed.select("shingle"), "shingle", "left_semi")
+    rows = rows.join(mixed.select("shingle").hint("merge"), "shingle", "left_semi")
     a, b = (rows.select("shingle", F.col("node").alias(n), F.col("size").alias(f"size_{n}"),
                         F.col("component").alias(f"component_{n}")) for n in "ab")
-    return _enough(a.join(b, "shingle").where("a < b and component_a <> component_b"
+    return _enough(a.join(b.hint("merge"), "shingle").where("a < b and component_a <> component_b"
                                               f" and {DENOMINATOR} * size_a >= {NUMERATOR} * size_b"
                                               f" and {DENOMINATOR} * size_b >= {NUMERATOR} * size_a"))
 
