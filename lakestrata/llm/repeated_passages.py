@@ -46,11 +46,11 @@ class _Rolling:
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Stretches of all ``texts``: text, first string, number of strings, anchor, and hashes of anchor and context."""
+    """Stretches of all ``texts``: text, first string, number of strings, anchor, and hashes of anchor, stretch and context."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, none, *[none.view(np.uint64)] * 3
     rolling = _Rolling(data)
     at = np.arange(len(data) - GRAM + 1)
     value, place, width = rolling(at, at + GRAM), at.astype(np.int32), 1
@@ -70,8 +70,8 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     left, right = rolling(np.maximum(anchor - _BESIDE, start), anchor), rolling(
         anchor + GRAM, np.minimum(anchor + GRAM + _BESIDE, ends[text]))
     whole = scramble(rolling(first, first + count + LENGTH - 1) + (anchor - first).astype(np.uint64))
-    context = whole << np.uint64(32) | (left & np.uint64(0xFFFF)) << np.uint64(16) | right & np.uint64(0xFFFF)
-    return text, first - start, count, anchor - start, value[first], context
+    context = (left & np.uint64(0xFFFF)) << np.uint64(16) | right & np.uint64(0xFFFF)
+    return text, first - start, count, anchor - start, value[first], whole, context
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
@@ -79,14 +79,14 @@ def _anchors(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for a, b in by_size(pc.binary_length(batch.column(2)).to_pylist(), 1 << 20):
                 texts = [t.encode() for t in batch.column(2).slice(a, b - a).to_pylist()]
-                text, first, count, anchor, gram, context = stretches(texts)
+                text, first, count, anchor, gram, whole, context = stretches(texts)
                 ids, versions = (batch.column(k).slice(a, b - a).take(pa.array(text)) for k in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)), ids,
-                     versions, pa.array(first << 14 | count << 7 | anchor - first)],
-                    ["gram", "context", "doc_id", "version", "place"])
+                    [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), ids,
+                     versions, pa.array(first << 14 | count << 7 | anchor - first), pa.array(context.view(np.int64))],
+                    ["gram", "whole", "doc_id", "version", "place", "context"])
 
-    return docs.mapInArrow(run, "gram long, context long, doc_id long, version long, place long")
+    return docs.mapInArrow(run, "gram long, whole long, doc_id long, version long, place long, context long")
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
@@ -100,8 +100,8 @@ def _compare_stretches(anchors: DataFrame) -> DataFrame:
         waiting = None  # the last row, with whether it is repeated and shares its anchor with the row before
 
         def out(rows: np.ndarray, repeated: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([*(pa.array(r[shared]) for r in rows), pa.array(repeated[shared])],
-                                              ["gram", "context", "doc_id", "version", "place", "repeated"])
+            return pa.RecordBatch.from_arrays([*(pa.array(r[shared]) for r in np.delete(rows, 1, axis=0)), pa.array(repeated[shared])],
+                                              ["gram", "doc_id", "version", "place", "context", "repeated"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -119,8 +119,8 @@ def _compare_stretches(anchors: DataFrame) -> DataFrame:
         if waiting is not None:
             yield out(*waiting)
 
-    return (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "version", "place")
-            .mapInArrow(run, "gram long, context long, doc_id long, version long, place long, repeated boolean"))
+    return (anchors.repartition("gram").sortWithinPartitions("gram", "whole", "doc_id", "version", "place")
+            .mapInArrow(run, "gram long, doc_id long, version long, place long, context long, repeated boolean"))
 
 
 def multikey_order(keys: list[np.ndarray]) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from lakestrata.llm.exact_copies import drop_copies, label_copies
-from lakestrata.llm.repeated_passages import LENGTH, multikey_order, remove_repeated_passages
+from lakestrata.llm.repeated_passages import LENGTH, multikey_order, remove_repeated_passages, stretches
 from lakestrata.llm.similar_documents import keep_one_of_similar, similar_documents
 
 ODD = [(900, None), (901, ""), (902, "  \n"), (903, "One"), (904, "one"), (904, "one"), (905, "a b c"), (906, "a b  c"), (None, "x y")]
@@ -105,6 +105,13 @@ def test_many_texts_without_an_id_keep_apart(spark):
     assert all(t.startswith(got[len(t)]) and len(got[len(t)]) > len(t) - 10 for t in own if t not in whole)
 
 
+def test_different_stretches_around_a_common_passage_differ():
+    letters = np.random.default_rng(7).integers(97, 123, (20, 5000, 200), dtype=np.uint8)
+    letters[:, :, 80:120] = np.frombuffer(b"forty bytes that all of these texts have", np.uint8)
+    found = np.concatenate([stretches([t.tobytes() for t in part])[5] for part in letters])
+    assert len(found) > 100_000 and len(np.unique(found)) == len(found)
+
+
 def test_multikey_order():
     keys = [np.random.default_rng(i).integers(0, 3, 500) for i in range(4)]
     assert (np.stack(keys)[:, multikey_order(keys)] == np.stack(keys)[:, np.lexsort(keys[::-1])]).all()
