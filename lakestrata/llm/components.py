@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.common import stored
+from lakestrata.llm.common import stored_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,8 +14,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round maps each node to its least neighbour and joins what has become
     one node, until no link is left. Ids that are spread at random, such as
     hashes, need few rounds. Repeated links and links to oneself do no harm.
-    Joins merge sorted rows, so the driver builds no table to broadcast.
+    Joins merge sorted rows, so the driver builds no table to broadcast. Each
+    round starts from plain files: a checkpointed table keeps what Spark knows
+    about its plan, which would grow several times over with each round.
     """
+    def stored(df: DataFrame) -> DataFrame:
+        return stored_table(df, "components")
+
     links = stored(links.where("a <> b").select("a", "b").distinct())
     steps = []
     while not links.isEmpty():
