@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,24 +68,27 @@ def percent_of(part: ColumnLike, whole: ColumnLike, digits: int = 1) -> Column:
     return F.signum(num) * F.signum(den) * steps.cast("double") / float(10**digits)
 
 
-def _rounded_once(col: ColumnLike, kind: str, digits: int) -> Column:
+def _rounded_once(col: ColumnLike, kind: str, digits: int, window: WindowSpec | None = None) -> Column:
+    def total_of(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
     c, decimal = _c(col), T.DecimalType(38, 18)
     # Doubles are taken as the decimals they print as. NaN, infinities and numbers of 16 digits and more before the
     # point, which have hardly any decimals to round, are added up as doubles, where NaN wins.
     fits = F.abs(c) < F.lit(1e15)
     exact, plain = (F.try_sum, F.sum) if kind == "sum" else (F.try_avg, F.avg)
-    total = F.round(exact(F.when(fits, c).cast(decimal)), digits).cast("double")
-    return F.when(F.count_if(~fits) > 0, F.round(plain(c), digits)).otherwise(F.coalesce(total, F.round(plain(c), digits)))
+    total, rough = F.round(total_of(exact(F.when(fits, c).cast(decimal))), digits).cast("double"), F.round(total_of(plain(c)), digits)
+    return F.when(total_of(F.count_if(~fits)) > 0, rough).otherwise(F.coalesce(total, rough))
 
 
-def exact_sum(col: ColumnLike, digits: int = 1) -> Column:
-    """Aggregate: the sum, rounded once, half away from zero, to ``digits`` decimals.
+def exact_sum(col: ColumnLike, digits: int = 1, window: WindowSpec | None = None) -> Column:
+    """Aggregate (over ``window``, if given): the sum, rounded once, half away from zero, to ``digits`` decimals.
 
     Decimal addition is associative, so the result does not depend on how rows
     are partitioned, and a sum exactly on a tie rounds away from zero. NaN in
     the group makes the result NaN; NULL when no value.
     """
-    return _rounded_once(col, "sum", digits)
+    return _rounded_once(col, "sum", digits, window)
 
 
 def exact_mean(col: ColumnLike, digits: int = 1) -> Column:

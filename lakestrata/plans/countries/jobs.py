@@ -16,6 +16,7 @@ from ...operators.setops import union_all
 from ...operators.snapshots import snapshot_changes
 from ...session import RunConfig, new_run_folder
 from ...sources.readers import LakeFolder
+from . import analyses
 from . import checks as cc
 from .models import COVERAGE_STATUSES, MATCH_STATUSES, coverage_report as coverage_report_rows
 from .models import latest_indicator_values as latest_indicator_rows
@@ -96,6 +97,25 @@ def latest_indicator_values(spark: SparkSession, lake_dir: str) -> DataFrame:
     return latest_indicator_rows(p.stg_world_bank_indicators(), p.catalog())
 
 
+# -- analyses ---------------------------------------------------------------
+
+def income_level_indicators_yearly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Economic size, population, GDP per capita and life expectancy per income level and year, from countries."""
+    return analyses.income_level_indicators(pipeline(spark, lake_dir).yearly_with("income_level"))
+
+
+def indicator_coverage_by_region(spark: SparkSession, lake_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Indicator coverage per registry region and year, to see whether low coverage is concentrated in one region."""
+    p = pipeline(spark, lake_dir, as_of=as_of)
+    return analyses.coverage_by_region(p.yearly_with("world_bank_region"), p.coverage(), p.catalog_columns())
+
+
+def country_indicators_filled(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Indicator series per country with the gaps between published years interpolated and marked."""
+    p = pipeline(spark, lake_dir)
+    return analyses.filled_series(p.stg_world_bank_indicators(), p.catalog())
+
+
 # -- checks -----------------------------------------------------------------
 
 def country_source_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -145,15 +145,16 @@ def indicator_columns(catalog: DataFrame) -> list[tuple[str, str]]:
 
 
 def country_indicators_yearly(reconciled: DataFrame, indicators: DataFrame,
-                              catalog: Sequence[tuple[str, str]]) -> DataFrame:
+                              catalog: Sequence[tuple[str, str]], attributes: Sequence[str] = ()) -> DataFrame:
     """Complete country-by-year grid with a column per catalogued indicator.
 
     Countries are reconciled rows with a registry code; years are those
     present in the indicator data. Values follow the registry code, so a
     remapped country shows them under its own key. Each cell is the greatest
-    value among that indicator's rows for the country and year.
+    value among that indicator's rows for the country and year. ``attributes``
+    are columns of ``reconciled`` to carry along.
     """
-    countries = reconciled.where(F.col("world_bank_iso3").isNotNull()).select("country_key", "world_bank_iso3")
+    countries = reconciled.where(F.col("world_bank_iso3").isNotNull()).select("country_key", "world_bank_iso3", *attributes)
     grid = entity_period_grid(countries, distinct_values(indicators, ["year"]), "year")
     wide = pivot_by_catalog(indicators, ["country_iso3", "year"], "indicator_id", "value", catalog)
     names = [name for _, name in catalog]
@@ -166,6 +167,7 @@ def country_indicators_yearly(reconciled: DataFrame, indicators: DataFrame,
         safe_ratio(gdp, pop).alias("gdp_per_capita_usd"),
         count_non_null_columns(names).cast("int").alias("indicators_available"),
         F.lit(len(names)).cast("int").alias("indicators_expected"),
+        *[grid[a] for a in attributes],
     )
 
 

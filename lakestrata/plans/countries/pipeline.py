@@ -102,6 +102,10 @@ class CountryPipeline:
         return self._store("fct_country_indicators_yearly", lambda: country_indicators_yearly(
             self.reconciliation(), self.stg_world_bank_indicators(), self.catalog_columns()))
 
+    def yearly_with(self, attribute: str) -> DataFrame:
+        """The yearly fact with one attribute of each country's reconciled row."""
+        return country_indicators_yearly(self.reconciliation(), self.stg_world_bank_indicators(), self.catalog_columns(), [attribute])
+
     def coverage(self) -> DataFrame:
         c = self.config
         return self._store("dq_indicator_coverage", lambda: indicator_coverage(

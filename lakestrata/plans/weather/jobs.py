@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ...operators.quality import REPORT_SCHEMA
 from ...session import RunConfig, new_run_folder
 from ...sources.readers import LakeFolder
+from ...sources.sinks import replace_table
+from . import analyses, spelling
 from . import checks as wc
 from .models import (DAILY_COLUMNS, city_dimension as city_dimension_rows, daily_rollup,
                      hourly_from_staged, stage_weather_hourly as stage_hourly_rows,
@@ -310,3 +312,36 @@ def weather_readings_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame
     split_readings(lake.bronze(spark, "weather_hourly"), lake.seed(spark, "weather_codes"),
                    stg_weather_locations(spark, lake_dir), path)
     return quarantined_readings(spark, path)
+
+
+def city_spelling_matches(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Unknown cities of the readings with the monitored city that they merely misspell, and the hours that would recover."""
+    return spelling.city_spelling_matches(LakeFolder(lake_dir).bronze(spark, "weather_hourly"), stg_weather_locations(spark, lake_dir))
+
+
+def weather_hourly_recovered(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The hourly table built from readings that pass the row checks, and from those whose only fault is the city's spelling."""
+    lake = LakeFolder(lake_dir)
+    return spelling.rebuild_recovered(lake.bronze(spark, "weather_hourly"), lake.seed(spark, "weather_codes"),
+                                      stg_weather_locations(spark, lake_dir), f"{new_run_folder(spark, 'hourly-recovered')}/silver")
+
+
+# -- analyses ---------------------------------------------------------------
+
+def weather_hourly_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every version of each city-hour reading with its time span, stored as a table by observed day."""
+    versions = analyses.reading_versions(stg_weather_hourly(spark, lake_dir))
+    stored = replace_table(versions.withColumn("observed_date", F.to_date("observed_at")),
+                           f"{new_run_folder(spark, 'hourly-history')}/silver/weather_hourly_history",
+                           partition_by=["observed_date"], cluster_by=["city", "observed_at"])
+    return stored.drop("observed_date")
+
+
+def state_weather_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Daily weather per state, each city counted in the state that it belonged to on that day."""
+    return analyses.state_weather_daily(hourly_rows(spark, lake_dir), LakeFolder(lake_dir).bronze(spark, "weather_locations"))
+
+
+def city_rain_24h_peaks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Heaviest rain within any 24 consecutive hours per city and day, which calendar days would split at midnight."""
+    return analyses.rain_24h_peaks(hourly_rows(spark, lake_dir))
