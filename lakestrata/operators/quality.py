@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .setops import union_all
+
 ERROR = "error"
 WARN = "warn"
 
@@ -103,12 +105,15 @@ class RowChecks:
 
     ``conditions`` maps each check name to a condition that is true on a
     failing row; all of them are counted by one aggregate over ``rows``.
+    ``counted`` holds the failures by check name if a :class:`WriteCounter`
+    has found them already; then nothing is scanned.
     """
 
     relation: str
     rows: Callable[[], DataFrame]
     conditions: Callable[[], dict]
     severity: str = ERROR
+    counted: Mapping[str, int] | None = None
 
     def expand(self) -> list[Check]:
         return [Check(name, self.relation, self._violations(name), self.severity) for name in self.conditions()]
@@ -117,6 +122,26 @@ class RowChecks:
         return lambda: self.rows().where(F.coalesce(self.conditions()[name], F.lit(False)))
 
 
+class WriteCounter:
+    """Counts failing rows while they are written, which saves the checks a scan of the stored table.
+
+    :meth:`watch` belongs directly before the write, after the last shuffle:
+    there Spark counts each partition once, even if a lost executor makes it
+    run a task again. :meth:`failures` is known once the write has ended.
+    """
+
+    def __init__(self, conditions: Mapping[str, Column]):
+        self._conditions = conditions
+        self._seen = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._seen, *[F.count_if(F.coalesce(c, F.lit(False))).alias(name)
+                                          for name, c in self._conditions.items()])
+
+    def failures(self) -> dict[str, int]:
+        return dict(self._seen.get)
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("relation", T.StringType()),
@@ -143,8 +168,13 @@ def count_failures(checks: Sequence[Check | RowChecks]) -> list[tuple[Check, int
     """
     flat: list[Check] = []
     parts = []
+    counts: dict[int, int] = {}
     for item in checks:
-        if isinstance(item, RowChecks):
+        if isinstance(item, RowChecks) and item.counted is not None:
+            for check in item.expand():
+                counts[len(flat)] = item.counted[check.name]
+                flat.append(check)
+        elif isinstance(item, RowChecks):
             conds = item.conditions()
             first = len(flat)
             flat.extend(item.expand())
@@ -155,12 +185,8 @@ def count_failures(checks: Sequence[Check | RowChecks]) -> list[tuple[Check, int
         else:
             parts.append(item.violations().agg(F.count(F.lit(1)).alias("n")).select(F.lit(len(flat)).alias("i"), "n"))
             flat.append(item)
-    if not parts:
-        return []
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {r["i"]: r["n"] for r in union.collect()}
+    if parts:
+        counts |= {r["i"]: r["n"] for r in union_all(*parts).collect()}
     return [(c, int(counts.get(i, 0))) for i, c in enumerate(flat)]
 
 

@@ -28,21 +28,26 @@ INDICATOR_BOUNDS = {
 POPULATION_TOLERANCE = 0.25
 
 
-def country_source_not_null(rest_countries: DataFrame, world_bank_countries: DataFrame,
-                            indicators: DataFrame) -> DataFrame:
-    """Required raw columns that are NULL, over all snapshots; one row per failing check.
+#: Raw columns that each source must fill. A territory code is required only for coded territories.
+REQUIRED_COLUMNS = {
+    "rest_countries": ("alpha_3", "name_common", "dt"),
+    "world_bank_countries": ("iso3", "is_aggregate", "dt"),
+    "world_bank_indicators": ("indicator_id", "country_wb_code", "year", "dt"),
+}
 
-    A territory code is required only for coded territories (status set and
-    not 'unassigned'). Each source is scanned once for all its checks.
-    """
+
+def source_not_null(source: DataFrame, name: str) -> DataFrame:
+    """Required columns of one raw source that are NULL, over all snapshots, counted in one scan."""
     coded = F.col("iso_status").isNotNull() & (F.col("iso_status") != F.lit("unassigned"))
-    rc = not_null_counts(rest_countries, {"alpha_3": coded, "name_common": None, "dt": None},
-                         {"source_table": "rest_countries"})
-    wb = not_null_counts(world_bank_countries, {"iso3": None, "is_aggregate": None, "dt": None},
-                         {"source_table": "world_bank_countries"})
-    ind = not_null_counts(indicators, {"indicator_id": None, "country_wb_code": None, "year": None, "dt": None},
-                          {"source_table": "world_bank_indicators"})
-    return union_all(rc, wb, ind)
+    return not_null_counts(source, {c: coded if c == "alpha_3" else None for c in REQUIRED_COLUMNS[name]},
+                           {"source_table": name})
+
+
+def country_source_not_null(rest_countries: DataFrame, world_bank_countries: DataFrame,
+                            indicators: DataFrame) -> DataFrame:
+    """Required raw columns that are NULL in any of the three sources; one row per failing check."""
+    sources = (rest_countries, world_bank_countries, indicators)
+    return union_all(*[source_not_null(df, name) for df, name in zip(sources, REQUIRED_COLUMNS, strict=True)])
 
 
 def iso_status_values(rest_countries: DataFrame) -> DataFrame:

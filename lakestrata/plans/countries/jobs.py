@@ -34,17 +34,17 @@ def pipeline(spark: SparkSession, lake_dir: str, label: str | None = None,
 
 def stg_rest_countries(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Territory profiles of the newest snapshot that have a three-letter code."""
-    return pipeline(spark, lake_dir).stg_rest_countries()
+    return pipeline(spark, lake_dir).staged_with_checks("rest_countries")
 
 
 def stg_world_bank_countries(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Registry countries of the newest snapshot, without aggregates."""
-    return pipeline(spark, lake_dir).stg_world_bank_countries()
+    return pipeline(spark, lake_dir).staged_with_checks("world_bank_countries")
 
 
 def stg_world_bank_indicators(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Indicator values of the newest snapshot for registry countries."""
-    return pipeline(spark, lake_dir).stg_world_bank_indicators()
+    return pipeline(spark, lake_dir).staged_with_checks("world_bank_indicators")
 
 
 # -- stored models ----------------------------------------------------------
@@ -61,7 +61,7 @@ def country_dimension(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Country dimension, stored whole and read back, with its checks."""
     p = pipeline(spark, lake_dir, "dim_country")
     out = p.dimension()
-    p.run_checks(p.dimension_checks())
+    p.run_checks([*p.dimension_checks(), p.population_check()])
     return out
 
 

@@ -136,26 +136,36 @@ class CountryPipeline:
         ]
 
     def source_checks(self) -> list[Check]:
+        """Checks on the raw feeds; each names its source, so that a failure stops only what reads it."""
         b = self.bronze
         return [
-            Check("country_source_not_null", "bronze countries", lambda: cc.country_source_not_null(
-                b("rest_countries"), b("world_bank_countries"), b("world_bank_indicators"))),
+            *(Check(f"country_source_not_null_{name}", name, lambda name=name: cc.source_not_null(b(name), name))
+              for name in cc.REQUIRED_COLUMNS),
             Check("iso_status_values", "rest_countries", lambda: cc.iso_status_values(b("rest_countries"))),
             Check("indicator_catalogued", "world_bank_indicators",
                   lambda: cc.indicator_catalogued(b("world_bank_indicators"), self.catalog())),
         ]
 
     def staging_checks(self) -> list[Check]:
+        """Keys and required columns of each staged view."""
+        rc, wb, ind = self.stg_rest_countries, self.stg_world_bank_countries, self.stg_world_bank_indicators
+        unique = {"stg_rest_countries": (rc, "alpha_3"), "stg_world_bank_countries": (wb, "iso3")}
+        filled = {"stg_rest_countries": (rc, ["alpha_3", "name_common"]), "stg_world_bank_countries": (wb, ["iso3", "name"]),
+                  "stg_world_bank_indicators": (ind, ["indicator_id", "country_iso3", "year"])}
         return [
-            Check("staged_keys_unique", "staged countries", lambda: cc.keys_unique({
-                "stg_rest_countries": (self.stg_rest_countries(), "alpha_3"),
-                "stg_world_bank_countries": (self.stg_world_bank_countries(), "iso3")})),
-            Check("staged_not_null", "staged countries", lambda: cc.model_not_null({
-                "stg_rest_countries": (self.stg_rest_countries(), ["alpha_3", "name_common"]),
-                "stg_world_bank_countries": (self.stg_world_bank_countries(), ["iso3", "name"]),
-                "stg_world_bank_indicators": (self.stg_world_bank_indicators(), ["indicator_id", "country_iso3", "year"])})),
+            *(Check(f"staged_keys_unique_{name}", name, lambda name=name, rows=rows, key=key: cc.keys_unique({name: (rows(), key)}))
+              for name, (rows, key) in unique.items()),
+            *(Check(f"staged_not_null_{name}", name, lambda name=name, rows=rows, cols=cols: cc.model_not_null({name: (rows(), cols)}))
+              for name, (rows, cols) in filled.items()),
         ]
 
+    def staged_with_checks(self, source: str) -> DataFrame:
+        """One staged view, with the checks on its source and on its own rows."""
+        view = {"rest_countries": self.stg_rest_countries, "world_bank_countries": self.stg_world_bank_countries,
+                "world_bank_indicators": self.stg_world_bank_indicators}[source]
+        self.run_checks([c for c in self.source_checks() + self.staging_checks() if c.relation in (source, f"stg_{source}")])
+        return view()
+
     def reconciliation_checks(self) -> list[Check]:
         r = self.reconciliation
         return [
@@ -188,10 +198,14 @@ class CountryPipeline:
             Check("indicator_ranges", "fct_country_indicators_yearly", lambda: cc.indicator_ranges(f())),
             Check("yearly_country_known", "fct_country_indicators_yearly", lambda: f().where(F.col("country_key").isNotNull())
                   .join(self.dimension().select("country_key").distinct(), "country_key", "left_anti")),
-            Check("population_consistent", "dim_country",
-                  lambda: cc.population_consistent(self.dimension(), self.latest_population()), WARN),
+            self.population_check(),
         ]
 
+    def population_check(self) -> Check:
+        """Warns where the two sources disagree on a country's population; it needs the yearly table too."""
+        return Check("population_consistent", "dim_country",
+                     lambda: cc.population_consistent(self.dimension(), self.latest_population()), WARN)
+
     def coverage_checks(self) -> list[Check]:
         c = self.coverage
         return [
@@ -220,7 +234,7 @@ class CountryPipeline:
         matter to the yearly fact and the coverage, the other sources to all.
         The population warning never stops anything.
         """
-        indicators = {"world_bank_indicators", "indicator_catalog"}
+        indicators = {"world_bank_indicators", "stg_world_bank_indicators", "indicator_catalog"}
 
         def failed(checks: list[Check]) -> set[str]:
             return {r[1] for r in self.run_checks(checks) if stop_on_error and r[4] == "error" and r[2] == ERROR}

@@ -51,8 +51,10 @@ def stg_weather_hourly(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stg_weather_locations(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The last known location row of each city over all snapshots."""
-    return stage_location_rows(LakeFolder(lake_dir).bronze(spark, "weather_locations"))
+    """The last known location row of each city over all snapshots, with the checks of its source and keys."""
+    p = pipeline(spark, lake_dir, "stg-locations")
+    p.run_checks(p.location_checks())
+    return p.staged_locations()
 
 
 def city_dimension(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -126,8 +128,8 @@ def weather_daily_from_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The whole weather job from raw readings to the daily summary, with every check.
 
     Source checks run first, then the hourly table is written and checked,
-    then the city dimension and the daily table. Check outcomes are logged and
-    kept on the pipeline; the returned rows are the daily table.
+    then the city dimension and the daily table. Check outcomes are stored
+    beside the tables; the returned rows are the daily table.
     """
     p = pipeline(spark, lake_dir, "daily-from-bronze")
     p.build(stop_on_error=False)

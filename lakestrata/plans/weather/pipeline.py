@@ -14,12 +14,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators.incremental import incremental_rollup, lookback_bound, newest_day, repair_days
-from ...operators.quality import (ERROR, Check, RowChecks, check_not_null, check_unique, count_failures,
-                                  range_violation, report_rows)
+from ...operators.quality import (ERROR, REPORT_SCHEMA, Check, RowChecks, WriteCounter, build_failed, check_not_null,
+                                  check_unique, count_failures, range_violation, report_rows)
 from ...session import RunConfig
 from ...sources.readers import LakeFolder
 from ...sources.sinks import merge_upsert, read_table, replace_table, write_day_partitioned
@@ -52,6 +52,10 @@ class WeatherTables:
     def codes(self) -> str:
         return f"{self.root}/silver/weather_codes"
 
+    @property
+    def report(self) -> str:
+        return f"{self.root}/gold/weather_check_report"
+
 
 @dataclass
 class WeatherPipeline:
@@ -63,6 +67,9 @@ class WeatherPipeline:
     config: RunConfig = field(default_factory=RunConfig)
     reports: list = field(default_factory=list)
     _codes: DataFrame | None = None
+    _known_codes: list[int] | None = None
+    #: Failures by check name, counted while a table was written whole; an upsert makes them void.
+    _counted: dict[str, dict[str, int]] = field(default_factory=dict)
 
     # -- inputs -----------------------------------------------------------
     def codes(self) -> DataFrame:
@@ -93,7 +100,13 @@ class WeatherPipeline:
     def hourly_first_build(self, up_to_dt: str | None = None) -> DataFrame:
         """Rebuild the hourly table from all raw partitions (up to ``up_to_dt`` when given)."""
         rows = self.hourly_rows((None, up_to_dt) if up_to_dt else None)
-        return write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS).select(*HOURLY_COLUMNS)
+        return self._write_hourly(rows).select(*HOURLY_COLUMNS)
+
+    def _write_hourly(self, rows: DataFrame) -> DataFrame:
+        counter = WriteCounter(self.hourly_conditions())
+        written = write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS, watch=counter.watch)
+        self._counted["hourly"] = counter.failures()
+        return written
 
     def hourly_batch_range(self) -> tuple[str | None, str | None] | None:
         """Raw load partitions an incremental hourly run reads; None means all (first build)."""
@@ -125,7 +138,8 @@ class WeatherPipeline:
         rows = self.hourly_rows(staged=src, extra_columns=extra_columns)
         columns = HOURLY_COLUMNS + list(extra_columns)
         if dt_range is None:
-            return write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS).select(*columns)
+            return self._write_hourly(rows).select(*columns)
+        self._counted.pop("hourly", None)
         return merge_upsert(self.spark, self.tables.hourly, rows, HOURLY_KEYS, "observed_date", columns=columns)
 
     # -- daily table ------------------------------------------------------
@@ -160,6 +174,7 @@ class WeatherPipeline:
             staged = self.staged_hourly()
             return self.hourly_rows(staged=staged if days is None else staged.where(F.to_date("observed_at").isin(days)))
 
+        self._counted.pop("hourly", None)
         return repair_days(self.spark, self.tables.hourly, rebuild, HOURLY_KEYS)
 
     def daily_repair(self) -> list:
@@ -193,6 +208,11 @@ class WeatherPipeline:
         ]
 
     # -- checks -----------------------------------------------------------
+    def location_checks(self) -> list[Check | RowChecks]:
+        """Checks around the staged city list: its raw rows, then its keys, states and regions."""
+        return [*(c for c in self.source_checks() if c.relation == "weather_locations"),
+                *(c for c in self.city_checks() if c.relation == "stg_weather_locations")]
+
     def source_checks(self) -> list[Check | RowChecks]:
         """Raw rows missing a city, an hour or a load date: one scan per source."""
         def null(c):
@@ -208,29 +228,32 @@ class WeatherPipeline:
                 "source_not_null_locations_dt": null("dt")}),
         ]
 
+    def hourly_conditions(self) -> dict[str, Column]:
+        """What makes an hourly row fail, by check name."""
+        if self._known_codes is None:  # a reference list of some dozen codes
+            self._known_codes = [r[0] for r in self.codes().select("weather_code").where("weather_code is not null").collect()]
+        ranges = F.lit(False)
+        for col, (low, high) in wc.WEATHER_BOUNDS.items():
+            ranges = ranges | range_violation(col, low, high)
+        return {
+            "hourly_not_null_city": F.col("city").isNull(),
+            "hourly_not_null_observed_at": F.col("observed_at").isNull(),
+            "hourly_not_null_observed_date": F.col("observed_date").isNull(),
+            "weather_ranges": ranges,
+            "weather_code_known": F.col("weather_code").isNotNull() & ~F.col("weather_code").isin(self._known_codes),
+        }
+
     def hourly_checks(self) -> list[Check | RowChecks]:
-        """Checks after an hourly write: row-level ones in one scan, then keys and known cities."""
+        """Checks after an hourly write: row-level ones, then keys and known cities.
+
+        A whole write has counted the row-level failures itself; after an
+        upsert they are counted in one scan of the table.
+        """
         def h():
             return self.hourly_table()
 
-        def decoded():
-            known = self.codes().select("weather_code", F.lit(True).alias("__known_code"))
-            return h().join(F.broadcast(known), "weather_code", "left")
-
-        def conditions():
-            ranges = F.lit(False)
-            for col, (low, high) in wc.WEATHER_BOUNDS.items():
-                ranges = ranges | range_violation(col, low, high)
-            return {
-                "hourly_not_null_city": F.col("city").isNull(),
-                "hourly_not_null_observed_at": F.col("observed_at").isNull(),
-                "hourly_not_null_observed_date": F.col("observed_date").isNull(),
-                "weather_ranges": ranges,
-                "weather_code_known": F.col("weather_code").isNotNull() & F.col("__known_code").isNull(),
-            }
-
         return [
-            RowChecks("int_weather_hourly", decoded, conditions),
+            RowChecks("int_weather_hourly", h, self.hourly_conditions, counted=self._counted.get("hourly")),
             Check("one_row_per_city_hour", "int_weather_hourly", lambda: wc.one_row_per_city_hour(h())),
             Check("hourly_city_known", "int_weather_hourly",
                   lambda: wc.unknown_cities(h(), self.staged_locations(), "hourly_city")),
@@ -282,6 +305,14 @@ class WeatherPipeline:
         flat = [x for c in checks for x in (c.expand() if isinstance(c, RowChecks) else [c])]
         self.reports.extend((c.name, c.relation, c.severity, None, "skipped") for c in flat)
 
+    def save_report(self) -> DataFrame:
+        """Store the outcomes of all checks of this run beside its tables.
+
+        ``run_failed`` is the same in every row: whether any check ended in error.
+        """
+        report = self.spark.createDataFrame(self.reports, REPORT_SCHEMA)
+        return replace_table(report.coalesce(1).withColumn("run_failed", F.lit(build_failed(self.reports))), self.tables.report)
+
     # -- whole domain -----------------------------------------------------
     def build(self, stop_on_error: bool = True) -> list[tuple]:
         """Run the weather domain in order: code list, sources, hourly, cities, daily, with their checks.
@@ -289,7 +320,7 @@ class WeatherPipeline:
         With ``stop_on_error`` an error in a check skips the tables that
         depend on the checked relation (the daily table reads only the hourly
         one, not the city list); warnings never stop anything. The
-        per-check outcomes are returned (and kept in ``reports``).
+        per-check outcomes are returned, kept in ``reports`` and stored.
         """
         def failed(rows, relation=None):
             return stop_on_error and any(r[4] == "error" and r[2] == ERROR and (relation is None or r[1] == relation)
@@ -317,4 +348,5 @@ class WeatherPipeline:
         ready = [c for c in checks if hourly_ok and (cities_ok or c not in against_cities)]
         self.run_checks(ready)
         self.skip_checks([c for c in checks if c not in ready])
+        self.save_report()
         return list(self.reports)

@@ -93,7 +93,6 @@ class RunConfig:
     now: dt.datetime | None = None
     warn_after_hours: float = 24.0
     error_after_hours: float = 48.0
-    max_broadcast_rows: int = 1_000_000
     extra: dict = field(default_factory=dict)
 
     @property

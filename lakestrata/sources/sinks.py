@@ -16,7 +16,7 @@ already holds it is the same table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,40 +55,47 @@ def _stage(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (),
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, watch: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by``, sorted by ``cluster_by`` within each file.
 
     Without clustering, every task of a hash-partitioned plan holds rows of
     every day and writes one small file per day: tasks x days files. Here the
     rows are rebalanced by the partition columns: one shuffle, after which
     adaptive execution splits large days and joins small ones by their size.
-    ``dynamic`` replaces just the partitions present in ``df``.
+    ``dynamic`` replaces just the partitions present in ``df``. ``watch``
+    takes the rows after that shuffle, to count them on their way.
     """
+    days = [F.col(c) for c in partition_by]
     if cluster_by:
-        days = [F.col(c) for c in partition_by]
-        df = df.hint("rebalance", *days).sortWithinPartitions(*days, *cluster_by)
+        df = df.hint("rebalance", *days)
+    if watch:
+        df = watch(df)
+    if cluster_by:
+        df = df.sortWithinPartitions(*days, *cluster_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
+                  watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Replace a whole table by ``df``, atomically, and read it back.
 
     The rows go to a new version folder, which readers take once it is
     complete; so ``df`` may read the table that it replaces, and a failed write
     changes nothing. With ``partition_by`` and ``cluster_by`` the rows are
-    rebalanced by day before the write (see :func:`write_partitioned`).
+    rebalanced by day before the write (see :func:`write_partitioned`, also for ``watch``).
     """
     folder = new_version(path)
-    write_partitioned(df, folder, partition_by, cluster_by if partition_by else ())
+    write_partitioned(df, folder, partition_by, cluster_by if partition_by else (), watch=watch)
     save_columns(df.sparkSession, folder, T.StructType([T.StructField(f.name, f.dataType) for f in df.schema]))
     return read_table(df.sparkSession, path, columns=df.columns)
 
 
 def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_date",
-                          cluster_by: Sequence[str] = ()) -> DataFrame:
+                          cluster_by: Sequence[str] = (),
+                          watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Replace a whole table laid out by day, one folder per ``day_col`` value."""
-    return replace_table(df, path, partition_by=[day_col], cluster_by=cluster_by)
+    return replace_table(df, path, partition_by=[day_col], cluster_by=cluster_by, watch=watch)
 
 
 def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:

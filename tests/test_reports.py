@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import tempfile
 
+import test_country_semantics as countries
 from pyspark.sql import functions as F
 
 from lakestrata.plans.countries import jobs as country_jobs
@@ -14,9 +16,10 @@ from lakestrata.plans.weather import jobs as weather_jobs
 from lakestrata.plans.weather.pipeline import WeatherPipeline, WeatherTables
 from lakestrata.session import RunConfig
 from lakestrata.sources import schemas
-from lakestrata.operators.quality import Check
+from lakestrata.operators.quality import Check, RowChecks, WriteCounter, count_failures
 from lakestrata.plans.countries.pipeline import CountryPipeline
 from lakestrata.sources.readers import LakeFolder
+from lakestrata.sources.sinks import read_table, replace_table
 
 
 def test_approximate_daily_cities_within_five_percent_of_exact(spark, sf001):
@@ -112,3 +115,60 @@ def test_failed_indicator_check_stops_only_indicator_tables(spark, sf0001, monke
     rows = {r["check_name"]: r["outcome"] for r in country_jobs.countries_build(spark, sf0001).collect()}
     assert {n for n, outcome in rows.items() if outcome == "skipped"} == {n for n in rows if n.startswith(
         ("yearly_", "one_row_per_country_year", "indicator_ranges", "population_", "coverage_"))}
+
+
+def test_failures_counted_during_the_write_equal_a_scan(spark, sf0001):
+    p = weather_jobs.pipeline(spark, sf0001, "counted-write")
+    p.hourly_first_build()
+    counted = p.hourly_checks()[0]
+    scanned = dataclasses.replace(counted, counted=None)
+    found = {c.name: n for c, n in count_failures([counted])}
+    assert found == {c.name: n for c, n in count_failures([scanned])} and found["weather_ranges"] > 0
+    p.hourly_incremental()
+    assert p.hourly_checks()[0].counted is None, "an upsert changes the table, so the counts are void"
+
+
+def test_counted_checks_read_no_table(spark):
+    def rows():
+        raise AssertionError("scanned")
+    checks = [RowChecks("t", rows, lambda: {"a": F.lit(True), "b": F.lit(True)}, counted={"a": 3, "b": 0})]
+    assert [(c.name, n) for c, n in count_failures(checks)] == [("a", 3), ("b", 0)]
+
+
+def test_an_empty_table_is_counted_too(spark, tmp_path):
+    counter = WriteCounter({"bad": F.col("id") > 1, "unknown": F.lit(None).cast("boolean")})
+    replace_table(spark.range(0).withColumn("day", F.lit("d")), str(tmp_path / "t"), ["day"], ["id"], watch=counter.watch)
+    assert counter.failures() == {"bad": 0, "unknown": 0}
+
+
+def test_weather_job_stores_its_report(spark, sf0001):
+    p = weather_jobs.pipeline(spark, sf0001, "stored-report")
+    p.build(stop_on_error=False)
+    stored = read_table(spark, p.tables.report).collect()
+    assert sorted(tuple(r)[:5] for r in stored) == sorted(p.reports) and {r.run_failed for r in stored} == {True}
+
+
+def test_a_gap_in_the_indicators_stops_no_country_table(spark, tmp_path):
+    lake = _country_lake(spark, str(tmp_path / "lake"), indicator_year=None)
+    rows = {r["check_name"]: r["outcome"] for r in country_jobs.countries_build(spark, lake).collect()}
+    assert rows["country_source_not_null_world_bank_indicators"] == "error"
+    assert rows["dimension_keys_unique"] == "pass" and rows["yearly_not_null"] == "skipped"
+
+
+def test_staged_countries_and_the_dimension_report_their_checks(spark, tmp_path, caplog):
+    lake = _country_lake(spark, str(tmp_path / "lake"), repeats=2, population=900)
+    country_jobs.stg_world_bank_countries(spark, lake)
+    assert "staged_keys_unique_stg_world_bank_countries" in caplog.text and "rest_countries:" not in caplog.text
+    country_jobs.country_dimension(spark, lake)
+    assert "population_consistent" in caplog.text
+
+
+def _country_lake(spark, folder, indicator_year=2020, repeats=1, population=100):
+    """One country with one population value; ``population`` is what the other source says."""
+    tables = {
+        "world_bank_countries": countries.wb(spark, ["BRA"] * repeats), "rest_countries": countries.rc(spark, ["BRA"], population),
+        "world_bank_indicators": countries.indicators(spark, [("POP", "BRA", indicator_year, 100.0), ("POP", "BRA", 2021, 100.0)]),
+        "country_code_crosswalk": countries.crosswalk(spark, countries.RULES), "indicator_catalog": countries.catalog_df(spark)}
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
