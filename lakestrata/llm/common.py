@@ -59,15 +59,17 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def bounded_sample(df: DataFrame, key: str, most: int, spare: int = 4) -> DataFrame:
+def bounded_sample(df: DataFrame, key: str, most: int, spare: int = 4, unique: bool = False) -> DataFrame:
     """Up to ``most`` rows of ``df``, chosen by a hash of ``key``, the same ones on every run.
 
     The hash first thins the table to about ``most * spare`` rows, so what is
-    sent to the driver doesn't grow with the number of tasks.
+    sent to the driver doesn't grow with the number of tasks. With ``unique``
+    rows that share their ``key`` count once.
     """
     share = int(min(1.0, most * spare / max(df.count(), 1)) * (1 << 30))
     by = F.xxhash64(key)
-    return df.where(F.pmod(by, F.lit(1 << 30)) < share).orderBy(by, key).limit(most)
+    thinned = df.where(F.pmod(by, F.lit(1 << 30)) < share)
+    return (thinned.dropDuplicates([key]) if unique else thinned).orderBy(by, key).limit(most)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int,

@@ -95,9 +95,8 @@ def _vectors(blocks: list[Block]) -> np.ndarray:
     for row, (path, text, linked) in zip(x, blocks, strict=True):
         for name in path:
             row[_place("path", name, _PATH)] = 1
-        words = text.split(" ")
-        for word in words[:3] + words[-3:] if len(words) > 6 else words:
-            row[_PATH + _place("word", word.lower(), _WORDS)] += 0.2
+        places = [_place("word", word, _WORDS) for word in text.lower().split(" ")]
+        row[_PATH:-2] = np.bincount(places, minlength=_WORDS) / len(places)
         row[-2], row[-1] = np.log1p(len(text)) / 8, linked
     return x
 
@@ -217,10 +216,14 @@ def relaid(texts: list[str], other: list[str], random: np.random.Generator) -> t
     return [o[:3] for o in out], [o[3] for o in out]
 
 
-def train_labeller(pages: DataFrame, most_pages: int = 300, most_chars: int = 20_000, steps: int = 350) -> Labeller:
-    """Fit on up to ``most_pages`` pages, the same ones on every run, cut to ``most_chars`` for fitting."""
+def train_labeller(pages: DataFrame, most_pages: int = 300, most_chars: int = 20_000, most_blocks: int = 60,
+                   steps: int = 350) -> Labeller:
+    """Fit on up to ``most_pages`` different pages, the same ones on every run.
+
+    For fitting only, a page is cut to ``most_chars`` and ``most_blocks``.
+    """
     rows = bounded_sample(pages.select(F.substring("html", 1, most_chars).alias("html")).where("html is not null"),
-                          "html", most_pages).collect()
+                          "html", most_pages, unique=True).collect()
     random, sample, texts, other = np.random.default_rng(11), [], [], []
     for row in rows:
         blocks = blocks_of(row.html)
@@ -232,8 +235,8 @@ def train_labeller(pages: DataFrame, most_pages: int = 300, most_chars: int = 20
     texts, other = texts or [["A title", "A few words of text."]], other or ["Home"]
     other += [t for own in texts for t in own[:3]]
     for k in range(3 * most_pages):
-        sample.append(relaid(texts[k % len(texts)][:25], other, random))
-    data = [(_vectors(b[:60]), np.array(y[:60], np.float32)) for b, y in sample if b]
+        sample.append(relaid(texts[k % len(texts)][:most_blocks // 2], other, random))
+    data = [(_vectors(b[:most_blocks]), np.array(y[:most_blocks], np.float32)) for b, y in sample if b]
     model = Labeller.new()
     speed = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     for step in range(1, steps + 1):
