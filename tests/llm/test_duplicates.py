@@ -11,7 +11,8 @@ import pytest
 
 from lakestrata.llm.exact_copies import drop_copies, label_copies
 from lakestrata.llm.repeated_passages import LENGTH, multikey_order, remove_repeated_passages, stretches
-from lakestrata.llm.similar_documents import keep_one_of_similar, similar_documents
+from lakestrata.llm.shingles import set_ids, shingle_sets
+from lakestrata.llm.similar_documents import _search, _texts, keep_one_of_similar, similar_documents
 
 ODD = [(900, None), (901, ""), (902, "  \n"), (903, "One"), (904, "one"), (904, "one"), (905, "a b c"), (906, "a b  c"), (None, "x y")]
 
@@ -67,6 +68,23 @@ def test_similar_documents(spark, monkeypatch, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for i, _, c in want if i < 300})
 
 
+def test_similar_groups_need_one_link(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(40)]
+    nodes = set_ids(shingle_sets(texts)).tolist()
+    wanted = spark.createDataFrame([(1, 0, 0, i < 10, n, 7 if i < 10 else 8) for i, n in enumerate(nodes)],
+                                   "block long, part int, chunk int, asks boolean, node long, group long")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [tuple(r) for r in _search(docs, wanted).collect()] == [(7, 8)]
+
+
+def test_texts_without_candidates_are_left_out(spark):
+    texts = [" ".join(f"{i}-{k}" for k in range(20)) for i in range(500)]
+    wanted = spark.createDataFrame([(n,) for n in set_ids(shingle_sets(texts[:50])).tolist()], "node long")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.text for r in _texts(docs, wanted).collect()) == sorted(texts[:50])
+
+
 def test_repeated_passages(spark):
     pick = random.Random(3)
     some = lambda low, high: "".join(pick.choices("ab cdé", k=pick.randint(low, high)))
