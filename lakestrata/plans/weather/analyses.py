@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ...functions.scalar import exact_sum, safe_ratio
 from ...operators.windows import dedup_latest, latest_by
+from ...utils import SPREAD, place_rows
 from .models import HOURLY_KEYS, HOURLY_VERSION_ORDER
 
 #: Columns whose change makes a new version of a reading.
@@ -24,14 +25,17 @@ def reading_versions(staged: DataFrame) -> DataFrame:
     """Every version of each city-hour reading, with the time span in which it was the current one.
 
     Readings that repeat the values before them start no version. Of rows with
-    equal ingestion time the one that the hourly table would take counts.
+    equal ingestion time the one that the hourly table would take counts. One
+    shuffle serves all steps and a write by ``observed_date``, the last column.
     """
-    rows = dedup_latest(staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER),
-                        [*HOURLY_KEYS, "ingested_at"], "dt", HOURLY_VERSION_ORDER[2:])
-    by_time, values = Window.partitionBy(*HOURLY_KEYS).orderBy("ingested_at"), F.struct(*VALUES)
+    readings = (staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER)
+                .withColumn("observed_date", F.to_date("observed_at")))
+    hour = ["observed_date", SPREAD, *HOURLY_KEYS]
+    rows = dedup_latest(place_rows(readings, ["observed_date"], HOURLY_KEYS), [*hour, "ingested_at"], "dt", HOURLY_VERSION_ORDER[2:])
+    by_time, values = Window.partitionBy(*hour).orderBy("ingested_at"), F.struct(*VALUES)
     changed = rows.withColumn("__same", values.eqNullSafe(F.lag(values).over(by_time))).where("not __same")
     return changed.select("city", "observed_at", F.row_number().over(by_time).alias("version"),
-                          F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(by_time).alias("valid_to"), *VALUES)
+                          F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(by_time).alias("valid_to"), *VALUES, "observed_date")
 
 
 def state_periods(locations: DataFrame) -> DataFrame:

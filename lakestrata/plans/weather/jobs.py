@@ -333,9 +333,9 @@ def weather_hourly_recovered(spark: SparkSession, lake_dir: str) -> DataFrame:
 def weather_hourly_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every version of each city-hour reading with its time span, stored as a table by observed day."""
     versions = analyses.reading_versions(stg_weather_hourly(spark, lake_dir))
-    stored = replace_table(versions.withColumn("observed_date", F.to_date("observed_at")),
+    stored = replace_table(versions,
                            f"{new_run_folder(spark, 'hourly-history')}/silver/weather_hourly_history",
-                           partition_by=["observed_date"], cluster_by=["city", "observed_at"])
+                           partition_by=["observed_date"], cluster_by=["city", "observed_at"], placed=True)
     return stored.drop("observed_date")
 
 

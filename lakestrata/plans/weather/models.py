@@ -18,6 +18,7 @@ from ...operators.joins import inner_join, lookup_join
 from ...operators.projections import standardize
 from ...operators.setops import sort_rows
 from ...operators.windows import dedup_latest, latest_per_entity
+from ...utils import SPREAD, place_rows
 
 HOURLY_COLUMNS = [
     "city", "latitude", "longitude", "observed_at", "observed_date", "temperature_c",
@@ -108,17 +109,18 @@ def deduplicate_hourly(staged: DataFrame, extra_columns: Sequence[str] = ()) ->
 
     NULL city is one group. Ties on ``ingested_at`` go by
     :data:`HOURLY_VERSION_ORDER`. ``extra_columns`` are carried from the
-    winning reading (new measures).
+    winning reading (new measures). The rows come out placed by day, ready to
+    be written by ``observed_date``.
     """
     carried = [c for c in extra_columns if c not in HOURLY_KEYS and c not in HOURLY_VERSION_ORDER]
     rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER, *carried)
-    return dedup_latest(rows, HOURLY_KEYS, HOURLY_VERSION_ORDER[0], HOURLY_VERSION_ORDER[1:])
+    placed = place_rows(rows.withColumn("observed_date", F.to_date("observed_at")), ["observed_date"], HOURLY_KEYS)
+    return dedup_latest(placed, ["observed_date", SPREAD, *HOURLY_KEYS], HOURLY_VERSION_ORDER[0], HOURLY_VERSION_ORDER[1:]).drop(SPREAD)
 
 
 def decode_hourly(deduplicated: DataFrame, codes: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Add the observation date and the code's description (NULL when unlisted)."""
-    with_date = deduplicated.withColumn("observed_date", F.to_date("observed_at"))
-    decoded = lookup_join(with_date, codes.select("weather_code", F.col("description").alias("weather_description")),
+    """Add the code's description (NULL when unlisted)."""
+    decoded = lookup_join(deduplicated, codes.select("weather_code", F.col("description").alias("weather_description")),
                           "weather_code")
     return decoded.select(*HOURLY_COLUMNS, *extra_columns)
 

@@ -104,7 +104,7 @@ class WeatherPipeline:
 
     def _write_hourly(self, rows: DataFrame) -> DataFrame:
         counter = WriteCounter(self.hourly_conditions())
-        written = write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS, watch=counter.watch)
+        written = write_day_partitioned(rows, self.tables.hourly, cluster_by=HOURLY_KEYS, watch=counter.watch, placed=True)
         self._counted["hourly"] = counter.failures()
         return written
 

@@ -82,4 +82,4 @@ def rebuild_recovered(readings: DataFrame, codes: DataFrame, cities: DataFrame,
                   partition_by=["dt"], cluster_by=order)
     staged = stage_weather_hourly(rows.where(~fails), {"clean": "clean"})
     hourly = hourly_from_staged(staged, codes, ["clean"]).select(*HOURLY_COLUMNS, (~F.col("clean")).alias("recovered"))
-    return replace_table(hourly, f"{folder}/int_weather_hourly", partition_by=["observed_date"], cluster_by=order)
+    return replace_table(hourly, f"{folder}/int_weather_hourly", partition_by=["observed_date"], cluster_by=order, placed=True)

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import shared_folder
-from ..utils import all_not_null
+from ..session import new_run_folder
+from ..utils import SPREAD, all_not_null, place_rows
 from .table_folders import current_folder, load_columns, new_version, save_columns
 
 
@@ -49,13 +49,14 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 
 def _stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` once in the shared folder, as compressed Parquet, and read it back."""
+    path = f"{new_run_folder(df.sparkSession, 'batch')}/batch"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (),
-                      dynamic: bool = False, watch: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                      dynamic: bool = False, watch: Callable[[DataFrame], DataFrame] | None = None, placed: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``, sorted by ``cluster_by`` within each file.
 
     Without clustering, every task of a hash-partitioned plan holds rows of
@@ -63,10 +64,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], clu
     rows are rebalanced by the partition columns: one shuffle, after which
     adaptive execution splits large days and joins small ones by their size.
     ``dynamic`` replaces just the partitions present in ``df``. ``watch``
-    takes the rows after that shuffle, to count them on their way.
+    takes the rows after that shuffle, to count them on their way. Rows that
+    :func:`place_rows` has shuffled already are ``placed`` and stay where they are.
     """
     days = [F.col(c) for c in partition_by]
-    if cluster_by:
+    if cluster_by and not placed:
         df = df.hint("rebalance", *days)
     if watch:
         df = watch(df)
@@ -77,25 +79,25 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], clu
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
-                  watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  watch: Callable[[DataFrame], DataFrame] | None = None, placed: bool = False) -> DataFrame:
     """Replace a whole table by ``df``, atomically, and read it back.
 
     The rows go to a new version folder, which readers take once it is
     complete; so ``df`` may read the table that it replaces, and a failed write
     changes nothing. With ``partition_by`` and ``cluster_by`` the rows are
-    rebalanced by day before the write (see :func:`write_partitioned`, also for ``watch``).
+    rebalanced by day before the write (see :func:`write_partitioned`, also for ``watch`` and ``placed``).
     """
     folder = new_version(path)
-    write_partitioned(df, folder, partition_by, cluster_by if partition_by else (), watch=watch)
+    write_partitioned(df, folder, partition_by, cluster_by if partition_by else (), watch=watch, placed=placed)
     save_columns(df.sparkSession, folder, T.StructType([T.StructField(f.name, f.dataType) for f in df.schema]))
     return read_table(df.sparkSession, path, columns=df.columns)
 
 
 def write_day_partitioned(df: DataFrame, path: str, day_col: str = "observed_date",
                           cluster_by: Sequence[str] = (),
-                          watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                          watch: Callable[[DataFrame], DataFrame] | None = None, placed: bool = False) -> DataFrame:
     """Replace a whole table laid out by day, one folder per ``day_col`` value."""
-    return replace_table(df, path, partition_by=[day_col], cluster_by=cluster_by, watch=watch)
+    return replace_table(df, path, partition_by=[day_col], cluster_by=cluster_by, watch=watch, placed=placed)
 
 
 def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -139,12 +141,13 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         # Stored rows with a NULL in their key form groups of their own and stay, unless an upsert added them.
         alone = F.when(~F.col("__new") & keyless & ~marked, F.monotonically_increasing_id())
         carried = [c for c in target.columns if c not in batch.columns and c != KEYLESS]
-        chosen = [c for c in rows.columns if c not in (*keys, *carried, "__new")]
-        merged = (rows.withColumn("__alone", alone).groupBy(*keys, "__alone")
+        chosen = [c for c in rows.columns if c not in (*keys, partition_col, *carried, "__new")]
+        groups = list(dict.fromkeys([partition_col, SPREAD, *keys]))
+        merged = (place_rows(rows.withColumn("__alone", alone), [partition_col], keys).groupBy(*groups, "__alone")
                   .agg(F.max_by(F.struct(*chosen), "__new").alias("__row"),
                        *[F.first(c, ignorenulls=True).alias(c) for c in carried])
-                  .select(*keys, *carried, "__row.*").select(*visible, KEYLESS))
-        write_partitioned(merged, folder, [partition_col], keys, dynamic=True)
+                  .select(*(g for g in groups if g != SPREAD), *carried, "__row.*").select(*visible, KEYLESS))
+        write_partitioned(merged, folder, [partition_col], keys, dynamic=True, placed=True)
         if set(merged.columns) != set(target.columns):
             save_columns(spark, folder, merged.schema)
     return read_table(spark, path).select(*(columns or visible))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+#: Column that splits the rows of a partition into eight parts by their first key, so that a large one isn't left to one task.
+SPREAD = "__spread"
+
+
+def place_rows(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``df`` so that equal ``keys`` meet and each partition of a stored table lies in few tasks.
+
+    What is grouped by ``partition_by``, ``SPREAD`` and ``keys`` afterwards,
+    and then written by partition, needs no further shuffle.
+    """
+    return df.withColumn(SPREAD, F.pmod(F.hash(keys[0]), F.lit(8))).repartition(*partition_by, SPREAD)
