@@ -71,10 +71,14 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[object],
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row."""
+    """Child rows whose non-NULL key has no parent row.
+
+    An outer join, because Spark moves an anti join below the aggregate that
+    made ``child`` and would shuffle all rows that were to be counted first.
+    """
     parents = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
     return (child.where(F.col(col).isNotNull())
-            .join(parents, F.col(col) == F.col("__parent_key"), "left_anti"))
+            .join(parents, F.col(col) == F.col("__parent_key"), "left").where(F.col("__parent_key").isNull()).drop("__parent_key"))
 
 
 def check_ranges(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]],
