@@ -30,7 +30,7 @@ def reading_versions(staged: DataFrame) -> DataFrame:
     """
     readings = (staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER)
                 .withColumn("observed_date", F.to_date("observed_at")))
-    hour = ["observed_date", SPREAD, *HOURLY_KEYS]
+    hour = ["observed_date", *HOURLY_KEYS, SPREAD]
     rows = dedup_latest(place_rows(readings, ["observed_date"], HOURLY_KEYS), [*hour, "ingested_at"], "dt", HOURLY_VERSION_ORDER[2:])
     by_time, values = Window.partitionBy(*hour).orderBy("ingested_at"), F.struct(*VALUES)
     changed = rows.withColumn("__same", values.eqNullSafe(F.lag(values).over(by_time))).where("not __same")

@@ -104,18 +104,20 @@ def city_dimension(staged_locations: DataFrame) -> DataFrame:
     return staged_locations.select(*CITY_COLUMNS)
 
 
-def deduplicate_hourly(staged: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def deduplicate_hourly(staged: DataFrame, extra_columns: Sequence[str] = (),
+                       order: Sequence[str] = HOURLY_VERSION_ORDER) -> DataFrame:
     """Latest ingested reading per city-hour; rows without an hour are dropped.
 
     NULL city is one group. Ties on ``ingested_at`` go by
     :data:`HOURLY_VERSION_ORDER`. ``extra_columns`` are carried from the
-    winning reading (new measures). The rows come out placed by day, ready to
-    be written by ``observed_date``.
+    winning reading (new measures). A shorter ``order`` leaves its last columns
+    out of the result. The rows come out placed by day, ready to be written by
+    ``observed_date``.
     """
-    carried = [c for c in extra_columns if c not in HOURLY_KEYS and c not in HOURLY_VERSION_ORDER]
-    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *HOURLY_VERSION_ORDER, *carried)
+    carried = [c for c in extra_columns if c not in HOURLY_KEYS and c not in order]
+    rows = staged.where(F.col("observed_at").isNotNull()).select(*HOURLY_KEYS, *order, *carried)
     placed = place_rows(rows.withColumn("observed_date", F.to_date("observed_at")), ["observed_date"], HOURLY_KEYS)
-    return dedup_latest(placed, ["observed_date", SPREAD, *HOURLY_KEYS], HOURLY_VERSION_ORDER[0], HOURLY_VERSION_ORDER[1:]).drop(SPREAD)
+    return dedup_latest(placed, ["observed_date", *HOURLY_KEYS, SPREAD], order[0], order[1:]).drop(SPREAD)
 
 
 def decode_hourly(deduplicated: DataFrame, codes: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -133,6 +135,21 @@ def hourly_from_staged(staged: DataFrame, codes: DataFrame, extra_columns: Seque
     return decode_hourly(deduplicate_hourly(staged, extra_columns), codes, extra_columns)
 
 
+def hourly_versions(staged: DataFrame, codes: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Staged readings as hourly-table rows, all versions of each city-hour, with ``dt`` to order them by."""
+    rows = staged.where(F.col("observed_at").isNotNull()).withColumn("observed_date", F.to_date("observed_at"))
+    return decode_hourly(rows, codes, ["dt", *extra_columns])
+
+
+def daily_from_staged(staged: DataFrame, codes: DataFrame) -> DataFrame:
+    """Daily summary of staged readings.
+
+    It needs no coordinates. They come last in the order of versions, so the
+    same measures win without them.
+    """
+    return daily_rollup(deduplicate_hourly(staged, order=HOURLY_VERSION_ORDER[:-2]), codes)
+
+
 def daily_rollup(hourly: DataFrame, codes: DataFrame) -> DataFrame:
     """Summary per city and day of the deduplicated hourly rows.
 

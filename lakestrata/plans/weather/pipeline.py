@@ -25,7 +25,8 @@ from ...sources.readers import LakeFolder
 from ...sources.sinks import merge_upsert, read_table, replace_table, write_day_partitioned
 from . import checks as wc
 from .models import (DAILY_COLUMNS, DAILY_KEYS, DAILY_SCHEMA, HOURLY_COLUMNS, HOURLY_KEYS, HOURLY_SCHEMA,
-                     city_dimension, daily_rollup, hourly_from_staged, stage_weather_hourly, stage_weather_locations)
+                     HOURLY_VERSION_ORDER, city_dimension, daily_rollup, hourly_from_staged, hourly_versions,
+                     stage_weather_hourly, stage_weather_locations)
 
 log = logging.getLogger(__name__)
 
@@ -135,12 +136,12 @@ class WeatherPipeline:
                 src = src.where(F.col("dt") >= F.lit(lo))
             if hi is not None:
                 src = src.where(F.col("dt") <= F.lit(hi))
-        rows = self.hourly_rows(staged=src, extra_columns=extra_columns)
         columns = HOURLY_COLUMNS + list(extra_columns)
         if dt_range is None:
-            return self._write_hourly(rows).select(*columns)
+            return self._write_hourly(self.hourly_rows(staged=src, extra_columns=extra_columns)).select(*columns)
         self._counted.pop("hourly", None)
-        return merge_upsert(self.spark, self.tables.hourly, rows, HOURLY_KEYS, "observed_date", columns=columns)
+        return merge_upsert(self.spark, self.tables.hourly, hourly_versions(src, self.codes(), extra_columns), HOURLY_KEYS,
+                            "observed_date", columns=columns, latest=[*HOURLY_VERSION_ORDER, *extra_columns], unstored=["dt"])
 
     # -- daily table ------------------------------------------------------
     def daily_first_build(self) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.windows import latest_by
 from ..session import new_run_folder
 from ..utils import SPREAD, all_not_null, place_rows
 from .table_folders import current_folder, load_columns, new_version, save_columns
@@ -110,11 +111,16 @@ def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 partition_col: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Upsert ``batch``, which holds each key once, into the day-partitioned table at ``path``.
-
-    The batch is computed once and stored in the shared folder; its days say
-    which partitions to read and rewrite. A stored row gives way to the batch
+                 partition_col: str, columns: Sequence[str] | None = None,
+                 latest: Sequence[str] = (), unstored: Sequence[str] = ()) -> DataFrame:
+    """Upsert ``batch`` into the day-partitioned table at ``path``.
+
+    The batch holds each key once, or its row greatest on the columns
+    ``latest`` counts; those also named in ``unstored`` only order the rows. Its
+    days say which partitions to read and rewrite. A batch of single rows is
+    computed once and stored in the shared folder. One with ``latest`` is read
+    twice, for its days and for its rows, and is shuffled only with the stored
+    rows, so it should be a plain scan. A stored row gives way to the batch
     row with its key, even to an older one; other batch rows are added; nothing
     is deleted. A NULL in a key equals nothing, so such rows are added; they
     are marked in the stored column ``KEYLESS``, and a later batch that brings
@@ -127,24 +133,26 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     """
     folder = current_folder(spark, path)
     if folder is None:
+        if latest:
+            batch = latest_by(batch, keys, latest).drop(*unstored)
         written = replace_table(batch, path, partition_by=[partition_col], cluster_by=keys)
         return written.select(*columns) if columns else written
-    target, batch = read_table(spark, path), _stage(batch)
+    target, batch = read_table(spark, path), batch if latest else _stage(batch)
     days = [r[0] for r in batch.select(partition_col).distinct().collect() if r[0] is not None]
     visible = [c for c in target.columns if c not in (partition_col, KEYLESS)] + [partition_col]
-    visible += [c for c in batch.columns if c not in visible]
+    visible += [c for c in batch.columns if c not in visible and c not in unstored]
     if days:
         keyless, marked = ~all_not_null(keys), F.coalesce(F.col(KEYLESS), F.lit(False))
         old = target.where(F.col(partition_col).isin(days)).withColumn("__new", F.lit(False))
-        new = batch.withColumns({KEYLESS: F.when(keyless, F.lit(True)), "__new": F.lit(True)})
+        new = batch.where(F.col(partition_col).isin(days) | F.col(partition_col).isNull()).withColumns({KEYLESS: F.when(keyless, F.lit(True)), "__new": F.lit(True)})
         rows = append_new_columns(old, new)
         # Stored rows with a NULL in their key form groups of their own and stay, unless an upsert added them.
         alone = F.when(~F.col("__new") & keyless & ~marked, F.monotonically_increasing_id())
         carried = [c for c in target.columns if c not in batch.columns and c != KEYLESS]
-        chosen = [c for c in rows.columns if c not in (*keys, partition_col, *carried, "__new")]
-        groups = list(dict.fromkeys([partition_col, SPREAD, *keys]))
+        chosen = [c for c in rows.columns if c not in (*keys, partition_col, *carried, *unstored, "__new")]
+        groups = list(dict.fromkeys([partition_col, *keys, SPREAD]))
         merged = (place_rows(rows.withColumn("__alone", alone), [partition_col], keys).groupBy(*groups, "__alone")
-                  .agg(F.max_by(F.struct(*chosen), "__new").alias("__row"),
+                  .agg(F.max_by(F.struct(*chosen), F.struct("__new", *latest)).alias("__row"),
                        *[F.first(c, ignorenulls=True).alias(c) for c in carried])
                   .select(*(g for g in groups if g != SPREAD), *carried, "__row.*").select(*visible, KEYLESS))
         write_partitioned(merged, folder, [partition_col], keys, dynamic=True, placed=True)

@@ -19,7 +19,7 @@ import time
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION, _COLUMNS = "version-", "_columns.json"
@@ -36,6 +36,13 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Size of the files under ``df``, whole ones even if it reads only parts; 0 for rows from elsewhere."""
+    jvm = df.sparkSession.sparkContext._jvm
+    found = (_file_system(df.sparkSession, jvm.java.net.URI(f)) for f in df.inputFiles())
+    return sum(files.getFileStatus(place).getLen() for files, place in found)
+
+
 def new_version(path: str) -> str:
     """A folder for the next version of the table at ``path``."""
     return f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .sources.table_folders import input_bytes
+
 
 def all_not_null(cols: Iterable[str | Column]) -> Column:
     """True when every one of ``cols`` has a value."""
@@ -29,14 +31,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-#: Column that splits the rows of a partition into eight parts by their first key, so that a large one isn't left to one task.
+#: Parquet bytes for one task of :func:`place_rows`: some 900,000 readings, which take 15 times as much memory.
+TASK_BYTES = 12_000_000
+#: With more partitions than this, Spark also sorts the rows before a shuffle, and spills them there.
+MOST_UNSORTED = 200
+
+#: Column that splits the rows of a partition into parts by their first key, so that a large one isn't left to one task.
 SPREAD = "__spread"
 
 
 def place_rows(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Shuffle ``df`` so that equal ``keys`` meet and each partition of a stored table lies in few tasks.
 
-    What is grouped by ``partition_by``, ``SPREAD`` and ``keys`` afterwards,
-    and then written by partition, needs no further shuffle.
+    What is grouped by ``partition_by``, ``keys`` and ``SPREAD`` afterwards,
+    and then written by partition, needs no further shuffle. In this order it
+    needs no second sort either, as the groups come out in the order of the files.
+
+    There are enough tasks for each to sort its rows in memory, by the size of
+    the files read, even if the session shuffles into fewer partitions.
     """
-    return df.withColumn(SPREAD, F.pmod(F.hash(keys[0]), F.lit(8))).repartition(*partition_by, SPREAD)
+    tasks = min(MOST_UNSORTED, input_bytes(df) // TASK_BYTES)
+    placed = df.withColumn(SPREAD, F.pmod(F.hash(keys[0]), F.lit(max(8, tasks // 8))))
+    few = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(*([tasks] if few else []), *partition_by, SPREAD)

@@ -35,3 +35,14 @@ def test_reruns_add_no_rows_for_missing_keys(spark):
     runs = [_rows(merge_upsert(spark, path, batch, ["city", "hour"], "day", columns=SCHEMA.names)) for _ in range(3)]
     assert runs[0] == runs[1] == runs[2]
     assert runs[0] == sorted([(None, 1, 1.0, "d1"), (None, 1, 1.0, "d1"), (None, 2, 5.0, "d1"), ("A", 1, 3.0, "d1")], key=str)
+
+
+def test_a_batch_with_several_versions_of_a_key_stores_the_latest(spark):
+    path = tempfile.mkdtemp(prefix="versions-") + "/t"
+    replace_table(spark.createDataFrame([("A", 1, 9.0, "d1"), ("A", 2, 2.0, "d1"), ("A", 1, 7.0, "d2")], SCHEMA), path, ["day"])
+    batch = spark.createDataFrame([("A", 1, 1.0, "d1", 5), ("A", 1, 3.0, "d1", 4), (None, 1, 1.0, "d1", 1), (None, 1, 2.0, "d1", 2)],
+                                  "city string, hour int, warmth double, day string, loaded int")
+    for _ in range(2):
+        got = merge_upsert(spark, path, batch, ["city", "hour"], "day", latest=["loaded", "warmth"], unstored=["loaded"])
+    assert got.columns == SCHEMA.names
+    assert _rows(got) == sorted([("A", 1, 1.0, "d1"), ("A", 2, 2.0, "d1"), ("A", 1, 7.0, "d2"), (None, 1, 2.0, "d1")], key=str)
