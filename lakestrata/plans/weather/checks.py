@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions.scalar import date_spine
-from ...operators.aggregations import repeated_keys
 from ...operators.joins import missing_keys
 from ...operators.quality import check_accepted_values, check_ranges, check_relationships, not_null_counts
 from ...operators.setops import union_all
-from .models import ACCEPTED_REGIONS, HOURLY_KEYS
+from .models import ACCEPTED_REGIONS
 
 DAY_MISSING = "dia sem dados na gold"
 CITY_INCOMPLETE = "cidade sem as 24 horas"
@@ -62,8 +61,22 @@ def bronze_repeated_city_hours(bronze_hourly: DataFrame) -> DataFrame:
 
 
 def one_row_per_city_hour(hourly: DataFrame) -> DataFrame:
-    """City-hours stored more than once (NULL city is a group value)."""
-    return repeated_keys(hourly, HOURLY_KEYS)
+    """City-hours stored more than once (NULL city is a group value).
+
+    Readings on the full hour are counted in 24 places per city and day, which
+    makes far fewer groups than one per reading; others are grouped by their time.
+    """
+    time, kind = F.col("observed_at"), hourly.schema["observed_at"].dataType
+    full = (F.minute(time) == 0) & (F.date_part(F.lit("SECOND"), time) == 0)
+    hours = [F.count_if(full & (F.hour(time) == h)) for h in range(EXPECTED_HOURS)]
+    days = (hourly.groupBy("city", F.to_date(time).alias("day"), F.when(~full, time).alias("between"))
+            .agg(F.count(F.lit(1)).alias("n"), F.array(*hours).alias("hours")))
+    at = [F.struct((F.col("day").cast(kind) + F.make_dt_interval(hours=F.lit(h))).alias("observed_at"),
+                   F.col("hours")[h].alias("rows_found")) for h in range(EXPECTED_HOURS)]
+    by_time = F.array(F.struct(F.col("between").alias("observed_at"), F.col("n").alias("rows_found")))
+    repeated = days.where((F.col("n") > 1) & (F.col("between").isNotNull() | F.col("day").isNull() | (F.array_max("hours") > 1)))
+    found = F.when(F.col("between").isNotNull() | F.col("day").isNull(), by_time).otherwise(F.array(*at))
+    return repeated.select("city", F.inline(found)).where(F.col("rows_found") > 1)
 
 
 def weather_ranges(hourly: DataFrame) -> DataFrame:

@@ -292,3 +292,13 @@ def test_hot_city_hour_with_a_third_of_the_rows(spark):
     got = {(r["city"], r["observed_at"]): r["temperature_c"] for r in rows.collect()}
     assert got[("HOT", D(2026, 1, 1, 0))] == float(1499 % 50)
     assert len(got) == 1 + len({(f"C{i % 40}", D(2026, 1, 1 + i % 3, i % 24)) for i in range(3000)})
+
+
+def test_repeated_city_hours_are_found_on_and_between_full_hours(spark):
+    at = dt.datetime(2026, 5, 1, 3)
+    rows = [("A", at), ("A", at), ("A", at.replace(hour=4)), (None, at), (None, at), ("B", at), ("B", at.replace(minute=5)),
+            ("B", at.replace(minute=5)), ("B", at.replace(minute=6)), ("C", None), ("C", None), ("D", None)]
+    found = wc.one_row_per_city_hour(spark.createDataFrame(rows, "city string, observed_at timestamp_ntz"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("A", at, 2), (None, at, 2), ("B", at.replace(minute=5), 2), ("C", None, 2)], key=str)
+    assert "observed_at#" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1].split(")")[0]
