@@ -21,7 +21,7 @@ from ...sources.readers import LakeFolder
 from ...sources.sinks import replace_table
 from . import analyses, spelling
 from . import checks as wc
-from .models import (DAILY_COLUMNS, city_dimension as city_dimension_rows, daily_rollup,
+from .models import (DAILY_COLUMNS, city_dimension as city_dimension_rows, daily_from_staged,
                      hourly_from_staged, stage_weather_hourly as stage_hourly_rows,
                      stage_weather_locations as stage_location_rows, weather_report as weather_report_rows)
 from .pipeline import WeatherPipeline, WeatherTables
@@ -74,9 +74,9 @@ def hourly_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def daily_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Daily summary computed from :func:`hourly_rows` (not stored)."""
+    """Daily summary over all raw readings (not stored)."""
     lake = LakeFolder(lake_dir)
-    return daily_rollup(hourly_rows(spark, lake_dir), lake.seed(spark, "weather_codes"))
+    return daily_from_staged(stage_hourly_rows(lake.bronze(spark, "weather_hourly")), lake.seed(spark, "weather_codes"))
 
 
 def weather_hourly_first_build(spark: SparkSession, lake_dir: str) -> DataFrame:
