@@ -37,3 +37,9 @@ def test_large_files_are_placed_in_more_tasks_than_the_session_has_partitions(sp
     assert place_rows(stored, ["day"], ["city"]).rdd.getNumPartitions() <= 8
     monkeypatch.setattr(utils, "TASK_BYTES", utils.input_bytes(stored) // 20)
     assert place_rows(stored, ["day"], ["city"]).rdd.getNumPartitions() == 20
+
+
+def test_eight_million_readings_are_placed_in_tasks_for_many_cores(spark, monkeypatch):
+    monkeypatch.setattr(utils, "input_bytes", lambda df: 100_000_000)
+    rows = spark.range(100).select(F.col("id").alias("city"), (F.col("id") % 3).alias("day"))
+    assert place_rows(rows, ["day"], ["city"]).rdd.getNumPartitions() >= 24
