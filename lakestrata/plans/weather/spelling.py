@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...sources import schemas
-from ...sources.sinks import replace_table
+from ...sources.sinks import replace_table, store_once
 from .models import HOURLY_COLUMNS, hourly_from_staged, stage_weather_hourly
 from .quarantine import with_reasons
 
@@ -53,15 +53,19 @@ def city_spelling_matches(readings: DataFrame, cities: DataFrame) -> DataFrame:
                  F.count_if(F.col("asks.monitored_city").isNotNull() & ~F.col("held")).alias("hours_recoverable")))
 
 
-def recover_misspelled(checked: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
+def sure_matches(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """``city, __monitored`` for each unknown city of ``readings`` that exactly one monitored city matches."""
+    return (spelling_matches(readings, cities).groupBy("city")
+            .agg(F.count("monitored_city").alias("n"), F.min("monitored_city").alias("__monitored"))
+            .where("n = 1").drop("n"))
+
+
+def recover_misspelled(checked: DataFrame, sure: DataFrame) -> DataFrame:
     """``checked`` readings with their ``reasons``, where a misspelled city was the only one taken back.
 
-    Such a row takes the monitored city's name and loses its reason, if exactly
-    one city matches; ``clean`` is false for it and true for all other rows.
+    Such a row takes the monitored city's name from :func:`sure_matches` and
+    loses its reason; ``clean`` is false for it and true for all other rows.
     """
-    sure = (spelling_matches(readings, cities).groupBy("city")
-            .agg(F.count("monitored_city").alias("n"), F.min("monitored_city").alias("__monitored"))
-            .where("n = 1").drop("n"))
     recovered = F.col("__monitored").isNotNull() & (F.col("reasons") == F.array(F.lit("unknown_city")))
     changed = {"city": F.when(recovered, F.col("__monitored")).otherwise(F.col("city")),
                "reasons": F.when(~recovered, F.col("reasons")).otherwise(F.array().cast("array<string>"))}
@@ -76,7 +80,9 @@ def rebuild_recovered(readings: DataFrame, codes: DataFrame, cities: DataFrame,
     ``int_weather_hourly``. Returns the latter, where ``recovered`` says that a
     row's winning reading was a recovered one.
     """
-    rows = recover_misspelled(with_reasons(readings, codes, cities), readings, cities)
+    # Both writes look the matches up. They are few; stored, they can be broadcast instead of shuffling all readings by city.
+    sure = store_once(sure_matches(readings, cities))
+    rows = recover_misspelled(with_reasons(readings, codes, cities), sure)
     fails, order = F.size("reasons") > 0, ["city", "observed_at"]
     replace_table(rows.where(fails).select(*schemas.WEATHER_HOURLY.names, "reasons"), f"{folder}/weather_quarantine",
                   partition_by=["dt"], cluster_by=order)

@@ -49,8 +49,8 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Store ``df`` once in the shared folder, as compressed Parquet, and read it back."""
+def store_once(df: DataFrame) -> DataFrame:
+    """Store ``df`` once in the shared folder, as compressed Parquet, and read it back; Spark then knows its size."""
     path = f"{new_run_folder(df.sparkSession, 'batch')}/batch"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -137,7 +137,7 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
             batch = latest_by(batch, keys, latest).drop(*unstored)
         written = replace_table(batch, path, partition_by=[partition_col], cluster_by=keys)
         return written.select(*columns) if columns else written
-    target, batch = read_table(spark, path), batch if latest else _stage(batch)
+    target, batch = read_table(spark, path), batch if latest else store_once(batch)
     days = [r[0] for r in batch.select(partition_col).distinct().collect() if r[0] is not None]
     visible = [c for c in target.columns if c not in (partition_col, KEYLESS)] + [partition_col]
     visible += [c for c in batch.columns if c not in visible and c not in unstored]

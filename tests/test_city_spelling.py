@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import unicodedata
 
+from pyspark.sql import functions as F
+
+from lakestrata.plans.weather import spelling
 from lakestrata.plans.weather.spelling import city_spelling_matches, rebuild_recovered
 from lakestrata.sources import schemas
-from lakestrata.sources.sinks import read_table
+from lakestrata.sources.sinks import read_table, store_once
 
 AT = dt.datetime(2026, 5, 1)
 
@@ -51,3 +54,18 @@ def test_recovered_readings_compete_with_clean_ones(spark, tmp_path):
         ("LIMA", "out_of_range", "unknown_city"), ("LIMA", "unknown_weather_code", "unknown_city"), ("twin", "unknown_city"),
         ("Nowhere", "unknown_city"), (None, "city_missing"), ("Lima", "observed_at_missing")}
     assert len(left) == 12
+
+
+def test_few_matches_are_looked_up_without_shuffling_all_readings(spark, tmp_path, monkeypatch):
+    some, codes, cities = tables(spark, [reading("Lima"), reading("LIMA")], ["Lima"])
+    some.crossJoin(spark.range(20_000)).withColumn("latitude", F.rand(1)).drop("id").write.parquet(f"{tmp_path}/readings")
+    readings = spark.read.schema(schemas.WEATHER_HOURLY).parquet(f"{tmp_path}/readings")
+    plans, write = [], spelling.replace_table
+    monkeypatch.setattr(spelling, "replace_table", lambda df, *a, **b: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *a, **b))[1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")  # below the size of the readings
+    try:
+        rebuild_recovered(readings, store_once(codes), store_once(cities), str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 2 and not any("SortMergeJoin" in p for p in plans)
