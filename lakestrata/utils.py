@@ -48,9 +48,11 @@ def place_rows(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str])
     needs no second sort either, as the groups come out in the order of the files.
 
     There are enough tasks for each to sort its rows in memory, by the size of
-    the files read, even if the session shuffles into fewer partitions.
+    the files read, even if the session shuffles into fewer partitions. If it
+    shuffles into more than :data:`MOST_UNSORTED`, larger tables keep to that number.
     """
-    tasks = min(MOST_UNSORTED, input_bytes(df) // TASK_BYTES)
+    tasks, session = min(MOST_UNSORTED, input_bytes(df) // TASK_BYTES), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = df.withColumn(SPREAD, F.pmod(F.hash(keys[0]), F.lit(max(8, tasks // 8))))
-    few = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartition(*([tasks] if few else []), *partition_by, SPREAD)
+    count = max(tasks, min(session, MOST_UNSORTED) if tasks >= 8 else session)
+    # Spark joins small partitions only if their number is its own.
+    return placed.repartition(*([count] if count != session else []), *partition_by, SPREAD)

@@ -43,3 +43,13 @@ def test_eight_million_readings_are_placed_in_tasks_for_many_cores(spark, monkey
     monkeypatch.setattr(utils, "input_bytes", lambda df: 100_000_000)
     rows = spark.range(100).select(F.col("id").alias("city"), (F.col("id") % 3).alias("day"))
     assert place_rows(rows, ["day"], ["city"]).rdd.getNumPartitions() >= 24
+
+
+def test_large_tables_are_not_sorted_before_the_shuffle_in_sessions_with_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(utils, "input_bytes", lambda df: 100_000_000)
+    rows, before = spark.range(100).select(F.col("id").alias("city"), (F.col("id") % 3).alias("day")), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    try:
+        assert place_rows(rows, ["day"], ["city"]).rdd.getNumPartitions() == utils.MOST_UNSORTED
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
